@@ -23,9 +23,9 @@ def parse_single_value(line: Column) -> Column:
     return F.transform(F.array(F.try_parse_json(wrapped)), unwrap)
 
 
-def member(record: Column, key: str) -> Column:
-    """A top-level value of an object: SQL null if the key is absent, else a variant."""
-    return F.try_variant_get(record, f"$.{key}", "variant")
+def member(record: Column | str, key: str, kind: str = "variant") -> Column:
+    """A top-level value of an object; SQL null if the key is absent or doesn't fit ``kind``."""
+    return F.try_variant_get(record, f"$.{key}", kind)
 
 
 def is_string(value: Column) -> Column:
@@ -45,12 +45,6 @@ def json_type(value: Column) -> Column:
     )
 
 
-def is_filled(value: Column) -> Column:
-    """False for an absent value and for null, false, 0, "", [] and {}."""
-    text = F.coalesce(value.cast("string"), F.lit(""))
-    return (text != "") & (~text.isin(*_BLANK_TEXTS) | is_string(value))
-
-
-def filled_text(value: Column) -> Column:
-    """A value as text, or null if it is blank."""
-    return F.when(is_filled(value), value.cast("string"))
+def unless_blank(text: Column, value: Column) -> Column:
+    """A value's ``text``, or null if the value is absent, null, false, 0, "", [] or {}."""
+    return F.when((text != "") & (~text.isin(*_BLANK_TEXTS) | is_string(value)), text)

@@ -15,6 +15,8 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
+# Neither a letter nor white space. The first part only saves time, by ruling out most characters.
+_NOISE = rf"[[^а-я]&&[^\p{{L}}{_SPACE}]]"
 
 
 def empty_as_null(text: Column) -> Column:
@@ -42,7 +44,7 @@ def keywords(text: Column | str, stop_words: Sequence[str]) -> Column:
     Order, repeats and short words are kept. ``stop_words`` must be in lower case.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    tokens = F.split(F.regexp_replace(lowered, rf"[^\p{{L}}{_SPACE}]+", ""), f"[{_SPACE}]")
+    tokens = F.split(F.regexp_replace(lowered, _NOISE, ""), f"[{_SPACE}]")
     return F.filter(tokens, lambda token: ~token.isin("", *stop_words))
 
 

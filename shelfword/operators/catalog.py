@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfword.execution import materialize
 from shelfword.functions.text import empty_as_null
 from shelfword.operators.lookup import Lookup
+from shelfword.operators.ranking import grouped_by_text
 from shelfword.schemas import PRODUCT_COLUMNS, PRODUCT_KEY
 
 # Among the rows of one product, the first in this order is kept.
@@ -35,12 +36,11 @@ def first_rows(products: DataFrame, through: str) -> DataFrame:
     """Each product's kept row, with ``row_count``, the number of rows it was chosen from.
 
     Only the columns of ``PRECEDENCE`` up to ``through`` are read and shuffled; later ones can't
-    change them. Copies are reduced in each task first, so a much-repeated product costs nothing.
+    change them. Copies are reduced in each task first, so a much-repeated product is no hot key.
     """
     columns = PRECEDENCE[: PRECEDENCE.index(through) + 1]
-    groups = products.groupBy(*PRODUCT_KEY).agg(
-        F.min(precedence(columns)).alias("kept"), F.count("*").alias("row_count")
-    )
+    first = F.min(precedence(columns)).alias("kept")
+    groups = grouped_by_text(products, PRODUCT_KEY, first, F.count("*").alias("row_count"))
     kept = [name for name in PRODUCT_COLUMNS if name in (*PRODUCT_KEY, *columns)]
     return groups.select(*PRODUCT_KEY, "kept.*", "row_count").select(*kept, "row_count")
 

@@ -1,16 +1,17 @@
 """From raw feed lines to product records, and reports on what happened on the way."""
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import materialize
 from shelfword.functions.json_values import (
-    filled_text,
-    is_filled,
     is_string,
     json_type,
     member,
     parse_single_value,
+    unless_blank,
 )
 from shelfword.functions.numbers import to_double, to_whole_number
 from shelfword.functions.text import clean_text, listed
@@ -18,18 +19,16 @@ from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import top_k
 from shelfword.schemas import PRODUCT_COLUMNS, PRODUCT_KEY
 
-# The JSON keys of each product column. Where there are two, the second stands in for a blank first.
-FEED_KEYS = {
-    "sku_id": ("nm_id", "id"),
+# The feed's names for the product columns. Of two, the second stands in for a blank first.
+ID_KEYS = ("nm_id", "id")
+TEXT_KEYS = {
     "category": ("subj_name", "subjectName"),
     "raw_title": ("imt_name", "name"),
     "description": ("description",),
     "brand": ("brand_name", "brand"),
-    "price": ("price_u",),
-    "rating": ("rating",),
-    "feedbacks": ("feedbacks",),
-    "colors": ("colors",),
 }
+# Prices arrive in hundredths.
+PRICE_KEY = "price_u"
 MINOR_UNITS = 100
 
 
@@ -43,42 +42,41 @@ def _with_json(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("is_object", F.col("json").isNotNull() & opens_object)
 
 
-def _raw_value(first_key: str, second_key: str | None = None) -> Column:
-    first = member(F.col("json"), first_key)
-    if second_key is None:
-        return first
-    return F.when(is_filled(first), first).otherwise(member(F.col("json"), second_key))
+def _text(key: str) -> Column:
+    """A key's value as text. Decoding is costly, so ``parse_lines`` does it once per key."""
+    return F.col(f"_text_{key}")
 
 
-def _rejection_reason() -> Column:
-    price = F.col("price")
-    colors = F.col("colors").try_cast("array<variant>")
-    return (
-        F.when(F.col("json").isNull(), "invalid_json")
-        .when(~F.col("is_object"), "not_object")
-        .when(json_type(price).isin("string", "array", "object") & is_filled(price), "bad_price")
-        .when(~F.forall(colors, is_string), "bad_colors")
-    )
+def _filled(key: str) -> Column:
+    return unless_blank(_text(key), member("json", key))
 
 
-def _typed_columns() -> dict[str, Column]:
-    def text(name: str) -> Column:
-        return clean_text(filled_text(F.col(name)))
+def _zero_if_absent(key: str) -> Column:
+    return F.coalesce(_text(key), F.when(member("json", key).isNull(), "0"))
 
-    def zero_if_absent(name: str) -> Column:
-        return F.when(F.col(name).isNull(), "0").otherwise(F.col(name).cast("string"))
 
-    return {
-        "sku_id": to_whole_number(F.col("sku_id").cast("string")),
-        "category": text("category"),
-        "raw_title": text("raw_title"),
-        "description": text("description"),
-        "brand": text("brand"),
-        "price": F.coalesce(F.col("price").try_cast("double") / MINOR_UNITS, F.lit(0.0)),
-        "rating": to_double(zero_if_absent("rating")),
-        "feedbacks": to_whole_number(zero_if_absent("feedbacks")),
-        "colors": clean_text(listed(F.col("colors").try_cast("array<string>"))),
+def _product_columns() -> list[Column]:
+    first_id, second_id = ID_KEYS
+    columns = {
+        "sku_id": to_whole_number(F.coalesce(_filled(first_id), _text(second_id))),
+        "price": F.coalesce(member("json", PRICE_KEY, "double") / MINOR_UNITS, F.lit(0.0)),
+        "rating": to_double(_zero_if_absent("rating")),
+        "feedbacks": to_whole_number(_zero_if_absent("feedbacks")),
+        "colors": clean_text(listed(member("json", "colors", "array<string>"))),
     }
+    for name, keys in TEXT_KEYS.items():
+        columns[name] = clean_text(F.coalesce(*map(_filled, keys)))
+    return [columns[name].alias(name) for name in PRODUCT_COLUMNS]
+
+
+def _rejection_reason() -> Column:
+    no_number = json_type(member("json", PRICE_KEY)).isin("string", "array", "object")
+    return (
+        F.when(F.col("json").isNull(), "invalid_json")
+        .when(~F.col("is_object"), "not_object")
+        .when(no_number & _filled(PRICE_KEY).isNotNull(), "bad_price")
+        .when(~F.forall(member("json", "colors", "array<variant>"), is_string), "bad_colors")
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -88,10 +86,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_price`` (a filled string, list or object) and ``bad_colors`` (a list with a non-string).
     No line can make the job fail; a value that doesn't fit its column becomes null.
     """
-    raw_values = {name: _raw_value(*keys) for name, keys in FEED_KEYS.items()}
-    typed = [column.alias(name) for name, column in _typed_columns().items()]
-    raw = _with_json(lines).withColumns(raw_values)
-    return raw.select(*lines.columns, *typed, _rejection_reason().alias("reason"))
+    keys = chain(ID_KEYS, *TEXT_KEYS.values(), (PRICE_KEY, "rating", "feedbacks"))
+    texts = {f"_text_{key}": member("json", key, "string") for key in keys}
+    decoded = _with_json(lines).withColumns(texts)
+    return decoded.select(*lines.columns, *_product_columns(), _rejection_reason().alias("reason"))
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:

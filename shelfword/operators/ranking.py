@@ -44,6 +44,15 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: Order, rank: str) ->
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(rank))
 
 
+def grouped_by_text(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A faster ``groupBy(by).agg(...)`` for text keys and aggregates that pick a row.
+
+    Spark sorts for such aggregates. With a hash in front of the keys, nearly every comparison is
+    between two integers and not between two strings that start alike.
+    """
+    return rows.groupBy(F.xxhash64(*by).alias("_hash"), *by).agg(*aggregates).drop("_hash")
+
+
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate: the value with the highest count, ties to the lowest value."""
     return F.min_by(value, F.struct(-F.col(count), value))

@@ -18,10 +18,11 @@ def replay(table: DataFrame, arrival: str, job: Job, batches: int = 3) -> None:
     ``job`` is started anew for each delivery, and resumes from its checkpoint.
     """
     spark = table.sparkSession
-    inbox = scratch_folder(spark)
+    inbox, cores = scratch_folder(spark), spark.sparkContext.defaultParallelism
     shares = [number / batches for number in range(batches)]
     firsts = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
     batch_of_row = sum(((F.col(arrival) > first).cast("int") for first in firsts[1:]), F.lit(0))
     for number in range(batches):
-        table.where(batch_of_row == number).write.mode("append").parquet(inbox)
+        delivery = table.where(batch_of_row == number).repartition(cores, arrival)
+        delivery.write.mode("append").parquet(inbox)
         job(read_stream(spark, inbox, table.schema)).awaitTermination()

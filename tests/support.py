@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -43,6 +44,17 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def write_shard(path: Path, lines: Iterable[str]) -> str:
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(zstandard.compress("".join(f"{line}\n" for line in lines).encode()))
+    return str(path)
+
+
+def file_states(folder: Path | str) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -50,6 +62,10 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def dicts(rows: DataFrame) -> list[dict]:
+    return rows.toArrow().to_pylist()
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
