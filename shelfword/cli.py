@@ -1,156 +1,21 @@
 """The command line: one subcommand for each job. Paths may be any URI that Spark can reach."""
 
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from shelfword import schemas
-from shelfword.config import ClusterSettings
+from shelfword.commands import batch, reports, streams
 from shelfword.errors import JobError
-from shelfword.operators.feed import feed_products
-from shelfword.operators.keywords import largest_categories
-from shelfword.operators.tsv import parse_product_lines
-from shelfword.plans import clustering, full_run, index, ingest, recommend, refresh
 from shelfword.session import build_session
-from shelfword.sources.index_folder import IndexFolder
-from shelfword.sources.line_files import read_lines
-from shelfword.sources.product_table import read_product_table, write_product_table
-from shelfword.sources.shards import read_shards
-from shelfword.sources.stop_lists import read_stop_words
-from shelfword.sources.tables import read_parquet, write_parquet
-
-Command = Callable[[SparkSession, Namespace], None]
-
-
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Parse JSON Lines shards into the tab-separated product table."""
-    lines = read_shards(spark, args.shards)
-    if args.limit is None:
-        report = ingest.ingest_lines(lines, args.table, args.append)
-        print(f"Accepted {report.accepted} records and rejected {report.rejected} lines")
-    else:
-        _, count = ingest.ingest_first_records(lines, args.table, args.limit, args.append)
-        print(f"Kept {count} records")
-    if args.quarantine:
-        ingest.quarantine(lines, args.quarantine)
-
-
-def _import_tsv(spark: SparkSession, args: Namespace) -> None:
-    """Read other systems' product files, damaged lines included, into the product table."""
-    products = parse_product_lines(read_lines(spark, args.files, "product files"))
-    write_product_table(products, args.table, args.append)
-
-
-def _build_index(spark: SparkSession, args: Namespace) -> None:
-    """Build the keyword index and the clustering model from the product table."""
-    report = index.build_index(
-        spark,
-        args.table,
-        args.index,
-        read_stop_words(spark, args.stop_words),
-        cluster_settings=ClusterSettings(buckets=args.buckets, k=args.clusters, seed=args.seed),
-        measure_silhouette=args.silhouette,
-    )
-    print(
-        f"Indexed {report.products} products in {report.categories} categories "
-        f"and {report.clusters} clusters in {report.seconds:.1f} s"
-    )
-    if args.silhouette:
-        print(f"Silhouette: {report.silhouette}")
-    largest_categories(IndexFolder(spark, args.index).read("category_keywords")).show(truncate=False)
-
-
-def _read_phrases(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.phrases:
-        return read_parquet(spark, args.phrases, schemas.PHRASES)
-    return spark.createDataFrame(enumerate(args.phrase, 1), "query_id bigint, phrase string")
-
-
-def _recommend(spark: SparkSession, args: Namespace) -> None:
-    """Answer phrases from a saved index."""
-    answers = recommend.recommend(_read_phrases(spark, args), args.index)
-    if args.output:
-        write_parquet(answers, args.output)
-    else:
-        answers.orderBy("query_id").show(truncate=False, vertical=True)
-
-
-def _run(spark: SparkSession, args: Namespace) -> None:
-    """Ingest, index and recommend in one work folder, reusing what an earlier run finished."""
-    phrases, stop_words = _read_phrases(spark, args), read_stop_words(spark, args.stop_words)
-    work = full_run.WorkFolder(args.work)
-    for report in full_run.run_all(args.shards, phrases, stop_words, work, args.rebuild):
-        print(f"{report.stage}: {report.action}, {report.row_count} rows")
-
-
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Add a product table or new shards to a category index that is kept up to date."""
-    if args.shards:
-        records = feed_products(read_shards(spark, args.shards))
-    else:
-        records = read_product_table(spark, args.table)
-    stop_words = read_stop_words(spark, args.stop_words)
-    lists = refresh.refresh_category_index(records, args.state, stop_words)
-    if args.publish:
-        IndexFolder(spark, args.publish).write("category_keywords", lists)
-    print(f"The index has {lists.count()} categories")
-
-
-def _refit(spark: SparkSession, args: Namespace) -> None:
-    """Continue a saved model on a changed product table, and write the products' new labels."""
-    write_parquet(clustering.refit_model(read_product_table(spark, args.table), args.model), args.output)
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="shelfword", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, run: Command, *paths: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(path)
-        return command
-
-    ingesting = add("ingest", _ingest, "shards", "table")
-    ingesting.add_argument("--limit", type=int, help="keep only this many records of each shard")
-    ingesting.add_argument("--quarantine", metavar="PATH", help="write the rejected lines here")
-    importing = add("import-tsv", _import_tsv, "files", "table")
-    for command in (ingesting, importing):
-        command.add_argument("--append", action="store_true", help="keep the table's rows")
-
-    building = add("build-index", _build_index, "table", "index")
-    building.add_argument("--clusters", type=int, default=ClusterSettings.k)
-    building.add_argument("--buckets", type=int, default=ClusterSettings.buckets)
-    building.add_argument("--seed", type=int, default=ClusterSettings.seed)
-    building.add_argument("--silhouette", action="store_true", help="measure the clusters' quality")
-
-    recommending = add("recommend", _recommend, "index")
-    recommending.add_argument("--output", metavar="PATH", help="write Parquet; else show 20 answers")
-    running = add("run", _run, "shards", "work")
-    running.add_argument("--rebuild", action="store_true", help="replace a finished index")
-    for command in (recommending, running):
-        asked = command.add_mutually_exclusive_group(required=True)
-        asked.add_argument("--phrases", metavar="PATH", help="Parquet table of query_id and phrase")
-        asked.add_argument("--phrase", action="append", help="one phrase; may be repeated")
-
-    refreshing = add("refresh", _refresh, "state")
-    records = refreshing.add_mutually_exclusive_group(required=True)
-    records.add_argument("--table", metavar="PATH")
-    records.add_argument("--shards", metavar="PATH")
-    refreshing.add_argument("--publish", metavar="INDEX", help="replace this index's category table")
-    for command in (building, running, refreshing):
-        command.add_argument("--stop-words", metavar="PATH", help="default: Spark's Russian list")
-
-    add("refit", _refit, "table", "model", "output")
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return the exit status."""
-    args = _parser().parse_args(arguments)
+    parser = ArgumentParser(prog="shelfword", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for group in (batch, streams, reports):
+        group.register(commands.add_parser)
+    args = parser.parse_args(arguments)
     try:
         args.run(build_session(), args)
     except JobError as error:

@@ -53,8 +53,8 @@ def deduplicate(products: DataFrame, through: str = "colors") -> DataFrame:
 def signed_changes(stored: DataFrame, challengers: DataFrame) -> DataFrame:
     """How deduplicated new rows change a catalog: ``sign`` is 1 for rows that enter, else -1.
 
-    ``stored`` has the same columns, and may still hold rows that were displaced earlier. Only its
-    rows for the challenged products are shuffled, as long as those are few.
+    ``stored`` needs the same columns, but may hold several rows of a product. Only its rows for
+    the challenged products are shuffled, as long as those are few.
     """
     challengers = materialize(challengers)
     holders = Lookup(challengers.select(*PRODUCT_KEY), *PRODUCT_KEY).join(stored, "semi")

@@ -34,7 +34,8 @@ class CategoryRules:
         """Put ``predicted_category`` in the place of ``keywords``; the rows must be distinct."""
         kept = keyworded.drop("keywords").columns
         words = keyworded.select(*kept, F.explode_outer(F.array_distinct("keywords")).alias("word"))
-        votes = self.rules.join(words, "left").fillna({"predicted_category": self.default, "vote": 0})
+        no_rule = {"predicted_category": self.default, "vote": 0}
+        votes = self.rules.join(words, "left").fillna(no_rule)
         tallies = votes.groupBy(*kept, "predicted_category").agg(F.sum("vote").alias("votes"))
         winner = most_frequent("predicted_category", "votes").alias("predicted_category")
         return tallies.groupBy(*kept).agg(winner)

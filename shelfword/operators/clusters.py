@@ -70,7 +70,7 @@ def centre_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
 
 def modal_clusters(clustered: DataFrame) -> DataFrame:
     """``(category, cluster_id)``: each category's most common cluster, the lowest on ties."""
-    counts = clustered.groupBy("category", "cluster_id").count()
+    counts = clustered.dropna(subset="cluster_id").groupBy("category", "cluster_id").count()
     return counts.groupBy("category").agg(most_frequent("cluster_id", "count").alias("cluster_id"))
 
 
@@ -90,7 +90,7 @@ def cluster_profiles(
     labelled: DataFrame, settings: KeywordSettings = KeywordSettings()
 ) -> DataFrame:
     """Size, tightness, main category and keywords of each cluster of keyworded products."""
-    labelled = materialize(labelled.select("cluster_id", "category", "squared_distance", "keywords"))
+    labelled = materialize(labelled.drop("sku_id", "raw_title"))
     parts = labelled.groupBy("cluster_id", "category").agg(
         F.count("*").alias("products"), F.sum("squared_distance").alias("cost")
     )

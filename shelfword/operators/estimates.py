@@ -31,7 +31,7 @@ def catalog_counts(products: DataFrame) -> DataFrame:
         "approx_skus": F.col("sku_id"),
         "approx_brands": F.col("brand"),
     }
-    sketches = [F.hll_sketch_agg(value, HLL_PRECISION).alias(name) for name, value in counted.items()]
+    sketches = [F.hll_sketch_agg(counted[name], HLL_PRECISION).alias(name) for name in counted]
     per_category = (
         categorised(products).groupBy("category").agg(F.count("*").alias("row_count"), *sketches)
     )

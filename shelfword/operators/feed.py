@@ -108,9 +108,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("line_id", "shard", "reason", "line")
 
 
-def first_records(records: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` records of each shard, in ``line_id`` order."""
-    return top_k(records, ["shard"], ["line_id"], limit, "place").drop("place")
+def first_records(lines: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` accepted records of each shard, in ``line_id`` order.
+
+    All lines have to be judged, but only the kept ones are decoded and cleaned.
+    """
+    accepted = parse_lines(lines).where(F.col("reason").isNull()).select(*lines.columns)
+    return accepted_records(top_k(accepted, ["shard"], ["line_id"], limit, "place").drop("place"))
 
 
 def shard_report(lines: DataFrame) -> DataFrame:

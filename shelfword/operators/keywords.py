@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.config import KeywordSettings
+from shelfword.execution import concurrently, materialize
 from shelfword.functions import text
-from shelfword.operators.catalog import deduplicate, empty_text_as_null, first_rows
+from shelfword.operators.catalog import (
+    categorised,
+    deduplicate,
+    empty_text_as_null,
+    first_rows,
+    signed_changes,
+)
 from shelfword.operators.ranking import in_rank_order, top_k
 
 
@@ -50,6 +57,14 @@ def add_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.where(F.col("occurrences") != 0)
 
 
+def top_words(
+    counts: DataFrame, by: Sequence[str], settings: KeywordSettings = KeywordSettings()
+) -> DataFrame:
+    """The rows of word counts that make their group's list, numbered in ``word_rank``."""
+    counted = counts.where(F.length("word") >= settings.min_length)
+    return top_k(counted, by, [F.desc("occurrences"), "word"], settings.list_size, "word_rank")
+
+
 def keyword_lists(
     counts: DataFrame, by: Sequence[str], settings: KeywordSettings = KeywordSettings()
 ) -> DataFrame:
@@ -101,7 +116,7 @@ def brand_index(
 def largest_categories(index: DataFrame, count: int = 5) -> DataFrame:
     """The rows of a category index with the most products, numbered in ``place``."""
     leaders = index.orderBy(F.desc("product_count"), "category").limit(count)
-    entry = F.struct((-F.col("product_count")).alias("order"), F.struct(*index.columns).alias("row"))
+    entry = F.struct(-F.col("product_count"), F.struct(*index.columns).alias("row"))
     in_order = leaders.agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
     numbered = in_order.select(F.posexplode("rows").alias("position", "row"))
     return numbered.select("row.*", (F.col("position") + 1).alias("place"))
@@ -134,6 +149,27 @@ def index_summary(
     )
 
 
+def index_before_and_after(
+    products: DataFrame,
+    records: DataFrame,
+    stop_words: Sequence[str],
+    settings: KeywordSettings = KeywordSettings(),
+) -> tuple[DataFrame, DataFrame]:
+    """The category index without and with some new records, tokenising the catalog only once."""
+    by = ["category"]
+
+    def count_catalog() -> DataFrame:
+        return materialize(count_words(keyworded_catalog(products, stop_words), by, settings))
+
+    def count_changes() -> DataFrame:
+        changes = signed_changes(categorised(products), deduplicate(records, through="description"))
+        return materialize(count_words(with_keywords(changes, stop_words), by, settings, "sign"))
+
+    counts, deltas = concurrently(products.sparkSession, count_catalog, count_changes)
+    updated = add_counts(counts.unionByName(deltas), by)
+    return keyword_lists(counts, by, settings), keyword_lists(updated, by, settings)
+
+
 def index_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The new category index with each row's ``status`` and its added and dropped keywords."""
     values = F.struct("top_keywords", "total_keyword_count", "product_count")

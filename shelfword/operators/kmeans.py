@@ -9,6 +9,7 @@ share their passes over the data.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from shelfword.config import ClusterSettings
 from shelfword.errors import UnusableInputError
-from shelfword.execution import cached
-from shelfword.functions.vectors import dense_rows, slices
+from shelfword.execution import cached, concurrently
+from shelfword.functions.vectors import NEGLIGIBLE_DISTANCE, dense_rows, slices
 from shelfword.model import ClusterModel
 from shelfword.operators.features import VECTOR_COLUMNS, Features, group_totals
 
@@ -90,15 +91,15 @@ class VectorSet:
     def assign(self, centre_sets: Sequence[np.ndarray]) -> list[Assignment]:
         """Give every vector to its nearest centre in each set, in one pass."""
         idf, width = self.idf, len(self.idf)
-        partial = self.rows.mapInArrow(
+        parts = self.rows.mapInArrow(
             lambda batches: _task_totals(batches, idf, centre_sets),
             "cells array<bigint>, totals array<double>",
         )
         if self._many_tasks:
-            cells = partial.select(F.inline(F.arrays_zip("cells", "totals")))
+            cells = parts.select(F.inline(F.arrays_zip("cells", "totals")))
             summed = cells.groupBy("cells").agg(F.sum("totals").alias("totals"))
-            partial = summed.select(F.array("cells"), F.array("totals"))
-        cells, values = (c.combine_chunks().flatten().to_numpy() for c in partial.toArrow().columns)
+            parts = summed.select(F.array("cells"), F.array("totals"))
+        cells, values = (c.combine_chunks().flatten().to_numpy() for c in parts.toArrow().columns)
         ends = np.cumsum([len(centres) for centres in centre_sets])
         totals = np.bincount(cells, values, ends[-1] * (width + 3)).reshape(-1, width + 3)
         return [
@@ -182,14 +183,30 @@ def require_vectors(vectors: DataFrame) -> None:
 def fit_many(
     features: Features, trials: Sequence[tuple[int, int]], max_iterations: int
 ) -> list[Assignment]:
-    """One seeded fit for each ``(k, seed)``. Too few distinct vectors give fewer centres."""
+    """One seeded fit for each ``(k, seed)``. Too few distinct vectors give fewer centres.
+
+    A drawn start can be unlucky. A fit that ends up costlier than simply taking the means of the
+    ``k`` largest categories is made again from those, so no result is worse than they are.
+    """
     require_vectors(features.vectors)
-    with cached(features.vectors.select(*VECTOR_COLUMNS)) as rows:
+    counts, seeds = (sorted(set(values)) for values in zip(*trials))
+    with cached(features.vectors.select("category", *VECTOR_COLUMNS)) as rows:
         vectors = VectorSet(rows, features.idf)
-        most = max(k for k, _ in trials)
-        draws = {seed: vectors.seeded_start(most, seed) for seed in {seed for _, seed in trials}}
-        histories = vectors.iterate([draws[seed][:k] for k, seed in trials], max_iterations)
-    return [last_settled(history) for history in histories]
+        draws = {seed: vectors.seeded_start(counts[-1], seed) for seed in seeds}
+
+        def settle(starts: list[np.ndarray]) -> list[Assignment]:
+            return [last_settled(history) for history in vectors.iterate(starts, max_iterations)]
+
+        def measure_categories() -> dict[int, Assignment]:
+            means = category_start(rows, features.idf, counts[-1])
+            return dict(zip(counts, vectors.assign([means[:k] for k in counts])))
+
+        drawn_fits = partial(settle, [draws[seed][:k] for k, seed in trials])
+        fits, yardsticks = concurrently(rows.sparkSession, drawn_fits, measure_categories)
+        for number, (k, seed) in enumerate(trials):
+            if fits[number].cost > yardsticks[k].cost + NEGLIGIBLE_DISTANCE:
+                (fits[number],) = settle([np.vstack([yardsticks[k].centres, draws[seed]])[:k]])
+    return fits
 
 
 def fit(features: Features, settings: ClusterSettings = ClusterSettings()) -> Assignment:

@@ -10,8 +10,9 @@ from shelfword.execution import materialize
 # Session setting: the largest measured table, in bytes, that is sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.shelfword.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
-# A hot key is cut into pieces this many times smaller than a shuffle partition's fair share.
-PIECES_PER_PARTITION = 4
+# A hot key is cut into pieces this many times smaller than a shuffle partition's fair share, since
+# pieces are placed by hash and only many small ones even out.
+PIECES_PER_PARTITION = 16
 
 
 class Lookup:
@@ -35,9 +36,10 @@ class Lookup:
 
 
 def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of all rows: their length as text, plus a word for each cell."""
+    """About what all rows take in a hash table: their length as text, plus some overhead."""
     text = F.struct(*table.columns).cast("string")
-    return table.agg(F.sum(F.octet_length(text) + 8 * len(table.columns))).first()[0] or 0
+    overhead = 48 + 8 * len(table.columns)
+    return table.agg(F.sum(F.octet_length(text) + overhead)).first()[0] or 0
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -32,7 +32,7 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: Order, rank: str) ->
     The rows are sorted into even ranges, so a large group spans many. A row's number is its place
     within its range plus the number of its group's rows in earlier ranges.
     """
-    ranges = materialize(rows).repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(ranges.withColumns(places))
     runs = placed.groupBy(*by, "_range").agg(

@@ -51,11 +51,16 @@ class _ClusterFinder:
     """Gives a placed phrase the cluster of a product with a similar title, or the usual one."""
 
     def __init__(self, clustered: DataFrame, cluster_keywords: DataFrame | None):
+        def prepare_keywords() -> Lookup | None:
+            if cluster_keywords is None:
+                return None
+            return Lookup(cluster_keywords.dropna(subset="cluster_id"), "cluster_id")
+
         self._titles, self._usual, self._keywords = concurrently(
             clustered.sparkSession,
             lambda: materialize(title_words(clustered, ["sku_id", "raw_title", "cluster_id"])),
             lambda: Lookup(modal_clusters(clustered), "category"),
-            lambda: None if cluster_keywords is None else Lookup(cluster_keywords, "cluster_id"),
+            prepare_keywords,
         )
 
     def add_cluster(self, placed: DataFrame) -> DataFrame:

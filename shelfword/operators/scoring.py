@@ -13,6 +13,7 @@ result is still exactly that of scoring them all. Scores are whole thousandths o
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -37,10 +38,20 @@ def _occurrences(stems: Column, stem: Column) -> Column:
     return F.size(F.filter(stems, lambda other: other == stem))
 
 
+def score_parts(weights: ScoreWeights) -> dict[str, Column]:
+    """The terms that add up to the score of a row of ``with_hits``, in thousandths."""
+    return {
+        "first_word_points": _thousandths(weights.first_word) * F.col("first_hits"),
+        "word_points": _thousandths(weights.any_word) * F.col("word_hits"),
+        "size_points": F.least("product_count", _thousandths(weights.size_cap)),
+        "length_points": -_thousandths(weights.word_penalty) * F.size("name_stems"),
+    }
+
+
 def prior(weights: ScoreWeights) -> Column:
-    """The size bonus less the length penalty, from ``product_count`` and ``name_stems``."""
-    bonus = F.least("product_count", _thousandths(weights.size_cap))
-    return bonus - _thousandths(weights.word_penalty) * F.size("name_stems")
+    """The part of a category's score that is the same for all phrases."""
+    parts = score_parts(weights)
+    return parts["size_points"] + parts["length_points"]
 
 
 def with_hits(pairs: DataFrame) -> DataFrame:
@@ -53,8 +64,7 @@ def with_hits(pairs: DataFrame) -> DataFrame:
 
 def score(weights: ScoreWeights) -> Column:
     """The score of a row of ``with_hits``, in thousandths."""
-    first = _thousandths(weights.first_word) * F.col("first_hits")
-    return first + _thousandths(weights.any_word) * F.col("word_hits") + prior(weights)
+    return reduce(add, score_parts(weights).values())
 
 
 def winner(weights: ScoreWeights) -> Column:
@@ -131,9 +141,10 @@ class CategoryScorer:
         )
 
     def suggestions(self, phrases: DataFrame) -> DataFrame:
-        """For each phrase its best categories with a score above 0, numbered in ``place``."""
-        points = (score(self.weights) / THOUSANDTHS).alias("score")
-        scored = self.matches(phrases).select(*phrases.columns, "category", points)
+        """For each phrase its best categories above 0, with ``place``, score and its parts."""
+        points = score_parts(self.weights) | {"score": score(self.weights)}
+        columns = [(value / THOUSANDTHS).alias(name) for name, value in points.items()]
+        scored = self.matches(phrases).select(*phrases.columns, "category", *columns)
         best = top_k(scored, phrases.columns, [F.desc("score"), "category"], self.places, "place")
         return best.where(F.col("score") > 0)
 

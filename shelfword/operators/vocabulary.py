@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfword.config import ClusterSettings, KeywordSettings
 from shelfword.execution import materialize
 from shelfword.functions import text
-from shelfword.operators.keywords import count_words, keyword_index
+from shelfword.operators.keywords import count_words, keyword_index, top_words
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import most_frequent, row_numbers, top_k
 
@@ -60,8 +60,7 @@ def vocabulary(
 ) -> DataFrame:
     """Per keyword: how widely it is used, its main category, and how many top lists it is on."""
     usage, catalog_size = _usage_and_catalog_size(keyworded)
-    order = [F.desc("occurrences"), "word"]
-    leaders = top_k(_long_words(usage, settings), ["category"], order, settings.list_size, "place")
+    leaders = top_words(usage, ["category"], settings)
     listings = leaders.groupBy("word").agg(F.count("*").alias("top_list_count"))
     words = usage.groupBy("word").agg(
         F.sum("occurrences").alias("occurrences"),

@@ -86,7 +86,7 @@ def _index_stage(
 ) -> StageReport:
     index = IndexFolder(spark, work.index)
     if index.is_finished() and not rebuild:
-        return StageReport("index", "reused", index.row_count("clustered_products"))
+        return StageReport("index", "reused", index.read("clustered_products").count())
     report = build_index(spark, work.products, work.index, stop_words)
     return StageReport("index", "ran", report.products)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.execution import materialize
-from shelfword.operators.feed import accepted_records, first_records, parse_lines, rejected_lines
+from shelfword.operators.feed import first_records, parse_lines, rejected_lines
 from shelfword.sources.product_table import write_product_table
 from shelfword.sources.shards import read_shards
 from shelfword.sources.tables import write_parquet
@@ -50,7 +50,7 @@ def ingest_first_records(
     lines: DataFrame, table_path: str, limit: int = DEFAULT_SHARD_LIMIT, append: bool = False
 ) -> tuple[DataFrame, int]:
     """Store only the first ``limit`` accepted records of each shard; gives them and their count."""
-    kept = materialize(first_records(accepted_records(lines), limit))
+    kept = materialize(first_records(lines, limit))
     write_product_table(kept, table_path, append)
     count = kept.count()
     log.info("Kept %d records, at most %d from each shard", count, limit)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfword.operators import catalog, estimates
+from shelfword.operators import catalog, estimates, spelling
+from shelfword.queries import inputs
 from shelfword.sources import tables
 
 
@@ -21,6 +22,16 @@ def sku_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.sku_conflicts(tables.products(spark, sf_dir))
 
 
+def category_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Categories that differ from a larger one only in case, spacing or ё, and split its index."""
+    return spelling.category_spellings(inputs.catalog_titles(spark, sf_dir))
+
+
+def title_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Titles that are indexed several times, as they differ only in case, spacing or ё."""
+    return spelling.title_variants(inputs.catalog_titles(spark, sf_dir))
+
+
 def approx_catalog_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated products, articles and brands per category and overall, from one cheap scan."""
     return estimates.catalog_counts(tables.products(spark, sf_dir))

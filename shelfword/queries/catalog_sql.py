@@ -1,6 +1,6 @@
 """The exact reports of ``catalog`` as DuckDB SQL."""
 
-from shelfword.queries.shared_sql import INDEX_STEPS, without_empty_text
+from shelfword.queries.shared_sql import INDEX_STEPS, joined, without_empty_text, words
 
 DEDUP_PRODUCTS = f"WITH {INDEX_STEPS} SELECT * FROM deduplicated"
 
@@ -24,3 +24,22 @@ FROM ({without_empty_text("products")}) AS listed
 WHERE sku_id IS NOT NULL AND category IS NOT NULL
 GROUP BY sku_id HAVING product_count > 1
 """
+
+CATEGORY_SPELLINGS = f"""
+WITH {INDEX_STEPS},
+sizes AS (SELECT category, count(*) AS product_count FROM deduplicated GROUP BY category)
+SELECT category, product_count, first(category) OVER alike AS main_category,
+       first(product_count) OVER alike AS main_product_count
+FROM sizes
+WINDOW alike AS (
+    PARTITION BY replace({joined(words("category"), " ")}, 'ё', 'е')
+    ORDER BY product_count DESC, category)
+QUALIFY category <> main_category
+"""
+
+TITLE_VARIANTS = f"""
+WITH {INDEX_STEPS}
+SELECT category, replace({joined(words("raw_title"), " ")}, 'ё', 'е') AS plain_title,
+       count(*) AS variant_count, min(sku_id) AS first_sku_id
+FROM deduplicated WHERE raw_title IS NOT NULL GROUP BY 1, 2 HAVING variant_count > 1
+"""

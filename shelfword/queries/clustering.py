@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfword.config import ClusterSettings
 from shelfword.execution import materialize, scratch_folder
-from shelfword.operators import classifier, clusters, kmeans, silhouette
+from shelfword.operators import classifier, clusters, keywords, kmeans, silhouette
 from shelfword.operators.catalog import deduplicate
 from shelfword.operators.features import bucket_report, catalog_vectors, weighted_cells
 from shelfword.operators.lookup import join_null_safe
@@ -57,7 +57,8 @@ def cluster_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silhouette of every product in the fitted clustering, and their mean."""
     features = inputs.features(spark, sf_dir)
-    scored = silhouette.with_cluster_silhouette(features.vectors, kmeans.fit(features), features.idf)
+    fitted = kmeans.fit(features)
+    scored = silhouette.with_cluster_silhouette(features.vectors, fitted, features.idf)
     scored = materialize(scored.select(*PRODUCT_KEY, "cluster_id", "silhouette"))
     return scored.withColumn("mean_silhouette", scored.agg(F.avg("silhouette")).scalar())
 
@@ -78,11 +79,21 @@ def category_cluster_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return clusters.category_mix(clusters.label_vectors(features.vectors, model))
 
 
-def cluster_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Size, tightness, main category and keywords of each cluster grown from the categories."""
+def _clustered_from_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     features = inputs.features(spark, sf_dir, keep_keywords=True)
     model = kmeans.fit_from_categories(features).to_model(features)
-    return flat(clusters.cluster_profiles(clusters.label_vectors(features.vectors, model)))
+    return clusters.label_vectors(features.vectors, model)
+
+
+def cluster_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size, tightness, main category and keywords of each cluster grown from the categories."""
+    return flat(clusters.cluster_profiles(_clustered_from_categories(spark, sf_dir)))
+
+
+def cluster_top_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The counts and ranks behind the keyword lists of ``cluster_profiles``."""
+    counts = keywords.count_words(_clustered_from_categories(spark, sf_dir), ["cluster_id"])
+    return keywords.top_words(counts, ["cluster_id"])
 
 
 def assign_new_products(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ SELECT category, raw_title, bucket, term_count, weight FROM cells
 BUCKET_WEIGHTS = f"""
 WITH {INDEX_STEPS}, {_BUCKETS},
 uses AS (
-    SELECT bucket, word, count(*) AS n FROM product_words JOIN word_buckets USING (word) GROUP BY ALL
+    SELECT bucket, word, count(*) AS n
+    FROM product_words JOIN word_buckets USING (word) GROUP BY ALL
 )
 SELECT bucket, product_count, idf, count(word) AS word_count,
        coalesce(sum(n), 0)::BIGINT AS occurrences, first(word ORDER BY n DESC, word) AS top_word,

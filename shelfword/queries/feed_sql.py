@@ -79,7 +79,8 @@ INFER_TSV_TYPES = f"""
 WITH {_CELLS},
 counts AS (
     SELECT file_name, column_name, count(cells[place]) AS filled_cells,
-           count(*) FILTER (NOT regexp_full_match(cells[place], '-?[0-9]+([.][0-9]+)?')) AS text_cells,
+           count(*) FILTER (NOT regexp_full_match(cells[place], '-?[0-9]+([.][0-9]+)?'))
+               AS text_cells,
            count(*) FILTER (regexp_full_match(cells[place], '-?[0-9]+')) AS integer_cells
     FROM (SELECT DISTINCT file_name FROM tsv_lines)
     LEFT JOIN tsv_cells USING (file_name),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfword.execution import scratch_folder
 from shelfword.operators import feed, keywords
+from shelfword.operators.catalog import deduplicate
 from shelfword.operators.features import Features, catalog_features
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.plans.index import build_index
@@ -15,6 +16,11 @@ def feed_products(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feed.feed_products(tables.feed_lines(spark, sf_dir))
 
 
+def catalog_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The catalog's ``(sku_id, category, raw_title)``, for which no description is read."""
+    return deduplicate(tables.products(spark, sf_dir), through="sku_id")
+
+
 def keyworded_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     products, stop_words = tables.products(spark, sf_dir), tables.stop_words(spark, sf_dir)
     return keywords.keyworded_catalog(products, stop_words)

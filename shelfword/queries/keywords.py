@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.execution import scratch_folder
-from shelfword.operators import estimates, keywords, related, vocabulary
+from shelfword.operators import estimates, keywords, related, spelling, vocabulary
 from shelfword.operators.lookup import Lookup
 from shelfword.plans import index, refresh
 from shelfword.queries import inputs
@@ -71,6 +71,11 @@ def keyword_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vocabulary.vocabulary(inputs.keyworded_catalog(spark, sf_dir))
 
 
+def lookalike_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Russian keywords typed with Latin look-alike letters, which no search for them finds."""
+    return spelling.lookalike_keywords(inputs.keyworded_catalog(spark, sf_dir))
+
+
 def stemmed_category_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each category's top keywords with inflected forms folded together."""
     return vocabulary.stemmed_keywords(inputs.keyworded_catalog(spark, sf_dir))

@@ -1,5 +1,6 @@
 """The exact reports of ``keywords`` as DuckDB SQL."""
 
+from shelfword.operators.spelling import CYRILLIC_ORIGINALS, LATIN_LOOKALIKES
 from shelfword.queries.shared_sql import (
     FEED_STEPS,
     INDEX_STEPS,
@@ -80,6 +81,20 @@ SELECT word, occurrences, product_count, category_count, main_category,
 FROM word_profiles JOIN homes USING (word) LEFT JOIN listings USING (word)
 """
 
+LOOKALIKE_KEYWORDS = f"""
+WITH {INDEX_STEPS},
+mixed AS (
+    SELECT word, count(*) AS occurrences,
+           translate(word, '{LATIN_LOOKALIKES}', '{CYRILLIC_ORIGINALS}') AS repaired_word
+    FROM product_words
+    WHERE regexp_full_match(word, '[а-яё{LATIN_LOOKALIKES}]+')
+      AND regexp_matches(word, '[а-яё][a-z]|[a-z][а-яё]')
+    GROUP BY word
+)
+SELECT *, (SELECT count(*) FROM product_words WHERE word = repaired_word) AS repaired_occurrences
+FROM mixed
+"""
+
 STEMMED_CATEGORY_KEYWORDS = f"""
 WITH {INDEX_STEPS},
 folded AS (
@@ -88,7 +103,8 @@ folded AS (
     FROM (SELECT *, {stem("word")} AS stem FROM word_counts) GROUP BY category, stem
 )
 SELECT category, stem,
-       (row_number() OVER (PARTITION BY category ORDER BY occurrences DESC, stem))::INT AS stem_rank,
+       (row_number() OVER (PARTITION BY category ORDER BY occurrences DESC, stem))::INT
+           AS stem_rank,
        word, occurrences, form_count
 FROM folded QUALIFY stem_rank <= 10
 """
@@ -107,7 +123,9 @@ FROM weighted QUALIFY word_rank <= 10
 
 CATEGORY_KEYWORD_PAIRS = f"""
 WITH {INDEX_STEPS},
-neighbours AS (SELECT category, unnest(keywords) AS one, unnest(keywords[2:]) AS two FROM keyworded),
+neighbours AS (
+    SELECT category, unnest(keywords) AS one, unnest(keywords[2:]) AS two FROM keyworded
+),
 pair_counts AS (
     SELECT category, one || ' ' || two AS word_pair, count(*) AS occurrences
     FROM neighbours WHERE one <> two AND length(one) >= 3 AND length(two) >= 3 GROUP BY ALL

@@ -9,7 +9,6 @@ from shelfword.config import ScoreWeights
 from shelfword.execution import concurrently, materialize, scratch_folder
 from shelfword.functions import text
 from shelfword.operators import keywords, placement, title_search
-from shelfword.operators.catalog import deduplicate
 from shelfword.operators.recommender import Recommender, catalog_copy
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.plans.full_run import WorkFolder, run_all
@@ -21,10 +20,6 @@ from shelfword.sources import tables
 from shelfword.sources.shards import write_shards
 
 
-def _catalog_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return deduplicate(tables.products(spark, sf_dir), through="sku_id")
-
-
 def _phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.phrases(spark, sf_dir).select("query_id", "phrase")
 
@@ -70,14 +65,19 @@ def best_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def category_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best-scoring categories for each phrase."""
-    suggestions = inputs.scorer(spark, sf_dir, places=5).suggestions(_phrases(spark, sf_dir))
-    return suggestions.select("query_id", "place", "category", "score")
+    return score_breakdown(spark, sf_dir).select("query_id", "place", "category", "score")
+
+
+def score_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where the points of each suggested category come from, to explain a surprising choice."""
+    scorer = inputs.scorer(spark, sf_dir, places=5)
+    return scorer.suggestions(_phrases(spark, sf_dir)).drop("phrase")
 
 
 def title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each phrase, the product with a similar title that decides its cluster."""
     placed = materialize(inputs.scorer(spark, sf_dir).best(_phrases(spark, sf_dir)))
-    titles = title_search.title_words(_catalog_titles(spark, sf_dir), ["sku_id", "raw_title"])
+    titles = title_search.title_words(inputs.catalog_titles(spark, sf_dir), ["sku_id", "raw_title"])
     return title_search.match_titles(placed, titles).select(
         "query_id", "category", "matched_word", "product.sku_id", "product.raw_title"
     )
@@ -86,27 +86,27 @@ def title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keywords drawn at random for each phrase's title, in their order."""
     answers = Recommender(inputs.category_index(spark, sf_dir)).recommend(_phrases(spark, sf_dir))
-    picks = answers.select("query_id", "category", F.posexplode_outer("picks").alias("place", "word"))
+    picks = answers.select("*", F.posexplode_outer("picks").alias("place", "word"))
     return picks.select("query_id", (F.col("place") + 1).alias("pick_no"), "category", "word")
 
 
 def catalog_seo_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and return a search-optimised title and description for every product."""
-    copy = catalog_copy(_catalog_titles(spark, sf_dir), inputs.category_index(spark, sf_dir))
+    copy = catalog_copy(inputs.catalog_titles(spark, sf_dir), inputs.category_index(spark, sf_dir))
     return flat(tables.write_parquet(copy, f"{scratch_folder(spark)}/catalog_copy"))
 
 
 def category_mismatch_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products whose own title points to another category than the one they are listed in."""
     scorer = inputs.scorer(spark, sf_dir)
-    return placement.category_mismatches(_catalog_titles(spark, sf_dir), scorer)
+    return placement.category_mismatches(inputs.catalog_titles(spark, sf_dir), scorer)
 
 
 def tune_score_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The accuracy of eight sets of score weights on the catalog's own titles."""
     trials = [ScoreWeights(*points) for points in product((0, 10), (1, 3), (0, 5))]
     index = inputs.category_index(spark, sf_dir)
-    return placement.try_weights(_catalog_titles(spark, sf_dir), index, trials)
+    return placement.try_weights(inputs.catalog_titles(spark, sf_dir), index, trials)
 
 
 def category_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,17 +118,14 @@ def missing_search_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that sellers ask for in a category but that no product title there contains."""
     placed = inputs.scorer(spark, sf_dir).best(_phrases(spark, sf_dir))
     matched = materialize(placed.where(F.col("matched_by") == "words").select("category", "phrase"))
-    titles = title_search.title_words(_catalog_titles(spark, sf_dir), ["sku_id"])
+    titles = title_search.title_words(inputs.catalog_titles(spark, sf_dir), ["sku_id"])
     return title_search.missing_words(matched, titles)
 
 
 def recommendation_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The phrases whose category or leading keywords would change if the feed were indexed."""
     products, stop_words = tables.products(spark, sf_dir), tables.stop_words(spark, sf_dir)
-    with_feed = products.unionByName(inputs.feed_products(spark, sf_dir))
-    old, new = concurrently(
-        spark,
-        lambda: CategoryScorer(keywords.category_index(products, stop_words)),
-        lambda: CategoryScorer(keywords.category_index(with_feed, stop_words)),
-    )
+    records = inputs.feed_products(spark, sf_dir)
+    before, after = keywords.index_before_and_after(products, records, stop_words)
+    old, new = concurrently(spark, lambda: CategoryScorer(before), lambda: CategoryScorer(after))
     return flat(placement.changed_answers(_phrases(spark, sf_dir), old, new))

@@ -20,21 +20,25 @@ BEST_CATEGORY = f"""
 WITH {SCORING_STEPS} SELECT query_id, category, product_count, score, matched_by FROM best
 """
 
-CATEGORY_SUGGESTIONS = f"""
+SCORE_BREAKDOWN = f"""
 WITH {SCORING_STEPS}
-SELECT query_id,
-       (row_number() OVER (PARTITION BY query_id ORDER BY points DESC, category))::INT AS place,
-       category, points / 1000 AS score
+SELECT query_id, category, 10 * first_hits::DOUBLE AS first_word_points,
+       3 * word_hits::DOUBLE AS word_points, least(product_count / 1000, 5) AS size_points,
+       -name_length / 2 AS length_points, points / 1000 AS score,
+       (row_number() OVER (PARTITION BY query_id ORDER BY points DESC, category))::INT AS place
 FROM scores WHERE points > 0 QUALIFY place <= 5
 """
 
+CATEGORY_SUGGESTIONS = f"SELECT query_id, place, category, score FROM ({SCORE_BREAKDOWN})"
+
 _WORDS_IN_TITLES = f"""
 long_words AS (
     SELECT query_id, category, matched_by, word, word_no
     FROM best, unnest({words("phrase")}) WITH ORDINALITY AS _(word, word_no) WHERE length(word) >= 4
 ),
 words_in_titles AS (
-    SELECT * FROM long_words JOIN deduplicated USING (category) WHERE contains(lower(raw_title), word)
+    SELECT * FROM long_words JOIN deduplicated USING (category)
+    WHERE contains(lower(raw_title), word)
 )"""
 
 TITLE_MATCH = f"""

@@ -1,9 +1,10 @@
 """DuckDB building blocks that the SQL statements of several reports share."""
 
+from shelfword import schemas
 from shelfword.config import STEM_ENDINGS
 
 SPACE = r"\s\p{Z}\x0b\x1c-\x1f\x85"
-PRODUCT_COLUMNS = "sku_id, category, raw_title, description, brand, price, rating, feedbacks, colors"
+PRODUCT_COLUMNS = ", ".join(schemas.PRODUCT_COLUMNS)
 
 
 def words(text: str) -> str:
@@ -57,7 +58,8 @@ def index_steps(source: str = "products", prefix: str = "") -> str:
 ),
 {prefix}word_counts AS (
     SELECT category, word, count(*) AS occurrences, count(DISTINCT [raw_title]) AS product_count,
-           (row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, word))::INT AS word_rank
+           (row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, word))::INT
+               AS word_rank
     FROM {prefix}product_words WHERE length(word) >= 3 GROUP BY category, word
 ),
 {prefix}category_lists AS (
@@ -114,7 +116,8 @@ _NOT_STANDARD = r"(?i),\s*[\]}]|nan|inf"
 FEED_STEPS = f"""
 json_lines AS (
     SELECT *, CASE WHEN json_valid(line) AND NOT regexp_matches(
-        regexp_replace(line, '{_STRINGS}', '0', 'g'), '{_NOT_STANDARD}') THEN line::JSON END AS parsed
+        regexp_replace(line, '{_STRINGS}', '0', 'g'), '{_NOT_STANDARD}'
+    ) THEN line::JSON END AS parsed
     FROM feed_lines
 ),
 members AS (

@@ -5,7 +5,7 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from shelfword.errors import MissingInputError
+from shelfword.errors import JobError, MissingInputError
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -24,6 +24,22 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInputError(f"No {what} found at {path}")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
+def require_replaceable(spark: SparkSession, table_path: str) -> None:
+    """Refuse to overwrite anything but an empty folder or a table that Spark wrote."""
+    system, location = _locate(spark, table_path)
+
+    def count(pattern: str) -> int:
+        return len(system.globStatus(_locate(spark, f"{table_path}/{pattern}")[1]) or ())
+
+    if system.isFile(location) or count("[^_.]*") > count("part-[0-9]*"):
+        raise JobError(f"Not overwriting {table_path}: it holds something other than a table")
+
+
 def is_finished(spark: SparkSession, table_path: str) -> bool:
     """Whether the Spark job that wrote a table ran to its end."""
     return exists(spark, f"{table_path}/_SUCCESS")

@@ -13,10 +13,12 @@ def save_model(spark: SparkSession, model: ClusterModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> ClusterModel:
-    return model_in(Version.latest(spark, path))
+    return ClusterModel.from_json(latest_model_version(spark, path).properties["model"])
 
 
-def model_in(version: Version) -> ClusterModel:
+def latest_model_version(spark: SparkSession, path: str) -> Version:
+    """The version that holds the current model, in its property ``model``."""
+    version = Version.latest(spark, path)
     if "model" not in version.properties:
-        raise MissingInputError(f"No clustering model found at {version.root}")
-    return ClusterModel.from_json(version.properties["model"])
+        raise MissingInputError(f"No clustering model found at {path}")
+    return version

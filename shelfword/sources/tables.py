@@ -16,6 +16,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a table and return it as stored."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

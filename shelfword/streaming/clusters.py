@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfword.model import ClusterModel
 from shelfword.operators.catalog import deduplicate
 from shelfword.operators.clusters import label_products, product_vectors
 from shelfword.operators.feed import accepted_records
 from shelfword.operators.kmeans import VectorSet
-from shelfword.sources.models import load_model, model_in
+from shelfword.sources.models import latest_model_version, load_model
 from shelfword.sources.tables import read_parquet
 from shelfword.sources.versions import Addition, Version
 from shelfword.streaming.runner import append_to_table, fold_into
 
+DEFAULT_DECAY = 0.9
+
 _LABELLED = "line_id bigint, sku_id bigint, category string, raw_title string, cluster_id int"
+_MOVES = "batch_id bigint, cluster_id int, product_count bigint, weight double, shift double"
 
 
 def _categorised_records(lines: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def read_labelled(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_centres_stream(
-    lines: DataFrame, model_path: str, decay: float = 0.9, every: str | None = None
+    lines: DataFrame, model_path: str, decay: float = DEFAULT_DECAY, every: str | None = None
 ) -> StreamingQuery:
     """Move the saved model's centres towards each batch's deduplicated products.
 
@@ -51,7 +55,7 @@ def update_centres_stream(
         raise ValueError("decay must lie between 0 and 1")
 
     def learn(version: Version, batch: DataFrame) -> Version:
-        model = model_in(version)
+        model = ClusterModel.from_json(version.properties["model"])
         vectors = product_vectors(deduplicate(batch, through="description"), model)
         (arrived,) = VectorSet(vectors, model.idf).assign([model.centres])
         if not arrived.clusters_used:
@@ -70,15 +74,11 @@ def update_centres_stream(
         moved = replace(model, centres=model.centres + steps, sizes=weights)
         return version.commit({"moves": history}, model=moved.to_json())
 
-    version = Version.latest(lines.sparkSession, model_path)
-    model_in(version)
+    version = latest_model_version(lines.sparkSession, model_path)
     return fold_into(_categorised_records(lines), version, learn, every)
 
 
 def read_centre_moves(spark: SparkSession, model_path: str) -> DataFrame:
     """Per batch and cluster: the products it got, its weight afterwards and how far it moved."""
     version = Version.latest(spark, model_path)
-    if "moves" not in version.tables:
-        schema = "batch_id bigint, cluster_id int, product_count bigint, weight double, shift double"
-        return spark.createDataFrame([], schema)
-    return version.read("moves")
+    return version.read("moves") if version.tables else spark.createDataFrame([], _MOVES)

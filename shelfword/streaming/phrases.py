@@ -7,6 +7,7 @@ from shelfword.operators.placement import add_daily_demand, daily_demand
 from shelfword.operators.recommender import Recommender
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.sources import files
+from shelfword.sources.tables import write_parquet
 from shelfword.sources.versions import Addition, Version
 from shelfword.streaming.runner import fold_into, start
 
@@ -20,7 +21,7 @@ def recommend_stream(
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        recommender.recommend(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_parquet(recommender.recommend(batch), f"{path}/batch_id={batch_id}")
 
     return start(phrases.writeStream.foreachBatch(answer), path, every)
 
@@ -38,6 +39,7 @@ def daily_demand_stream(
     The counts live in the table and not in a watermarked window, so a phrase is credited to its
     own day however late it comes.
     """
+    scorer.require_categories()
 
     def count(version: Version, batch: DataFrame) -> Version:
         return version.commit({"demand": Addition(daily_demand(batch, scorer), add_daily_demand)})

@@ -16,12 +16,14 @@ ADJECTIVES = "новый синий тёплая теплая большое л
 ODD_WORDS = [
     *"для ДЛЯ из и xl тв 100% 32\" a_b a.b ла%па Бело-синий, C:\\tmp\\ <br> 'да' #1 \\N".split(),
     "ча\N{CYRILLIC SMALL LETTER I}\N{COMBINING BREVE}ник",
+    "л\N{LATIN SMALL LETTER A}мпа",
     "мяг\N{SOFT HYPHEN}кий",
     "\N{FIRE}\N{FIRE}\N{FIRE}а",
     "\N{MATHEMATICAL BOLD SMALL A}" * 3,
     "\N{FULLWIDTH LATIN SMALL LETTER A}" * 3,
 ]
-SPACES = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\r", "\xa0", "\N{THIN SPACE}", "\N{LINE SEPARATOR}"]
+SPACES = [" "] * 12 + ["  ", "\t", "\n", "\r\n", "\r"]
+SPACES += ["\xa0", "\N{THIN SPACE}", "\N{LINE SEPARATOR}"]
 CATEGORIES = [
     *["Лампы"] * 12,
     *("лампы", "Сумки", "Платья", "Лампы для дома", "Лампы  для  дома", "Сумки для дома"),
@@ -104,7 +106,8 @@ def write_catalog(folder: Path, seed: int = 1) -> str:
     for _ in range(150):
         line = rng.choices([_tsv_line(rng), HEADER, "", "\t" * 8], [20, 1, 1, 1])[0]
         files.append((rng.choice(["a+b.tsv", "../выгрузка.gz", ""]), line))
-    phrases = [_text(rng, 4) for _ in range(200)] + ["зонт", "телефон", "ампа", "для", "ла_па л.мпа"]
+    phrases = [_text(rng, 4) for _ in range(200)]
+    phrases += ["зонт", "телефон", "ампа", "для", "ла_па л.мпа"]
     return write_tables(
         folder,
         products=products,

@@ -100,8 +100,8 @@ class Catalog:
 
 @cache
 def catalog(folder: str, source: str = "products") -> Catalog:
-    statement = f"WITH {FEED_STEPS}, {index_steps(source)} SELECT * EXCLUDE stop_list FROM keyworded"
-    products = query(statement, folder)
+    steps = f"{FEED_STEPS}, {index_steps(source)}"
+    products = query(f"WITH {steps} SELECT * EXCLUDE stop_list FROM keyworded", folder)
     return Catalog(products, term_counts([product["keywords"] for product in products]))
 
 
@@ -127,6 +127,10 @@ def centres_from_categories(folder: str) -> np.ndarray:
     return moved(catalog(folder).vectors, catalog(folder).category_means(), 10)
 
 
+def clusters_from_categories(folder: str) -> tuple[np.ndarray, np.ndarray]:
+    return nearest(catalog(folder).vectors, centres_from_categories(folder))
+
+
 def silhouettes(vectors: np.ndarray, labels: Iterable) -> np.ndarray:
     """From the distances between all pairs."""
     _, groups, sizes = np.unique(labels, return_inverse=True, return_counts=True)

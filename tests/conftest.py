@@ -1,6 +1,8 @@
 """The Spark session and the catalog folders that the tests share."""
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import pytest
@@ -11,14 +13,29 @@ from shelfword.session import build_session
 from tests import awkward
 from tests.support import session_settings
 
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNLOGGED_EVENTS = (
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "SparkListenerTaskStart",
+    "SparkListenerTaskEnd",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.getbasetemp()),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -26,6 +43,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def sound_plans(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Iterator[None]:
+    """No plan that a test runs may pair all rows, call Python per row, or run one UDF twice."""
+    log_name = f"{spark.sparkContext.applicationId}.inprogress"
+    with open(tmp_path_factory.getbasetemp() / log_name, "rb") as log:
+        log.seek(0, os.SEEK_END)
+        yield
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        starts = [json.loads(line) for line in log if b"SQLExecutionStart" in line[:100]]
+    for plan in (event["physicalPlanDescription"] for event in starts):
+        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        calls = set(re.findall(r"Arguments: \[(.*)\], \[(pythonUDF.*)\]", plan))
+        assert len(calls) == len(dict(calls))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -34,6 +34,20 @@ def test_the_seeded_fit_is_good_and_has_settled(spark, catalog_dir):
     assert by_hand.cost(catalog.vectors, once_more) >= 0.99 * distances.sum()
 
 
+def test_an_unlucky_draw_does_not_spoil_well_separated_categories(spark, tmp_path):
+    letters = "абвгдежзиклмнопрстуфхцчшщыэюяё"
+    products = [
+        (0, own, str(number), f"{own * 3} " * 20 + f"вид{other}")
+        for own in letters
+        for number, other in enumerate(letters)
+    ]
+    folder = write_tables(tmp_path, products=products)
+    sizes = kmeans.fit(inputs.features(spark, folder)).sizes
+    # Categories whose words share a hash bucket can't be told apart; all others are.
+    alike = by_hand.grouped([by_hand.bucket(product[1] * 3) for product in products], products)
+    assert sorted(sizes[sizes > 0]) == sorted(map(len, alike.values()))
+
+
 def test_centres_before_a_sharp_drop_do_not_count_as_settled():
     def history(*costs):
         one = np.ones(1)
@@ -68,14 +82,14 @@ def test_equal_centres_tie_to_the_lowest_number_and_an_empty_one_stays(spark, sm
 def test_the_fit_from_category_means(spark, catalog_dir):
     rows = dicts(clustering.kmeans_from_category_means(spark, catalog_dir))
     catalog = by_hand.catalog(catalog_dir)
-    labels, distances = by_hand.nearest(catalog.vectors, by_hand.centres_from_categories(catalog_dir))
+    labels, distances = by_hand.clusters_from_categories(catalog_dir)
     assert np.array_equal(catalog.aligned(rows, "cluster_id"), labels)
     assert catalog.aligned(rows, "squared_distance") == pytest.approx(distances)
 
 
 def test_cluster_profiles(spark, catalog_dir):
     catalog = by_hand.catalog(catalog_dir)
-    labels, distances = by_hand.nearest(catalog.vectors, by_hand.centres_from_categories(catalog_dir))
+    labels, distances = by_hand.clusters_from_categories(catalog_dir)
     expected = []
     for label, members in by_hand.grouped(labels.tolist(), catalog.products).items():
         names = [member["category"] for member in members]
@@ -87,6 +101,17 @@ def test_cluster_profiles(spark, catalog_dir):
     assert_same_rows(tuples(clustering.cluster_profiles(spark, catalog_dir)), expected)
 
 
+def test_cluster_top_words(spark, catalog_dir):
+    catalog = by_hand.catalog(catalog_dir)
+    labels, _ = by_hand.clusters_from_categories(catalog_dir)
+    expected = [
+        (label, word, sum(text.count(word) for text in texts), rank)
+        for label, texts in by_hand.grouped(labels.tolist(), catalog.column("keywords")).items()
+        for rank, word in enumerate(by_hand.top_words(texts), 1)
+    ]
+    assert_same_rows(tuples(clustering.cluster_top_words(spark, catalog_dir)), expected)
+
+
 def test_a_refit_continues_from_the_saved_centres(spark, catalog_dir):
     rows = dicts(clustering.refit_clusters(spark, catalog_dir))
     old, new = by_hand.catalog(catalog_dir), by_hand.catalog(catalog_dir, "products_and_records")
@@ -113,9 +138,8 @@ def test_a_refit_that_stops_leaves_the_old_model(spark, small_dir, tmp_path, mon
 
 
 def test_new_products_get_the_nearest_saved_centre(spark, catalog_dir):
-    rows = by_hand.grouped(
-        *zip(*((r["origin"], r) for r in dicts(clustering.assign_new_products(spark, catalog_dir))))
-    )
+    labelled = dicts(clustering.assign_new_products(spark, catalog_dir))
+    rows = by_hand.grouped([row["origin"] for row in labelled], labelled)
     centres = kmeans.fit(inputs.features(spark, catalog_dir)).centres
     known = by_hand.catalog(catalog_dir)
     for origin, catalog in (("catalog", known), ("feed", by_hand.catalog(catalog_dir, "records"))):
@@ -125,7 +149,8 @@ def test_new_products_get_the_nearest_saved_centre(spark, catalog_dir):
 
 
 def test_phrases_get_the_most_similar_centre(spark, catalog_dir):
-    phrases, stop_words = by_hand.query("FROM phrases", catalog_dir), by_hand.stop_words(catalog_dir)
+    phrases = by_hand.query("FROM phrases", catalog_dir)
+    stop_words = by_hand.stop_words(catalog_dir)
     counts = by_hand.term_counts([by_hand.keywords([row["phrase"]], stop_words) for row in phrases])
     centres = by_hand.centres_from_categories(catalog_dir)
     expected = []
@@ -157,8 +182,8 @@ def test_category_silhouettes_equal_those_from_all_pairs(spark, catalog_dir):
 @pytest.mark.parametrize("groups_per_block", [1, 7])
 def test_silhouettes_are_the_same_in_many_blocks(spark, awkward_dir, groups_per_block):
     features, catalog = inputs.features(spark, awkward_dir), by_hand.catalog(awkward_dir)
-    block_bytes = groups_per_block * features.idf.nbytes
-    rows = dicts(silhouette.with_silhouette(features.vectors, "category", features.idf, block_bytes))
+    limit = groups_per_block * features.idf.nbytes
+    rows = dicts(silhouette.with_silhouette(features.vectors, "category", features.idf, limit))
     expected = by_hand.silhouettes(catalog.vectors, catalog.column("category"))
     assert catalog.aligned(rows, "silhouette") == pytest.approx(expected, abs=1e-9)
 
@@ -167,12 +192,12 @@ def test_silhouettes_are_the_same_in_many_blocks(spark, awkward_dir, groups_per_
 def test_one_group_has_no_silhouette(spark, tmp_path, texts):
     folder = write_tables(tmp_path, products=tiny_products(*texts))
     assert tuples(clustering.category_silhouette(spark, folder)) == [("Разное", len(texts), None)]
-    assert {row[2:] for row in tuples(clustering.cluster_silhouette(spark, folder))} == {
-        (0, None, None)
-    }
+    scored = tuples(clustering.cluster_silhouette(spark, folder))
+    assert {row[2:] for row in scored} == {(0, None, None)}
     trials = dicts(clustering.choose_cluster_count(spark, folder))
     assert [row["k"] for row in trials if row["chosen"]] == [10]
-    assert {row["adjusted_rand"] for row in dicts(clustering.cluster_stability(spark, folder))} == {1}
+    compared = dicts(clustering.cluster_stability(spark, folder))
+    assert {row["adjusted_rand"] for row in compared} == {1}
 
 
 def test_weights_and_silhouette_agree_with_mllib(spark, small_dir):
@@ -202,7 +227,8 @@ def test_the_cluster_count_with_the_best_silhouette_is_saved(spark, small_dir, t
 
 
 def test_stability_counts_agreement_over_all_pairs(spark, small_dir):
-    rows, catalog = dicts(clustering.cluster_stability(spark, small_dir)), by_hand.catalog(small_dir)
+    rows = dicts(clustering.cluster_stability(spark, small_dir))
+    catalog = by_hand.catalog(small_dir)
     pairs = np.triu_indices(len(rows), 1)
     labellings = (catalog.aligned(rows, name) for name in ("cluster_a", "cluster_b"))
     in_a, in_b = (labels[pairs[0]] == labels[pairs[1]] for labels in labellings)

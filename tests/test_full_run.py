@@ -7,10 +7,24 @@ import pytest
 from shelfword import cli
 from shelfword.errors import MissingInputError
 from shelfword.plans.full_run import WorkFolder, run_all
+from shelfword.plans.refresh import read_category_index
 from shelfword.queries import feed_sql, keywords, recommendations
 from shelfword.sources.index_folder import IndexFolder
+from shelfword.sources.models import load_model
+from shelfword.sources.product_table import read_product_table
+from shelfword.streaming.feed import read_articles
+from shelfword.streaming.phrases import read_daily_demand
 from tests import by_hand
-from tests.support import dicts, file_states, frame, run_sql, tuples, write_shard, write_tables
+from tests.support import (
+    dicts,
+    feed_frame,
+    file_states,
+    frame,
+    run_sql,
+    tuples,
+    write_shard,
+    write_tables,
+)
 
 # The broken line is made up for the tests.
 LINES = [
@@ -102,7 +116,7 @@ def test_commands_for_the_whole_run_and_for_a_refresh(spark, command, shard, wor
     state, live, answers = (f"{work.path}/{name}" for name in ("state", "live", "answers"))
     assert "recommend: ran, 1 rows" in command("run", shard, work.path, "--phrase", "сумка")
     assert "2 categories" in command("refresh", state, "--table", work.products)
-    assert "2 categories" in command("refresh", state, "--shards", shard, "--publish", live)
+    assert "2 categories" in command("refresh", state, "--shards", shard, "--export", live)
     phrases = f"{awkward_dir}/phrases.parquet"
     command("recommend", live, "--phrases", phrases, "--output", answers)
     assert spark.read.parquet(answers).count() == spark.read.parquet(phrases).count()
@@ -111,3 +125,35 @@ def test_commands_for_the_whole_run_and_for_a_refresh(spark, command, shard, wor
 def test_a_failed_command_says_why_and_exits_with_an_error(spark, work, capsys):
     assert cli.main(["recommend", work.index, "--phrase", "лампа"]) == 1
     assert "build the index first" in capsys.readouterr().err
+
+
+def test_commands_for_upserts_and_reports(spark, command, shard, work, awkward_dir):
+    state, merged = f"{work.path}/state", f"{work.path}/merged"
+    command("ingest", shard, work.products)
+    options = ("--start-from", work.products, "--export", merged)
+    assert "Left out" in command("upsert", f"{awkward_dir}/feed_lines.parquet", state, *options)
+    assert read_product_table(spark, merged).count() > 100
+    assert "Лампы" in command("report", "top_categories", awkward_dir)
+
+
+def test_commands_for_the_streams(spark, command, shard, work):
+    lines, asked, out = (f"{work.path}/{name}" for name in ("lines", "asked", "out"))
+    model = f"{work.index}/model"
+    command("run", shard, work.path, "--phrase", "сумка")
+    feed_frame(spark, LINES).write.parquet(lines)
+    frame(spark, "phrases", [(1, "сумка")]).write.parquet(asked)
+
+    assert "rejected 1 " in command("stream-ingest", lines, f"{out}/records")
+    command("stream-upsert", lines, f"{out}/articles", "--files-per-batch", "2")
+    command("stream-index", lines, f"{out}/index")
+    command("stream-label", lines, model, f"{out}/labels")
+    command("stream-centres", lines, model, "--decay", "0.5")
+    command("stream-recommend", asked, work.index, f"{out}/answers")
+    command("stream-demand", asked, work.index, f"{out}/demand")
+
+    assert read_articles(spark, f"{out}/articles").count() == 3
+    assert read_category_index(spark, f"{out}/index").count() == 2
+    assert spark.read.parquet(f"{out}/labels").count() == 3
+    assert list(load_model(spark, model).sizes) == [0.5 * 2 + 2]
+    assert spark.read.parquet(f"{out}/answers").first().category == "Сумки"
+    assert tuples(read_daily_demand(spark, f"{out}/demand")) == [(None, "Сумки", 1, 0)]

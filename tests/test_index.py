@@ -131,13 +131,14 @@ def test_related_categories_are_exact_when_most_lists_share_words(spark, rare_li
     words, chances = [f"w{n}" for n in range(60)], [1 / (n + 1) for n in range(60)]
     lists = {f"c{n}": set(rng.choices(words, chances, k=rng.randint(1, 10))) for n in range(150)}
     rows = [(name, sorted(own), 1, 1) for name, own in lists.items()]
-    found = related_categories(spark.createDataFrame(rows, schemas.CATEGORY_KEYWORDS), 5, rare_lists)
+    index = spark.createDataFrame(rows, schemas.CATEGORY_KEYWORDS)
     expected = []
     for name, own in lists.items():
-        others = [(-len(own & w) / len(own | w), c) for c, w in lists.items() if c != name and own & w]
+        overlaps = [(-len(own & words) / len(own | words), other) for other, words in lists.items()]
+        others = [(overlap, other) for overlap, other in overlaps if overlap and other != name]
         for place, (overlap, other) in enumerate(sorted(others)[:5], 1):
             expected.append((name, other, place, len(own & lists[other]), -overlap))
-    assert_same_rows(tuples(found), expected)
+    assert_same_rows(tuples(related_categories(index, 5, rare_lists)), expected)
 
 
 def test_stop_lists_come_from_text_parquet_or_spark(spark, tmp_path, awkward_dir):

@@ -1,13 +1,14 @@
 """From compressed shards to the product table. The corrupted lines are made up for the tests."""
 
 import csv
+import itertools
 
 import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfword.errors import MissingInputError
+from shelfword.errors import JobError, MissingInputError
 from shelfword.operators import feed
 from shelfword.plans.ingest import IngestReport, ingest, ingest_first_records
 from shelfword.schemas import PRODUCT_COLUMNS
@@ -60,7 +61,9 @@ OUTCOMES = {
     '{"nm_id":"14","name":1034,"rating":"4.5","feedbacks":"12"}': product(
         sku_id=14, raw_title="1034", rating=4.5, feedbacks=12
     ),
-    '{"nm_id":"арт-1","id":15,"rating":"4,5","feedbacks":1.5}': product(rating=None, feedbacks=None),
+    '{"nm_id":"арт-1","id":15,"rating":"4,5","feedbacks":1.5}': product(
+        rating=None, feedbacks=None
+    ),
     '{"id":9007199254740993,"feedbacks":1e3}': product(sku_id=2**53 + 1, feedbacks=1000),
     '{"NAME":"x","seller":{"id":16,"name":"y"},"brand":"false"}': product(brand="false"),
 }
@@ -105,6 +108,14 @@ def test_missing_shards_are_a_clear_error_and_spare_the_table(spark, shard, tabl
     assert read_product_table(spark, table).count() == len(ACCEPTED)
 
 
+def test_a_path_that_holds_no_table_is_not_overwritten(spark, shard, tmp_path):
+    before = file_states(tmp_path)
+    for mistaken in (shard, str(tmp_path / "shards"), str(tmp_path)):
+        with pytest.raises(JobError, match="Not overwriting"):
+            ingest(spark, shard, mistaken)
+    assert file_states(tmp_path) == before
+
+
 def test_bad_bytes_and_windows_line_ends_do_not_stop_the_job(spark, tmp_path, table):
     (tmp_path / "bad.zst").write_bytes(zstandard.compress(b'{"id":1}\r\n\xff\xfe\r\n{"id":2}'))
     assert ingest(spark, str(tmp_path / "bad.zst"), table) == IngestReport(2, 1)
@@ -163,6 +174,13 @@ def test_any_value_comes_back_from_the_product_table(spark, tmp_path_factory, ro
     assert_same_rows(tuples(read_product_table(spark, path)), rows)
 
 
+def test_every_short_run_of_special_characters_comes_back(spark, table):
+    cells = map("".join, itertools.product('а "\\\t\r\n#\0', repeat=3))
+    rows = [product(sku_id=number, category=cell, colors=cell) for number, cell in enumerate(cells)]
+    write_product_table(frame(spark, "products", rows), table)
+    assert_same_rows(tuples(read_product_table(spark, table)), rows)
+
+
 def test_tables_of_python_csv_writers_are_read_too(spark, tmp_path):
     with open(tmp_path / "products.tsv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file, delimiter="\t").writerows([PRODUCT_COLUMNS, *ACCEPTED])

@@ -172,15 +172,17 @@ def test_pruned_scoring_equals_scoring_every_category(spark, weights):
     found = CategoryScorer(index, weights, places=3).suggestions(phrase_table(spark, phrases))
     expected = []
     for query_id, phrase in enumerate(phrases):
-        ranked = sorted((-points(phrase, name, size, weights), name) for name, size in sizes.items())
+        ranked = sorted((-points(phrase, name, sizes[name], weights), name) for name in sizes)
         for place, (lost, name) in enumerate(ranked[:3], 1):
             expected += [(query_id, phrase, name, -lost / 1000, place)] * (lost < 0)
+    found = found.select("query_id", "phrase", "category", "score", "place")
     assert_same_rows(tuples(found), expected)
 
 
 def test_words_that_are_in_every_name_reach_few_categories(spark):
     index = spark.range(5000).select(
-        F.format_string("вещь%d для дома", "id").alias("category"), F.col("id").alias("product_count")
+        F.format_string("вещь%d для дома", "id").alias("category"),
+        F.col("id").alias("product_count"),
     )
     scorer, phrases = CategoryScorer(index), phrase_table(spark, ["вещь7 для дома"])
     assert scorer.matches(phrases).count() <= 2

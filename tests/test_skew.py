@@ -76,4 +76,5 @@ def test_a_short_top_list_is_cut_before_the_shuffle(skewed):
 
 def test_a_long_top_list_is_exact_too(skewed):
     hot = top_k(skewed, ["key"], ["id"], 5000, "place").where("key = 7").select("id")
-    assert sorted(tuples(hot)) == tuples(skewed.where("key = 7").select("id").sort("id").limit(5000))
+    expected = skewed.where("key = 7").select("id").sort("id").limit(5000)
+    assert sorted(tuples(hot)) == tuples(expected)

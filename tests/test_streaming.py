@@ -64,7 +64,8 @@ def test_ingest(spark, awkward_dir, path, run_roughly):
 
 
 def test_upsert(spark, awkward_dir, path, run_roughly):
-    run_roughly(tables.feed_lines(spark, awkward_dir), lambda lines: feed.upsert_stream(lines, path))
+    lines = tables.feed_lines(spark, awkward_dir)
+    run_roughly(lines, lambda stream: feed.upsert_stream(stream, path))
     articles = feed.read_articles(spark, path)
     assert_matches_sql(articles, streams_sql.STREAM_UPSERT_PRODUCTS, awkward_dir)
 
@@ -120,7 +121,7 @@ def test_daily_demand_counts_utc_days_in_any_time_zone(spark, awkward_dir, path,
 
 
 def test_arriving_records_get_the_nearest_saved_centre(spark, catalog_dir):
-    records = by_hand.query(f"WITH {FEED_STEPS} FROM records WHERE category IS NOT NULL", catalog_dir)
+    records = by_hand.query(f"WITH {FEED_STEPS} FROM records WHERE category NOTNULL", catalog_dir)
     stop_words = by_hand.stop_words(catalog_dir)
     texts = [by_hand.keywords([r["raw_title"], r["description"]], stop_words) for r in records]
     vectors = by_hand.term_counts(texts) * by_hand.catalog(catalog_dir).idf

@@ -11,11 +11,13 @@ from shelfword.functions import text
 from tests import by_hand
 from tests.support import frame, tuples
 
-TEXTS = st.lists(st.text("аяимьЁЙДЛя xZé7.,-%\N{FIRE}\N{SOFT HYPHEN}" + text.WHITE_SPACE), min_size=30)
+LETTERS = "аяимьЁЙДЛя xZé7.,-%\N{FIRE}\N{SOFT HYPHEN}" + text.WHITE_SPACE
+TEXTS = st.lists(st.text(LETTERS), min_size=30)
 
 
 def evaluate(spark, expression, values):
-    rows = frame(spark, "phrases", enumerate(values)).select("query_id", expression(F.col("phrase")))
+    phrases = frame(spark, "phrases", enumerate(values))
+    rows = phrases.select("query_id", expression(F.col("phrase")))
     return [value for _, value in sorted(tuples(rows))]
 
 
