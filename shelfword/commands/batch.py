@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfword import schemas
 from shelfword.commands import NewParser, add_command, add_stop_words
 from shelfword.config import ClusterSettings
+from shelfword.execution import spread
 from shelfword.operators.feed import feed_products
 from shelfword.operators.keywords import largest_categories
 from shelfword.operators.tsv import parse_product_lines
@@ -16,7 +17,7 @@ from shelfword.sources.line_files import read_lines
 from shelfword.sources.product_table import read_product_table, write_product_table
 from shelfword.sources.shards import read_shards
 from shelfword.sources.stop_lists import read_stop_words
-from shelfword.sources.tables import read_parquet, write_parquet
+from shelfword.sources.tables import read_parquet, typed_phrases, write_parquet
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -69,14 +70,17 @@ def _build_index(spark: SparkSession, args: Namespace) -> None:
 
 
 def _read_phrases(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.phrases:
-        return read_parquet(spark, args.phrases, schemas.PHRASES)
-    return spark.createDataFrame(enumerate(args.phrase, 1), "query_id bigint, phrase string")
+    if args.phrase:
+        return typed_phrases(spark, args.phrase)
+    return spread(read_parquet(spark, args.phrases, schemas.PHRASES))
 
 
 def _recommend(spark: SparkSession, args: Namespace) -> None:
     """Answer phrases from a saved index."""
-    answers = recommend.recommend(_read_phrases(spark, args), args.index)
+    if args.phrase:
+        answers = recommend.recommend_few(spark, args.phrase, args.index)
+    else:
+        answers = recommend.recommend(_read_phrases(spark, args), args.index)
     if args.output:
         write_parquet(answers, args.output)
     else:

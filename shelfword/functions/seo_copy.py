@@ -15,8 +15,13 @@ def base_phrase(phrase: Column) -> Column:
 
 
 def candidate_keywords(keywords: Column, category: Column, settings: CopySettings) -> Column:
-    """The leading keywords that the category's name doesn't say already."""
-    fresh = F.filter(keywords, lambda word: ~F.contains(F.lower(category), F.lower(word)))
+    """The leading keywords that the lowercased category name doesn't contain."""
+
+    def missing_from(name: Column) -> Column:
+        return F.filter(keywords, lambda word: ~F.contains(name, word))
+
+    # Going through an array of one lowercases the name once, and not again for every keyword.
+    fresh = F.transform(F.array(F.lower(category)), missing_from)[0]
     return F.slice(fresh, 1, settings.candidates)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfword.config import CopySettings, ScoreWeights
+from shelfword.config import CopySettings
 from shelfword.execution import concurrently, materialize
 from shelfword.functions import seo_copy
 from shelfword.operators.clusters import modal_clusters
@@ -47,7 +47,7 @@ def _without_cluster(rows: DataFrame) -> DataFrame:
     return _without_cluster_keywords(rows.withColumn("cluster_id", F.lit(None).cast("int")))
 
 
-class _ClusterFinder:
+class ClusterFinder:
     """Gives a placed phrase the cluster of a product with a similar title, or the usual one."""
 
     def __init__(self, clustered: DataFrame, cluster_keywords: DataFrame | None):
@@ -64,6 +64,7 @@ class _ClusterFinder:
         )
 
     def add_cluster(self, placed: DataFrame) -> DataFrame:
+        """Add ``cluster_id`` and ``cluster_keywords`` to ``(query_id, phrase, category)``."""
         matched = self._usual.join(match_titles(materialize(placed), self._titles), "left")
         rows = matched.withColumn("cluster_id", F.coalesce("product.cluster_id", "cluster_id"))
         if self._keywords is None:
@@ -73,38 +74,27 @@ class _ClusterFinder:
 
 
 class Recommender:
-    """The tables of an index, prepared once for answering any number of tables of phrases.
+    """A prepared index that answers any number of tables of phrases.
 
-    Without ``clustered_products`` the answers have no cluster, and without ``cluster_keywords``
-    no cluster keywords. An empty category table is an error.
+    Without ``clusters`` the answers have no cluster. An empty category index is an error.
     """
 
     def __init__(
         self,
-        category_keywords: DataFrame,
-        clustered_products: DataFrame | None = None,
-        cluster_keywords: DataFrame | None = None,
-        weights: ScoreWeights = ScoreWeights(),
+        scorer: CategoryScorer,
+        clusters: ClusterFinder | None = None,
         settings: CopySettings = CopySettings(),
     ):
-        def prepare_clusters() -> _ClusterFinder | None:
-            if clustered_products is None:
-                return None
-            return _ClusterFinder(clustered_products, cluster_keywords)
-
+        scorer.require_categories()
+        self.scorer = scorer
+        self.clusters = clusters
         self.settings = settings
-        self.scorer, self._clusters = concurrently(
-            category_keywords.sparkSession,
-            lambda: CategoryScorer(category_keywords, weights),
-            prepare_clusters,
-        )
-        self.scorer.require_categories()
 
     def recommend(self, phrases: DataFrame) -> DataFrame:
         """One recommendation for each row of ``phrases``: a unique ``query_id`` and ``phrase``."""
         placed = self.scorer.best(phrases.select("query_id", "phrase"))
         placed = placed.select("query_id", "phrase", "category")
-        rows = self._clusters.add_cluster(placed) if self._clusters else _without_cluster(placed)
+        rows = self.clusters.add_cluster(placed) if self.clusters else _without_cluster(placed)
         shown = self.settings.shown_keywords
         return with_copy(self.scorer.categories.join(rows), ["query_id"], self.settings).select(
             "query_id",

@@ -1,10 +1,26 @@
 """Recommendations from a saved index."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfword.config import CopySettings, ScoreWeights
-from shelfword.operators.recommender import Recommender
+from shelfword.execution import concurrently
+from shelfword.operators.recommender import ClusterFinder, Recommender
+from shelfword.operators.scoring import CategoryScorer
 from shelfword.sources.index_folder import IndexFolder
+from shelfword.sources.tables import typed_phrases
+
+
+def _cluster_finder(index: IndexFolder, only: Sequence[str] | None = None) -> ClusterFinder | None:
+    """The finder for all categories or ``only`` some; None without clustered products."""
+    clustered = index.read_if_present("clustered_products")
+    if clustered is None:
+        return None
+    if only is not None:
+        clustered = clustered.where(F.col("category").isin(*only))
+    return ClusterFinder(clustered, index.read_if_present("cluster_keywords"))
 
 
 def load_recommender(
@@ -15,15 +31,22 @@ def load_recommender(
 ) -> Recommender:
     """Prepare the index at a path for answering. Later changes to the index don't affect it."""
     index = IndexFolder(spark, index_path)
-    return Recommender(
-        index.read("category_keywords"),
-        index.read_if_present("clustered_products"),
-        index.read_if_present("cluster_keywords"),
-        weights,
-        settings,
+    categories = index.read("category_keywords")
+    scorer, clusters = concurrently(
+        spark, lambda: CategoryScorer(categories, weights), lambda: _cluster_finder(index)
     )
+    return Recommender(scorer, clusters, settings)
 
 
 def recommend(phrases: DataFrame, index_path: str) -> DataFrame:
     """Answer a table of ``(query_id, phrase)`` from the index at a path, without any fitting."""
     return load_recommender(phrases.sparkSession, index_path).recommend(phrases)
+
+
+def recommend_few(spark: SparkSession, texts: Sequence[str], index_path: str) -> DataFrame:
+    """Like ``recommend`` for a few typed phrases, reading only the products of their categories."""
+    index = IndexFolder(spark, index_path)
+    scorer = CategoryScorer(index.read("category_keywords"))
+    phrases = typed_phrases(spark, texts)
+    categories = [row.category for row in scorer.best(phrases).collect()]
+    return Recommender(scorer, _cluster_finder(index, categories)).recommend(phrases)

@@ -85,7 +85,7 @@ def title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sample_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keywords drawn at random for each phrase's title, in their order."""
-    answers = Recommender(inputs.category_index(spark, sf_dir)).recommend(_phrases(spark, sf_dir))
+    answers = Recommender(inputs.scorer(spark, sf_dir)).recommend(_phrases(spark, sf_dir))
     picks = answers.select("*", F.posexplode_outer("picks").alias("place", "word"))
     return picks.select("query_id", (F.col("place") + 1).alias("pick_no"), "category", "word")
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from shelfword.execution import scratch_folder
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -10,7 +12,7 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text rows cost a lot per byte, so even small shuffles are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # A job runs a few hundred generated classes, and compiling them again takes their JIT code too.
+    # A job runs a few hundred generated classes, more than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.
@@ -19,6 +21,11 @@ DEFAULTS = {
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and shuffle width come from ``spark-submit``."""
+    """Start or reuse a session. Master, memory and shuffle width come from ``spark-submit``.
+
+    Its checkpoints go to a scratch folder inside the shared one, so they end with the application.
+    """
     builder = SparkSession.builder.appName("shelfword")
-    return builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+    spark = builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+    spark.sparkContext.setCheckpointDir(scratch_folder(spark))
+    return spark

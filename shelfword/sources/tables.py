@@ -1,5 +1,8 @@
 """Parquet tables, and the five that make up a catalog folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +24,12 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def typed_phrases(spark: SparkSession, texts: Sequence[str]) -> DataFrame:
+    """A few phrases as a table, numbered from 1."""
+    columns = {"query_id": range(1, len(texts) + 1), "phrase": texts}
+    return spark.createDataFrame(pa.table(columns), "query_id bigint, phrase string")
+
+
 def products(spark: SparkSession, folder: str) -> DataFrame:
     """The stored product table, before deduplication."""
     return read_parquet(spark, f"{folder}/products.parquet", schemas.PRODUCTS)

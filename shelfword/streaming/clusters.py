@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfword.execution import materialize
 from shelfword.model import ClusterModel
 from shelfword.operators.catalog import deduplicate
 from shelfword.operators.clusters import label_products, product_vectors
@@ -56,7 +57,7 @@ def update_centres_stream(
 
     def learn(version: Version, batch: DataFrame) -> Version:
         model = ClusterModel.from_json(version.properties["model"])
-        vectors = product_vectors(deduplicate(batch, through="description"), model)
+        vectors = materialize(product_vectors(deduplicate(batch, through="description"), model))
         (arrived,) = VectorSet(vectors, model.idf).assign([model.centres])
         if not arrived.clusters_used:
             return version

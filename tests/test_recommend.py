@@ -12,7 +12,7 @@ from shelfword.config import STEM_ENDINGS, CopySettings, ScoreWeights
 from shelfword.errors import MissingInputError, UnusableInputError
 from shelfword.operators.recommender import Recommender
 from shelfword.operators.scoring import CategoryScorer
-from shelfword.plans.recommend import recommend
+from shelfword.plans.recommend import recommend, recommend_few
 from shelfword.queries import keywords, recommendations, streams
 from shelfword.queries.shared_sql import INDEX_STEPS
 from shelfword.sources.index_folder import TABLES, IndexFolder
@@ -128,6 +128,13 @@ def test_without_cluster_keywords_there_is_still_a_cluster(spark, tmp_path):
     assert rows["телефон"]["cluster_id"] == 2 and rows["телефон"]["cluster_keywords"] == []
 
 
+def test_typed_phrases_get_the_answers_that_a_table_of_them_gets(spark, tmp_path):
+    answers_from(spark, tmp_path, *INDEX)
+    for texts in (["етне", "ремни", "Кроссовки"], []):
+        from_table = recommend(frame(spark, "phrases", enumerate(texts, 1)), str(tmp_path))
+        assert_same_rows(tuples(recommend_few(spark, texts, str(tmp_path))), tuples(from_table))
+
+
 def test_a_missing_or_empty_category_table_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="build the index first"):
         answers_from(spark, tmp_path, "clustered_products")
@@ -140,7 +147,8 @@ def test_templates_and_list_sizes_are_settings(spark):
     settings = CopySettings(
         candidates=1, adjective_endings=(), title="{picks}/{base}", category_description="{words}"
     )
-    recommender = Recommender(category_table(spark, INDEX["category_keywords"]), settings=settings)
+    scorer = CategoryScorer(category_table(spark, INDEX["category_keywords"]))
+    recommender = Recommender(scorer, settings=settings)
     (row,) = dicts(recommender.recommend(phrase_table(spark, ["КРОССОВКИ"])))
     assert row["seo_title"] == "мужские/Кроссовки"
     assert row["seo_description"] == "кроссовки, мужские, подошва"

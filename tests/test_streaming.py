@@ -106,7 +106,7 @@ def test_a_running_index_publishes_after_each_batch(spark, tmp_path, path):
 
 def test_recommend(spark, awkward_dir, path, run_roughly):
     asked = tables.phrases(spark, awkward_dir)
-    recommender = Recommender(inputs.category_index(spark, awkward_dir))
+    recommender = Recommender(inputs.scorer(spark, awkward_dir))
     run_roughly(asked, lambda stream: phrases.recommend_stream(stream, recommender, path))
     stored = phrases.read_recommendations(spark, path)
     assert_same_rows(tuples(stored), tuples(recommender.recommend(asked)))
