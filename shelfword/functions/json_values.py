@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfword.functions.arrays import once
+
 # How the blank values other than null and "" read once they are cast to text.
 _BLANK_TEXTS = ("false", "0", "0.0", "-0.0", "[]", "{}")
 
 
 def parse_single_value(line: Column) -> Column:
-    """An array of one variant: the line's JSON value, or null unless it holds exactly one.
+    """The line's JSON value as a variant, or null unless it holds exactly one.
 
     Spark's parser stops after the first value and ignores whatever follows. So the line is parsed
     as ``[line, its hash]``, and is whole only if that hash turns up as the second element.
@@ -20,7 +22,7 @@ def parse_single_value(line: Column) -> Column:
         sealed = F.try_variant_get(pair, "$[1]", "bigint") == seal
         return F.when(sealed, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return F.transform(F.array(F.try_parse_json(wrapped)), unwrap)
+    return once(F.try_parse_json(wrapped), unwrap)
 
 
 def member(record: Column | str, key: str, kind: str = "variant") -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfword.config import CopySettings
+from shelfword.functions.arrays import once
 from shelfword.functions.text import any_of, fill, listed, sentence_case, strip
 
 
@@ -20,9 +21,7 @@ def candidate_keywords(keywords: Column, category: Column, settings: CopySetting
     def missing_from(name: Column) -> Column:
         return F.filter(keywords, lambda word: ~F.contains(name, word))
 
-    # Going through an array of one lowercases the name once, and not again for every keyword.
-    fresh = F.transform(F.array(F.lower(category)), missing_from)[0]
-    return F.slice(fresh, 1, settings.candidates)
+    return F.slice(once(F.lower(category), missing_from), 1, settings.candidates)
 
 
 def first_adjective(candidates: Column, settings: CopySettings) -> Column:

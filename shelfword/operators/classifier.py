@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfword.errors import UnusableInputError
 from shelfword.execution import materialize
+from shelfword.functions.arrays import with_null
 from shelfword.operators.catalog import empty_text_as_null, first_rows
 from shelfword.operators.keywords import with_keywords
 from shelfword.operators.lookup import Lookup
@@ -43,7 +44,7 @@ class CategoryRules:
 
 def learn_rules(keyworded: DataFrame, min_confidence: float = 0.05) -> CategoryRules:
     """Find all rules that hold for at least ``min_confidence`` of the products with their word."""
-    words = F.array_append(F.array_distinct("keywords"), F.lit(None))
+    words = with_null(F.array_distinct("keywords"))
     entries = keyworded.select("category", F.explode(words).alias("word"))
     counts = materialize(entries.groupBy("category", "word").count())
     is_word = F.col("word").isNotNull()

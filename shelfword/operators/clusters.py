@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfword.config import ClusterSettings, KeywordSettings
 from shelfword.execution import materialize
 from shelfword.functions import text
+from shelfword.functions.arrays import array_sum, once, sum_of_squares
 from shelfword.functions.vectors import most_similar_centre, nearest_centre
 from shelfword.model import ClusterModel
 from shelfword.operators.features import (
@@ -141,30 +142,23 @@ def category_outliers(
     vectors: DataFrame, idf: np.ndarray, places: int = 3, min_products: int = 10
 ) -> DataFrame:
     """The products with the lowest cosine ``similarity`` to their category's mean vector."""
-
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     weights = F.zip_with(*VECTOR_COLUMNS, lambda bucket, count: count * bucket_value(idf, bucket))
-    length = F.sqrt(total(F.transform("weights", lambda weight: weight * weight)))
+    length = F.sqrt(sum_of_squares("weights"))
 
-    def with_lengths(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("weights", weights).withColumn("length", length)
+    def dense(cells: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(len(idf) - 1)), lambda bucket: cells[bucket])
 
     # The sum of a category's vectors points the same way as their mean.
-    sums = with_lengths(group_totals(vectors, "category").where(F.col("size") >= min_products))
-    sums = sums.select(
+    totals = group_totals(vectors, "category").where(F.col("size") >= min_products)
+    sums = totals.withColumn("weights", weights).select(
         "category",
-        F.map_from_arrays("buckets", "weights").alias("summed"),
-        F.col("length").alias("summed_length"),
-    )
-    dot_product = total(
-        F.zip_with("buckets", "weights", lambda bucket, weight: weight * F.col("summed")[bucket])
-    )
-    cosine = F.try_divide(dot_product, F.col("length") * F.col("summed_length"))
-    similarities = with_lengths(Lookup(sums, "category").join(vectors)).select(
-        "category", "raw_title", "sku_id", cosine.alias("similarity")
+        once(F.map_from_arrays("buckets", "weights"), dense).alias("summed"),
+        length.alias("summed_length"),
     )
+    terms = F.zip_with("buckets", "weights", lambda bucket, own: own * F.get("summed", bucket))
+    cosine = F.try_divide(array_sum(terms), length * F.col("summed_length"))
+    paired = Lookup(sums, "category").join(vectors).withColumn("weights", weights)
+    similarities = paired.select("category", "raw_title", "sku_id", cosine.alias("similarity"))
     # Zero vectors have no similarity. They rank last and are dropped afterwards.
     order = [F.round("similarity", 9).asc_nulls_last(), F.asc_nulls_last("raw_title")]
     lowest = top_k(similarities, ["category"], order, places, "place")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfword.config import KeywordSettings
 from shelfword.execution import materialize
+from shelfword.functions.arrays import array_sum
 from shelfword.operators.catalog import categorised, deduplicate
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import top_k
@@ -61,7 +62,7 @@ def top_keywords(
             F.count("*").alias("category_occurrences"), sketch.alias("leaders")
         )
     )
-    covered = F.aggregate("leaders.count", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    covered = array_sum("leaders.count")
     is_full = (F.size("leaders") == size) | (covered == F.col("category_occurrences"))
     estimates = sketched.where(is_full).select(
         "category", "category_occurrences", F.inline("leaders").alias("word", "approx_occurrences")

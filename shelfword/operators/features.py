@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfword.config import ClusterSettings
 from shelfword.execution import materialize
+from shelfword.functions.arrays import with_null
 from shelfword.operators.keywords import keyworded_catalog
 from shelfword.operators.ranking import most_frequent
 from shelfword.schemas import PRODUCT_KEY
@@ -39,12 +40,13 @@ def with_term_counts(keyworded: DataFrame, buckets: int) -> DataFrame:
 
 def _cells(vectors: DataFrame, *columns: str) -> DataFrame:
     """A ``(bucket, count)`` row per non-zero cell, and one with a null bucket for each vector."""
-    cells = F.arrays_zip(F.array_append("buckets", F.lit(None)), "counts")
+    cells = F.arrays_zip(with_null("buckets"), "counts")
     return vectors.select(*columns, F.inline(cells).alias("bucket", "count"))
 
 
 def bucket_value(values: np.ndarray, bucket: Column) -> Column:
     """A bucket's entry in an array with one value per bucket."""
+    # Catalyst folds this into one constant; ``lit`` would take a call into the JVM for each value.
     literal = F.split(F.lit(",".join(map(repr, values.tolist()))), ",").cast("array<double>")
     return F.get(literal, bucket)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import materialize
+from shelfword.functions.arrays import with_null
 from shelfword.functions.json_values import (
     is_string,
     json_type,
@@ -37,7 +38,7 @@ def _with_json(lines: DataFrame) -> DataFrame:
     # Of a repeated key the last value counts; without this, Spark takes the line for invalid.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Filters can't be pushed below a generator, so they don't each parse the line again.
-    parsed = lines.withColumn("json", F.explode(parse_single_value(F.col("line"))))
+    parsed = lines.withColumn("json", F.explode(F.array(parse_single_value(F.col("line")))))
     opens_object = F.col("line").rlike(r"\A\s*\{")
     return parsed.withColumn("is_object", F.col("json").isNotNull() & opens_object)
 
@@ -152,8 +153,7 @@ def shard_report(lines: DataFrame) -> DataFrame:
 def key_profile(lines: DataFrame) -> DataFrame:
     """How many of a shard's JSON objects have each top-level key with each type of value."""
     members = F.map_entries(F.col("json").cast("map<string, variant>"))
-    # One extra null entry per object counts the objects themselves.
-    entries = F.explode(F.array_append(members, F.lit(None))).alias("entry")
+    entries = F.explode(with_null(members)).alias("entry")
     counts = materialize(
         _with_json(lines)
         .where("is_object")

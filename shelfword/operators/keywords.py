@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfword.config import KeywordSettings
 from shelfword.execution import concurrently, materialize
 from shelfword.functions import text
+from shelfword.functions.arrays import with_null
 from shelfword.operators.catalog import (
     categorised,
     deduplicate,
@@ -45,7 +46,7 @@ def count_words(
     That extra row lets one pass over the texts give both kinds of count. With ``weight``, a
     product counts that many times; -1 takes it out of counts made earlier.
     """
-    words = keyworded.withColumn("word", F.explode(F.array_append("keywords", F.lit(None))))
+    words = keyworded.withColumn("word", F.explode(with_null("keywords")))
     occurrences = F.sum(weight) if weight else F.count("*")
     counted = words.where(is_counted(F.col("word"), settings))
     return counted.groupBy(*by, "word").agg(occurrences.alias("occurrences"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfword.config import ClusterSettings
 from shelfword.errors import UnusableInputError
 from shelfword.execution import cached, concurrently
+from shelfword.functions.arrays import sum_of_squares
 from shelfword.functions.vectors import NEGLIGIBLE_DISTANCE, dense_rows, slices
 from shelfword.model import ClusterModel
 from shelfword.operators.features import VECTOR_COLUMNS, Features, group_totals
@@ -135,8 +136,7 @@ class VectorSet:
         one pass. Each vector's ticket is a hash of its content, and the lowest tickets win.
         """
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *VECTOR_COLUMNS), 11) + 1) / 2**53
-        chance = F.aggregate("counts", F.lit(1.0), lambda total, n: total + n.cast("double") * n)
-        tickets = self.rows.withColumn("ticket", -F.log(uniform) / chance)
+        tickets = self.rows.withColumn("ticket", -F.log(uniform) / (1 + sum_of_squares("counts")))
         drawn: dict[bytes, np.ndarray] = {}
         remaining = tickets
         while len(drawn) < k:

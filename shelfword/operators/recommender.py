@@ -12,7 +12,7 @@ from shelfword.operators.clusters import modal_clusters
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.operators.title_search import match_titles, title_words
-from shelfword.schemas import PRODUCT_KEY
+from shelfword.schemas import PRODUCT_KEY, RECOMMENDATIONS
 
 
 def with_copy(rows: DataFrame, row_key: Sequence[str], settings: CopySettings) -> DataFrame:
@@ -95,21 +95,12 @@ class Recommender:
         placed = self.scorer.best(phrases.select("query_id", "phrase"))
         placed = placed.select("query_id", "phrase", "category")
         rows = self.clusters.add_cluster(placed) if self.clusters else _without_cluster(placed)
-        shown = self.settings.shown_keywords
-        return with_copy(self.scorer.categories.join(rows), ["query_id"], self.settings).select(
-            "query_id",
-            "phrase",
-            "category",
-            "product_count",
-            "cluster_id",
-            F.slice("top_keywords", 1, shown).alias("category_keywords"),
-            F.slice("cluster_keywords", 1, shown).alias("cluster_keywords"),
-            "candidates",
-            "adjective",
-            "picks",
-            "seo_title",
-            "seo_description",
-        )
+        answers = with_copy(self.scorer.categories.join(rows), ["query_id"], self.settings)
+        shown = {
+            "category_keywords": F.slice("top_keywords", 1, self.settings.shown_keywords),
+            "cluster_keywords": F.slice("cluster_keywords", 1, self.settings.shown_keywords),
+        }
+        return answers.withColumns(shown).select(*RECOMMENDATIONS.names)
 
 
 def catalog_copy(

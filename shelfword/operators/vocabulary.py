@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfword.config import ClusterSettings, KeywordSettings
 from shelfword.execution import materialize
 from shelfword.functions import text
+from shelfword.functions.arrays import with_null
 from shelfword.operators.keywords import count_words, keyword_index, top_words
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import most_frequent, row_numbers, top_k
@@ -19,7 +20,7 @@ def _word_usage(keyworded: DataFrame) -> DataFrame:
     Each product's words are followed by its distinct words, so both counts are plain sums and
     nothing has to be shuffled per product.
     """
-    twice = F.concat("keywords", F.array_distinct("keywords"), F.array(F.lit(None)))
+    twice = with_null(F.concat("keywords", F.array_distinct("keywords")))
     sized = keyworded.select("category", F.size("keywords").alias("size"), twice.alias("words"))
     words = sized.select("category", "size", F.posexplode_outer("words").alias("position", "word"))
     in_text = F.col("position") < F.col("size")

@@ -16,6 +16,7 @@ from shelfword.plans.index import build_category_index
 from shelfword.plans.recommend import recommend
 from shelfword.queries import inputs
 from shelfword.queries.display import RECOMMENDATION_COLUMNS, flat
+from shelfword.schemas import RECOMMENDATIONS
 from shelfword.sources import tables
 from shelfword.sources.shards import write_shards
 
@@ -44,7 +45,8 @@ def feed_to_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     shards_path, work = scratch_folder(spark), WorkFolder(scratch_folder(spark))
     write_shards(tables.feed_lines(spark, sf_dir), shards_path)
     run_all(shards_path, _phrases(spark, sf_dir), tables.stop_words(spark, sf_dir), work)
-    return flat(spark.read.parquet(work.recommendations), *RECOMMENDATION_COLUMNS)
+    answers = tables.read_parquet(spark, work.recommendations, RECOMMENDATIONS)
+    return flat(answers, *RECOMMENDATION_COLUMNS)
 
 
 def phrase_terms(spark: SparkSession, sf_dir: str) -> DataFrame:

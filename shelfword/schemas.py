@@ -50,3 +50,18 @@ CATEGORY_KEYWORDS = _table(
     total_keyword_count=LongType(),
     product_count=LongType(),
 )
+
+RECOMMENDATIONS = _table(
+    query_id=LongType(),
+    phrase=StringType(),
+    category=StringType(),
+    product_count=LongType(),
+    cluster_id=IntegerType(),
+    category_keywords=ArrayType(StringType()),
+    cluster_keywords=ArrayType(StringType()),
+    candidates=ArrayType(StringType()),
+    adjective=StringType(),
+    picks=ArrayType(StringType()),
+    seo_title=StringType(),
+    seo_description=StringType(),
+)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfword.operators.placement import add_daily_demand, daily_demand
 from shelfword.operators.recommender import Recommender
 from shelfword.operators.scoring import CategoryScorer
-from shelfword.sources import files
-from shelfword.sources.tables import write_parquet
+from shelfword.schemas import RECOMMENDATIONS
+from shelfword.sources.tables import read_parquet, write_parquet
 from shelfword.sources.versions import Addition, Version
 from shelfword.streaming.runner import fold_into, start
 
@@ -27,8 +27,8 @@ def recommend_stream(
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
-    files.require(spark, f"{path}/batch_id=*", "recommendations")
-    return spark.read.parquet(path).drop("batch_id")
+    """All that ``recommend_stream`` has answered so far."""
+    return read_parquet(spark, path, RECOMMENDATIONS).drop("batch_id")
 
 
 def daily_demand_stream(
