@@ -30,7 +30,7 @@ def _subsets(words: Column) -> Column:
     return F.aggregate(words, F.array().cast("array<array<string>>"), extend)
 
 
-def related_categories(index: DataFrame, places: int = 5, rare_lists: int = 32) -> DataFrame:
+def related_categories(index: DataFrame, places: int = 5, rare_lists: int = 64) -> DataFrame:
     """For each category of an index, the ``places`` others with the highest Jaccard overlap.
 
     A word is rare if it is on at most ``rare_lists`` lists. That affects only the speed.

@@ -31,6 +31,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Some tests discard shuffle output again and again while other stages are running.
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.eventLog.enabled": "true",
             "spark.eventLog.dir": str(tmp_path_factory.getbasetemp()),
             "spark.eventLog.compress": "false",
