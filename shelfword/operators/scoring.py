@@ -3,9 +3,9 @@
 Every category competes for every phrase, but only a few have to be scored. Sort the stems of a
 name from the rarest to the most common among all names, and let a phrase reach the category through
 the rarest stem they share. What the phrase earns from words then depends only on the tail of the
-list from that stem on. Categories with the same tail differ just in their prior, the part of the
-score that is the same for all phrases, so only the best of them can win. The empty tail, which
-every phrase reaches, holds those that may win by size alone.
+list from that stem on, or on that stem alone if they share no other. Categories with the same tail
+differ just in their prior, the part of the score that is the same for all phrases, so only the best
+of them can win. The empty tail, which every phrase reaches, holds those that may win by size alone.
 
 So a word like "для", which is in a fifth of all names, leads to a handful of categories, and the
 result is still exactly that of scoring them all. Scores are whole thousandths of a point.
@@ -118,7 +118,9 @@ class CategoryScorer:
         stems = F.array_union("phrase_stems", F.array(F.lit(_NO_STEM)))
         stemmed = phrases.withColumn("phrase_stems", self.phrase_stems("phrase"))
         reached = self._contenders.join(stemmed.withColumn("stem", F.explode(stems)))
-        return with_hits(reached.where(~F.arrays_overlap("phrase_stems", "rarer_stems")))
+        shares_more = (F.size("later_stems") == 0) | F.arrays_overlap("phrase_stems", "later_stems")
+        shares_others = F.arrays_overlap("phrase_stems", "other_stems")
+        return with_hits(reached.where(shares_more & ~shares_others))
 
     def best(self, phrases: DataFrame) -> DataFrame:
         """Add ``category``, ``product_count``, ``score`` and ``matched_by`` for each ``phrase``.
@@ -150,7 +152,7 @@ class CategoryScorer:
 
 
 def _contenders(names: DataFrame, weight_sets: Sequence[ScoreWeights], places: int) -> DataFrame:
-    """The categories that lead each tail, under its first ``stem`` and with their rarer stems."""
+    """The leaders of each tail, with its first ``stem``, its later ones, and their other stems."""
     entries = names.withColumn("stem", F.explode_outer(F.array_distinct("name_stems")))
     usage = entries.groupBy("stem").agg(F.count("*").alias("names"))
     stem = F.col("stem")
@@ -164,12 +166,14 @@ def _contenders(names: DataFrame, weight_sets: Sequence[ScoreWeights], places: i
     rarest_first = F.sort_array(F.collect_list(F.when(stem.isNotNull(), role)))
     counted = Lookup(usage, "stem").join(entries)
     ordered = counted.groupBy(*names.columns).agg(rarest_first.alias("roles"))
-    cuts = ordered.withColumn("cut", F.explode(F.sequence(F.lit(0), F.size("roles"))))
-    tails = cuts.select(
+    starts = ordered.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("roles") + 1)))
+    whole, alone = (F.slice("roles", "start", length) for length in (F.size("roles"), 1))
+    tails = starts.withColumn("tail", F.explode(F.array_distinct(F.array(whole, alone)))).select(
         *names.columns,
-        F.coalesce(F.get("roles.stem", "cut"), F.lit(_NO_STEM)).alias("stem"),
-        F.slice("roles.stem", 1, F.col("cut")).alias("rarer_stems"),
-        F.slice("roles", F.col("cut") + 1, F.size("roles")).alias("tail"),
+        "tail",
+        F.coalesce(F.get("tail.stem", 0), F.lit(_NO_STEM)).alias("stem"),
+        F.slice("tail.stem", 2, F.size("tail")).alias("later_stems"),
+        F.array_except("roles.stem", "tail.stem").alias("other_stems"),
     )
     priors = {(weights.size_cap, weights.word_penalty): prior(weights) for weights in weight_sets}
     leaders = [
