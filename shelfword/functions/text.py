@@ -15,7 +15,9 @@ WHITE_SPACE = (
     "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
-# Neither a letter nor white space. The first part only saves time, by ruling out most characters.
+# One character of white space, and one that is neither that nor a letter. The first part of each
+# only saves time, by ruling out most characters at once.
+_GAP = rf"[[^а-я]&&[{_SPACE}]]"
 _NOISE = rf"[[^а-я]&&[^\p{{L}}{_SPACE}]]"
 
 
@@ -35,7 +37,7 @@ def clean_text(text: Column) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lowercased words of a text, punctuation included. A null text has none."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), f"[{_SPACE}]+"), "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), "")
 
 
 def keywords(text: Column | str, stop_words: Sequence[str]) -> Column:
@@ -44,7 +46,7 @@ def keywords(text: Column | str, stop_words: Sequence[str]) -> Column:
     Order, repeats and short words are kept. ``stop_words`` must be in lower case.
     """
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    tokens = F.split(F.regexp_replace(lowered, _NOISE, ""), f"[{_SPACE}]")
+    tokens = F.split(F.regexp_replace(lowered, _NOISE, ""), _GAP)
     return F.filter(tokens, lambda token: ~token.isin("", *stop_words))
 
 

@@ -130,7 +130,8 @@ def bucket_report(vectors: DataFrame, settings: ClusterSettings = ClusterSetting
     """Each bucket's weight and the words that collide in it, from vectors with their keywords."""
     size, frequencies = document_frequencies(vectors, settings.buckets)
     idf = inverse_frequencies(size, frequencies, settings.min_doc_freq)
-    words = vectors.select(F.explode("keywords").alias("word")).groupBy("word").count()
+    # Materialized so that Catalyst can't move the hashing below the count, onto every occurrence.
+    words = materialize(vectors.select(F.explode("keywords").alias("word")).groupBy("word").count())
     collisions = (
         with_term_counts(words.withColumn("keywords", F.array("word")), settings.buckets)
         .groupBy(F.get("buckets", 0).alias("bucket"))

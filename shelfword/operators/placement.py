@@ -20,7 +20,8 @@ def _titles_as_phrases(catalog: DataFrame, scorer: CategoryScorer) -> DataFrame:
         F.col("category").alias("listed_category"),
         F.col("raw_title").alias("phrase"),
         "sku_id",
-        score(scorer.weights).alias("listed_score"),
+        # Never null; saying so keeps Catalyst from stemming every title again just to check.
+        F.coalesce(score(scorer.weights), F.lit(0)).alias("listed_score"),
     )
 
 

@@ -48,9 +48,11 @@ def grouped_by_text(rows: DataFrame, by: Sequence[str], *aggregates: Column) ->
     """A faster ``groupBy(by).agg(...)`` for text keys and aggregates that pick a row.
 
     Spark sorts for such aggregates. With a hash in front of the keys, nearly every comparison is
-    between two integers and not between two strings that start alike.
+    between two integers and not between two strings that start alike. Its upper half comes from
+    the first key alone, so rows come out in runs of that key, which speeds up counting by it.
     """
-    return rows.groupBy(F.xxhash64(*by).alias("_hash"), *by).agg(*aggregates).drop("_hash")
+    key_hash = F.shiftleft(F.xxhash64(by[0]), 32) + F.shiftrightunsigned(F.xxhash64(*by), 32)
+    return rows.groupBy(key_hash.alias("_hash"), *by).agg(*aggregates).drop("_hash")
 
 
 def most_frequent(value: str, count: str) -> Column:

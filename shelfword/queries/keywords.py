@@ -34,8 +34,8 @@ def build_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the whole index, and return each product with its cluster's and category's lists."""
     stored = IndexFolder(spark, inputs.built_index(spark, sf_dir))
     products = stored.read("clustered_products").select(*PRODUCT_KEY, "sku_id", "cluster_id")
-    products = Lookup(stored.read("cluster_keywords"), "cluster_id").join(products, "left")
-    return flat(Lookup(stored.read("category_keywords"), "category").join(products, "left"))
+    products = Lookup(flat(stored.read("cluster_keywords")), "cluster_id").join(products, "left")
+    return Lookup(flat(stored.read("category_keywords")), "category").join(products, "left")
 
 
 def index_volume_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
