@@ -62,10 +62,10 @@ def feed_key_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_product_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore the tab-separated files of other loads, and read them into typed products."""
-    folder, suffix = f"{scratch_folder(spark)}/files", ".tsv"
-    export_lines(tables.tsv_lines(spark, sf_dir), "file_name", folder, suffix)
+    folder = f"{scratch_folder(spark)}/files"
+    export_lines(tables.tsv_lines(spark, sf_dir), "file_name", folder)
     products = tsv.parse_product_lines(read_lines(spark, folder, "product files"))
-    return products.withColumn("file_name", exported_name(F.col("file_name"), suffix))
+    return products.withColumn("file_name", exported_name(F.col("file_name")))
 
 
 def infer_tsv_types(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def recommend_without_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def feed_to_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole run: from compressed shards through the index to an answer for every phrase."""
-    shards_path, work = scratch_folder(spark), WorkFolder(scratch_folder(spark))
+    shards_path, work = f"{scratch_folder(spark)}/shards", WorkFolder(scratch_folder(spark))
     write_shards(tables.feed_lines(spark, sf_dir), shards_path)
     run_all(shards_path, _phrases(spark, sf_dir), tables.stop_words(spark, sf_dir), work)
     answers = tables.read_parquet(spark, work.recommendations, RECOMMENDATIONS)

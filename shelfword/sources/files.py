@@ -45,12 +45,6 @@ def is_finished(spark: SparkSession, table_path: str) -> bool:
     return exists(spark, f"{table_path}/_SUCCESS")
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and authority that Spark would give it."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it doesn't exist."""
     system, location = _locate(spark, folder)
@@ -86,9 +80,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer has already published {path}")
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
+def add_suffix(spark: SparkSession, pattern: str, suffix: str) -> None:
+    """Lengthen the names of the files that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    for entry in system.globStatus(location):
+        if not system.rename(entry.getPath(), entry.getPath().suffix(suffix)):
+            raise JobError(f"Couldn't rename {entry.getPath().toString()}")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -1,99 +1,79 @@
 """Text files as tables of lines and back, plain or compressed with zstd."""
 
-import re
-import uuid
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+import struct
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.sources import files
 
-ZSTD_SUFFIX = ".zst"
 # Line ids are unique, so no more than this many lines are gathered into one piece of a file.
 PIECE_LINES = 2048
-_PREFIX = "lines-"
 _COMPRESSED = r"\.(zst|zstd|gz|deflate|lz4|snappy)\z"
+# The header of a zstd "skippable frame" with one byte of content, which decoders pass over.
+_SKIP_NEXT_BYTE = struct.pack("<II", 0x184D2A50, 1)
 
 
 def read_lines(spark: SparkSession, path: str, what: str = "text files") -> DataFrame:
-    """``(line_id, file_path, file_name, line)`` for the files at a path, folder or glob.
+    """``(line_id, file_name, line)`` for the files at or below a path or glob.
 
-    Files are decompressed by their suffix, and ``line_id`` rises in file order. One task has to
-    unpack a compressed file from start to end; if a large one would hold up the stage, the lines
-    are dealt out to all cores before anything else is done with them.
+    ``file_name`` is the file's URI, and ``line_id`` rises in file order. Files are decompressed by
+    their suffix. One task has to unpack such a file from start to end; if a large one would hold
+    up the stage, the lines are dealt out to all cores before anything else is done with them.
     """
     files.require(spark, path, what)
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        _unescape(F.col("_metadata.file_path")).alias("file_path"),
-        _unescape(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         without_return.alias("line"),
     )
     cores = spark.sparkContext.defaultParallelism
     return lines.repartition(cores) if _largest_share(spark, path) > 2 / cores else lines
 
 
-def _unescape(uri_part: Column) -> Column:
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
-
-
 def _largest_share(spark: SparkSession, path: str) -> float:
     """The share of all bytes that lies in the largest file that can't be split."""
-    listing = spark.read.format("binaryFile").load(path)
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     largest = F.max(F.when(F.col("path").rlike(_COMPRESSED), F.col("length")))
     return listing.agg(F.try_divide(largest, F.sum("length"))).first()[0] or 0.0
 
 
-def export_lines(lines: DataFrame, name_column: str, folder: str, suffix: str) -> None:
-    """Write stored lines back into one file per name, in ``line_id`` order.
+def export_lines(lines: DataFrame, name_column: str, folder: str, compress: bool = False) -> None:
+    """Write stored lines into a new folder, as one file per name in ``line_id`` order.
 
-    With the suffix ``.zst`` the files are compressed. Pieces of a file are joined and compressed
-    all over the cluster, as zstd frames may simply follow each other; the task that owns a file
-    only streams finished pieces into it. Names are escaped, so none can point outside the folder;
-    ``exported_name`` gives them back.
+    Each file gets a subfolder, from which ``exported_name`` gives the name back. Pieces of a file
+    are sorted, joined and compressed all over the cluster, since zstd frames may simply follow each
+    other. The task that owns a file only streams the finished pieces into it.
     """
-    escaped = F.replace(F.url_encode(name_column), F.lit("*"), F.lit("%2A"))
+    escaped = F.translate(F.replace(F.url_encode(name_column), F.lit("*"), F.lit("%2A")), "%", "~")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
-    content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary")
     pieces = lines.groupBy(
-        F.concat(F.lit(_PREFIX), escaped, F.lit(suffix)).alias("file"),
+        F.concat(F.lit("of-"), escaped).alias("lines"),
         (F.col("line_id") - F.pmod("line_id", F.lit(PIECE_LINES))).alias("piece"),
-    ).agg(content.alias("content"))
-    if suffix == ZSTD_SUFFIX:
-        pieces = pieces.withColumn("content", F.arrow_udf(_compress, "binary")("content"))
-    # Arrow calls Hadoop's s3a file system s3.
-    uri = re.sub(r"^s3a:", "s3:", files.full_uri(lines.sparkSession, folder))
-    ordered = pieces.repartition("file").sortWithinPartitions("file", "piece")
-    written = ordered.mapInArrow(lambda batches: _write_files(batches, uri), "file string")
-    files.make_folder(lines.sparkSession, folder)
-    written.write.format("noop").mode("append").save()
-
+    ).agg(F.array_join(in_order, "\n").alias("content"))
+    if compress:
+        frames = F.arrow_udf(_zstd_frames, "binary")("content")
+        pieces = pieces.withColumn("content", frames.cast("string"))
+    ordered = pieces.repartition("lines").sortWithinPartitions("lines", "piece").drop("piece")
+    ordered.write.partitionBy("lines").text(folder, "none", lineSep="\n")
+    if compress:
+        files.add_suffix(lines.sparkSession, f"{folder}/lines=*/part-*.txt", ".zst")
 
-def exported_name(file_name: Column, suffix: str) -> Column:
-    """The name that ``export_lines`` made a file's name from."""
-    return F.url_decode(F.regexp_extract(file_name, f"^{_PREFIX}(.*){re.escape(suffix)}$", 1))
 
+def exported_name(file_name: Column) -> Column:
+    """The name whose lines ``export_lines`` wrote to the file with this URI."""
+    escaped = F.regexp_extract(file_name, "/lines=of-([^/]*)/[^/]*$", 1)
+    return F.url_decode(F.translate(escaped, "~", "%"))
 
-def _compress(pieces: pa.Array) -> pa.Array:
-    frames = [pa.compress(piece.as_buffer(), "zstd", asbytes=True) for piece in pieces]
-    return pa.array(frames, pa.binary())
 
+def _zstd_frames(pieces: pa.Array) -> pa.Array:
+    """Compress pieces for Spark's text writer, which can't do so without native Hadoop libraries.
 
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    """Write each file under a hidden name first, so that a lost task leaves no partial file."""
-    system, folder = FileSystem.from_uri(uri)
-    pieces = (pair for batch in batches for pair in zip(batch["file"].tolist(), batch["content"]))
-    for name, own_pieces in groupby(pieces, itemgetter(0)):
-        draft = f"{folder}/_{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None) as stream:
-            for _, content in own_pieces:
-                stream.write(content.as_buffer())
-        system.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"file": [name]})
+    The writer puts a line break after each value. That byte becomes a frame to be skipped.
+    """
+    texts = (piece.as_buffer().to_pybytes() + b"\n" for piece in pieces)
+    frames = [pa.compress(text, "zstd", asbytes=True) + _SKIP_NEXT_BYTE for text in texts]
+    return pa.array(frames, pa.binary())

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfword.sources.line_files import ZSTD_SUFFIX, export_lines, read_lines
+from shelfword.sources.line_files import export_lines, read_lines
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of the shards at a path, as ``(line_id, shard, line)``."""
     lines = read_lines(spark, path, "feed shards")
-    return lines.select("line_id", F.col("file_path").alias("shard"), "line")
+    return lines.select("line_id", F.col("file_name").alias("shard"), "line")
 
 
 def write_shards(feed_lines: DataFrame, folder: str) -> None:
-    """Archive feed lines as one compressed file per shard."""
-    export_lines(feed_lines, "shard", folder, ZSTD_SUFFIX)
+    """Archive feed lines in a new folder, as one compressed file per shard."""
+    export_lines(feed_lines, "shard", folder, compress=True)

@@ -151,9 +151,9 @@ def test_lines_are_parsed_once_and_not_shuffled(spark):
 
 
 def test_a_shard_of_many_pieces_is_one_file_in_line_order(spark, tmp_path):
-    lines = [f"строка {number}" for number in range(3 * PIECE_LINES)]
+    lines = [f"строка {number}" for number in range(12 * PIECE_LINES)]
     write_shards(feed_frame(spark, lines).repartition(5), str(tmp_path / "архив 1"))
-    (archive,) = (tmp_path / "архив 1").iterdir()
+    (archive,) = (tmp_path / "архив 1").glob("*/[!.]*")
     with zstandard.open(archive, "rt", encoding="utf-8") as unpacked:
         assert unpacked.read().splitlines() == lines
     read_back = read_shards(spark, str(tmp_path / "архив 1")).orderBy("line_id")

@@ -91,7 +91,7 @@ def test_category_index(spark, awkward_dir, path, run_roughly):
 
 def test_a_running_index_publishes_after_each_batch(spark, tmp_path, path):
     inbox = str(tmp_path / "inbox")
-    files.make_folder(spark, inbox)
+    Path(inbox).mkdir()
     lines = read_stream(spark, inbox, feed_frame(spark, []).schema)
     running = feed.category_index_stream(lines, path, (), every="100 milliseconds")
     try:
