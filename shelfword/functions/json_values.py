@@ -49,4 +49,8 @@ def json_type(value: Column) -> Column:
 
 def unless_blank(text: Column, value: Column) -> Column:
     """A value's ``text``, or null if the value is absent, null, false, 0, "", [] or {}."""
-    return F.when((text != "") & (~text.isin(*_BLANK_TEXTS) | is_string(value)), text)
+    # Spark prints 12.0 as 12. Only its type tells it from an integer, which would be a BIGINT.
+    lost_fraction = F.schema_of_variant(value).rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
+    spelled = F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+    filled = F.when(is_string(value), text).when(~text.isin(*_BLANK_TEXTS), spelled)
+    return F.when(text != "", filled)

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Vectors that are made dense at a time; few enough for the matrix to stay in the CPU cache.
-SLICE_ROWS = 512
+SLICE_ROWS = 256
 # Values this close, relative to their size, differ by floating-point error alone and are a tie.
 TIE_TOLERANCE = 1e-12
 # Squared distances below this are reported as 0.
