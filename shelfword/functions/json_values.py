@@ -25,11 +25,6 @@ def parse_single_value(line: Column) -> Column:
     return once(F.try_parse_json(wrapped), unwrap)
 
 
-def member(record: Column | str, key: str, kind: str = "variant") -> Column:
-    """A top-level value of an object; SQL null if the key is absent or doesn't fit ``kind``."""
-    return F.try_variant_get(record, f"$.{key}", kind)
-
-
 def is_string(value: Column) -> Column:
     return F.schema_of_variant(value).eqNullSafe("STRING")
 
@@ -47,10 +42,14 @@ def json_type(value: Column) -> Column:
     )
 
 
-def unless_blank(text: Column, value: Column) -> Column:
-    """A value's ``text``, or null if the value is absent, null, false, 0, "", [] or {}."""
+def filled_text(value: Column) -> Column:
+    """A value as text, or null if it is absent, null, false, 0, "", [] or {}."""
     # Spark prints 12.0 as 12. Only its type tells it from an integer, which would be a BIGINT.
     lost_fraction = F.schema_of_variant(value).rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
-    spelled = F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-    filled = F.when(is_string(value), text).when(~text.isin(*_BLANK_TEXTS), spelled)
-    return F.when(text != "", filled)
+
+    def unless_blank(text: Column) -> Column:
+        spelled = F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
+        filled = F.when(is_string(value), text).when(~text.isin(*_BLANK_TEXTS), spelled)
+        return F.when(text != "", filled)
+
+    return once(value.cast("string"), unless_blank)

@@ -4,16 +4,11 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from shelfword.execution import materialize
-from shelfword.functions.arrays import with_null
-from shelfword.functions.json_values import (
-    is_string,
-    json_type,
-    member,
-    parse_single_value,
-    unless_blank,
-)
+from shelfword.functions.arrays import once, with_null
+from shelfword.functions.json_values import filled_text, is_string, json_type, parse_single_value
 from shelfword.functions.numbers import to_double, to_whole_number
 from shelfword.functions.text import clean_text, listed
 from shelfword.operators.lookup import Lookup
@@ -32,38 +27,47 @@ TEXT_KEYS = {
 PRICE_KEY = "price_u"
 MINOR_UNITS = 100
 
+_KEYS = (*ID_KEYS, *chain(*TEXT_KEYS.values()), PRICE_KEY, "rating", "feedbacks", "colors")
+_RECORD = StructType([StructField(key, VariantType()) for key in _KEYS])
 
-def _with_json(lines: DataFrame) -> DataFrame:
-    """Add ``json``, the line's value or null, and ``is_object``."""
+
+def _with_record(lines: DataFrame, shape: StructType | str) -> DataFrame:
+    """Add ``is_json`` and ``record``, the line's members in the given shape if it is an object."""
     # Of a repeated key the last value counts; without this, Spark takes the line for invalid.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def describe(value: Column) -> Column:
+        return F.struct(value.isNotNull().alias("is_json"), value.try_cast(shape).alias("record"))
+
     # Filters can't be pushed below a generator, so they don't each parse the line again.
-    parsed = lines.withColumn("json", F.explode(F.array(parse_single_value(F.col("line")))))
-    opens_object = F.col("line").rlike(r"\A\s*\{")
-    return parsed.withColumn("is_object", F.col("json").isNotNull() & opens_object)
+    return lines.select("*", F.inline(F.array(once(parse_single_value(F.col("line")), describe))))
+
+
+def _value(key: str) -> Column:
+    """A key's value as a variant; SQL null only if the key is absent."""
+    return F.col(f"record.{key}")
 
 
 def _text(key: str) -> Column:
-    """A key's value as text. Decoding is costly, so ``parse_lines`` does it once per key."""
-    return F.col(f"_text_{key}")
+    return _value(key).cast("string")
 
 
 def _filled(key: str) -> Column:
-    return unless_blank(_text(key), member("json", key))
+    return filled_text(_value(key))
 
 
 def _zero_if_absent(key: str) -> Column:
-    return F.coalesce(_text(key), F.when(member("json", key).isNull(), "0"))
+    return F.when(_value(key).isNull(), "0").otherwise(_text(key))
 
 
 def _product_columns() -> list[Column]:
     first_id, second_id = ID_KEYS
     columns = {
         "sku_id": to_whole_number(F.coalesce(_filled(first_id), _text(second_id))),
-        "price": F.coalesce(member("json", PRICE_KEY, "double") / MINOR_UNITS, F.lit(0.0)),
+        "price": F.coalesce(_value(PRICE_KEY).try_cast("double") / MINOR_UNITS, F.lit(0.0)),
         "rating": to_double(_zero_if_absent("rating")),
         "feedbacks": to_whole_number(_zero_if_absent("feedbacks")),
-        "colors": clean_text(listed(member("json", "colors", "array<string>"))),
+        "colors": clean_text(listed(_value("colors").try_cast("array<string>"))),
     }
     for name, keys in TEXT_KEYS.items():
         columns[name] = clean_text(F.coalesce(*map(_filled, keys)))
@@ -71,12 +75,12 @@ def _product_columns() -> list[Column]:
 
 
 def _rejection_reason() -> Column:
-    no_number = json_type(member("json", PRICE_KEY)).isin("string", "array", "object")
+    no_number = json_type(_value(PRICE_KEY)).isin("string", "array", "object")
     return (
-        F.when(F.col("json").isNull(), "invalid_json")
-        .when(~F.col("is_object"), "not_object")
+        F.when(~F.col("is_json"), "invalid_json")
+        .when(F.col("record").isNull(), "not_object")
         .when(no_number & _filled(PRICE_KEY).isNotNull(), "bad_price")
-        .when(~F.forall(member("json", "colors", "array<variant>"), is_string), "bad_colors")
+        .when(~F.forall(_value("colors").try_cast("array<variant>"), is_string), "bad_colors")
     )
 
 
@@ -87,10 +91,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_price`` (a filled string, list or object) and ``bad_colors`` (a list with a non-string).
     No line can make the job fail; a value that doesn't fit its column becomes null.
     """
-    keys = chain(ID_KEYS, *TEXT_KEYS.values(), (PRICE_KEY, "rating", "feedbacks"))
-    texts = {f"_text_{key}": member("json", key, "string") for key in keys}
-    decoded = _with_json(lines).withColumns(texts)
-    return decoded.select(*lines.columns, *_product_columns(), _rejection_reason().alias("reason"))
+    records = _with_record(lines, _RECORD)
+    return records.select(*lines.columns, *_product_columns(), _rejection_reason().alias("reason"))
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
@@ -152,11 +154,10 @@ def shard_report(lines: DataFrame) -> DataFrame:
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """How many of a shard's JSON objects have each top-level key with each type of value."""
-    members = F.map_entries(F.col("json").cast("map<string, variant>"))
-    entries = F.explode(with_null(members)).alias("entry")
+    entries = F.explode(with_null(F.map_entries("record"))).alias("entry")
     counts = materialize(
-        _with_json(lines)
-        .where("is_object")
+        _with_record(lines, "map<string, variant>")
+        .where(F.col("record").isNotNull())
         .select("shard", entries)
         .groupBy(
             "shard",
