@@ -32,7 +32,7 @@ class CategoryRules:
     default: str
 
     def predict(self, keyworded: DataFrame) -> DataFrame:
-        """Put ``predicted_category`` in the place of ``keywords``; the rows must be distinct."""
+        """Replace ``keywords`` by ``predicted_category``; the rows must be distinct."""
         kept = keyworded.drop("keywords").columns
         words = keyworded.select(*kept, F.explode_outer(F.array_distinct("keywords")).alias("word"))
         no_rule = {"predicted_category": self.default, "vote": 0}

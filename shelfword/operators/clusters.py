@@ -29,7 +29,7 @@ from shelfword.schemas import PRODUCT_KEY
 
 
 def label_vectors(vectors: DataFrame, model: ClusterModel) -> DataFrame:
-    """Put ``cluster_id`` and ``squared_distance`` of the nearest centre in the vector's place."""
+    """Replace each vector by the ``cluster_id`` and ``squared_distance`` of its nearest centre."""
     kept = vectors.drop(*VECTOR_COLUMNS).columns
     labelled = vectors.withColumn("_nearest", nearest_centre(model.centres, model.idf))
     return labelled.select(*kept, "_nearest.*")

@@ -20,7 +20,7 @@ from shelfword.operators.ranking import in_rank_order, top_k
 
 
 def with_keywords(products: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Put ``keywords``, those of the title and then of the description, in the latter's place."""
+    """Replace ``description`` by ``keywords``: those of the title, then of the description."""
     full_text = F.concat_ws(" ", "raw_title", "description")
     return products.withColumn("keywords", text.keywords(full_text, stop_words)).drop("description")
 

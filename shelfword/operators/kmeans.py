@@ -175,7 +175,7 @@ def category_start(vectors: DataFrame, idf: np.ndarray, k: int) -> np.ndarray:
     return dense_rows(totals, idf) / totals["size"].to_numpy()[:, None]
 
 
-def require_vectors(vectors: DataFrame) -> None:
+def _require_vectors(vectors: DataFrame) -> None:
     if vectors.isEmpty():
         raise UnusableInputError("There are no products with a category to cluster")
 
@@ -188,7 +188,7 @@ def fit_many(
     A drawn start can be unlucky. A fit that ends up costlier than simply taking the means of the
     ``k`` largest categories is made again from those, so no result is worse than they are.
     """
-    require_vectors(features.vectors)
+    _require_vectors(features.vectors)
     counts, seeds = (sorted(set(values)) for values in zip(*trials))
     with cached(features.vectors.select("category", *VECTOR_COLUMNS)) as rows:
         vectors = VectorSet(rows, features.idf)
@@ -225,6 +225,6 @@ def fit_from_categories(
     features: Features, settings: ClusterSettings = ClusterSettings()
 ) -> Assignment:
     """Fit from the means of the largest categories, so that cluster numbers follow their rank."""
-    require_vectors(features.vectors)
+    _require_vectors(features.vectors)
     start = category_start(features.vectors, features.idf, settings.k)
     return fit_from(features, start, settings.max_iterations)

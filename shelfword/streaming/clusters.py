@@ -40,6 +40,7 @@ def label_stream(
 
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
+    """All that ``label_stream`` has labelled so far."""
     return read_parquet(spark, path, _LABELLED)
 
 

@@ -21,8 +21,11 @@ from shelfword.streaming.runner import append_to_table, fold_into
 
 log = logging.getLogger(__name__)
 
-_INGESTED = StructType([*schemas.FEED_LINES, *schemas.PRODUCTS])
-_INGESTED.add("reason", "string").add("outcome", "string")
+_INGESTED = (
+    StructType([*schemas.FEED_LINES, *schemas.PRODUCTS])
+    .add("reason", "string")
+    .add("outcome", "string")
+)
 
 
 def ingest_stream(lines: DataFrame, path: str, every: str | None = None) -> StreamingQuery:

@@ -48,4 +48,5 @@ def daily_demand_stream(
 
 
 def read_daily_demand(spark: SparkSession, path: str) -> DataFrame:
+    """The counts of all phrases that ``daily_demand_stream`` has seen."""
     return add_daily_demand(Version.latest(spark, path).read("demand"))

@@ -19,9 +19,9 @@ def replay(table: DataFrame, arrival: str, job: Job, batches: int = 3) -> None:
     """
     spark = table.sparkSession
     inbox, cores = scratch_folder(spark), spark.sparkContext.defaultParallelism
-    shares = [number / batches for number in range(batches)]
-    firsts = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
-    batch_of_row = sum(((F.col(arrival) > first).cast("int") for first in firsts[1:]), F.lit(0))
+    shares = [(number + 1) / batches for number in range(batches)]
+    last_ids = table.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    batch_of_row = sum(((F.col(arrival) > last).cast("int") for last in last_ids[:-1]), F.lit(0))
     for number in range(batches):
         delivery = table.where(batch_of_row == number).repartition(cores, arrival)
         delivery.write.mode("append").parquet(inbox)
