@@ -114,6 +114,11 @@ def _refit(spark: SparkSession, args: Namespace) -> None:
     write_parquet(labelled, args.output)
 
 
+def _reindex(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite an index's tables from the product table with its saved model, without fitting."""
+    index.reindex(spark, args.table, args.index)
+
+
 def register(new_parser: NewParser) -> None:
     ingesting = add_command(new_parser, "ingest", _ingest, "shards", "table")
     ingesting.add_argument("--limit", type=int, help="keep only this many records of each shard")
@@ -150,3 +155,4 @@ def register(new_parser: NewParser) -> None:
         add_stop_words(command)
 
     add_command(new_parser, "refit", _refit, "table", "model", "output")
+    add_command(new_parser, "reindex", _reindex, "table", "index")

@@ -110,6 +110,8 @@ def test_commands_stage_by_stage(spark, command, shard, work):
     assert "Настольная Лампа — " in command("recommend", work.index, "--phrase", "лампа")
     command("refit", work.products, f"{work.index}/model", labels)
     assert spark.read.parquet(labels).count() == 2
+    command("reindex", work.products, work.index)
+    assert IndexFolder(spark, work.index).is_finished()
 
 
 def test_commands_for_the_whole_run_and_for_a_refresh(spark, command, shard, work, awkward_dir):
@@ -117,6 +119,7 @@ def test_commands_for_the_whole_run_and_for_a_refresh(spark, command, shard, wor
     assert "recommend: ran, 1 rows" in command("run", shard, work.path, "--phrase", "сумка")
     assert "2 categories" in command("refresh", state, "--table", work.products)
     assert "2 categories" in command("refresh", state, "--shards", shard, "--export", live)
+    assert "| Сумки" in command("recommend", state, "--phrase", "сумка")
     phrases = f"{awkward_dir}/phrases.parquet"
     command("recommend", live, "--phrases", phrases, "--output", answers)
     assert spark.read.parquet(answers).count() == spark.read.parquet(phrases).count()

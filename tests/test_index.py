@@ -12,14 +12,14 @@ from shelfword.operators.catalog import deduplicate
 from shelfword.operators.keywords import category_index
 from shelfword.operators.related import related_categories
 from shelfword.plans import index as index_plans
-from shelfword.plans.index import build_index
+from shelfword.plans.index import build_index, reindex
 from shelfword.queries import keywords, keywords_sql
 from shelfword.sources import stop_lists, tables
 from shelfword.sources.index_folder import IndexFolder
 from shelfword.sources.models import load_model
 from shelfword.sources.product_table import write_product_table
 from tests import by_hand
-from tests.support import assert_same_rows, dicts, frame, physical_plan, tuples
+from tests.support import assert_same_rows, dicts, file_states, frame, physical_plan, tuples
 
 STOP_WORDS = ("для", "из")
 PRODUCTS = [
@@ -62,6 +62,19 @@ def test_a_rebuild_replaces_tables_and_model(spark, table, index):
     assert load_model(spark, index.model_path).centres.shape == (2, 64)
 
 
+def test_reindexing_takes_in_new_products_and_keeps_the_model(spark, table, index):
+    settings = ClusterSettings(min_doc_freq=1)
+    build_index(spark, table, index.path, STOP_WORDS, cluster_settings=settings)
+    before = dict(tuples(index.read("clustered_products").select("sku_id", "cluster_id")))
+    model_files = file_states(index.model_path)
+    write_product_table(frame(spark, "products", [(6, "ТВ", "ТВ для дачи")]), table, append=True)
+    reindex(spark, table, index.path)
+    after = dict(tuples(index.read("clustered_products").select("sku_id", "cluster_id")))
+    assert after == before | {6: before[5]} and len(set(after.values())) == 3
+    assert ("ТВ", ["дачи"], 1, 2) in tuples(index.read("category_keywords"))
+    assert index.is_finished() and file_states(index.model_path) == model_files
+
+
 def test_a_build_that_stops_is_not_taken_for_finished(spark, table, index, monkeypatch):
     build_index(spark, table, index.path, STOP_WORDS)
     monkeypatch.setattr(index_plans, "save_model", lambda *_: 1 / 0)
