@@ -81,6 +81,12 @@ def catalog_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session", params=["small_dir", "awkward_dir"])
+def short_dir(request: pytest.FixtureRequest) -> str:
+    """Like ``catalog_dir``, for the tests whose brute force needs a short catalog."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast."""

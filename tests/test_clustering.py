@@ -211,9 +211,9 @@ def test_weights_and_silhouette_agree_with_mllib(spark, small_dir):
     assert silhouette.mean_silhouettes(features, [fitted]) == pytest.approx([expected])
 
 
-def test_the_cluster_count_with_the_best_silhouette_is_saved(spark, small_dir, tmp_path):
-    rows = dicts(choose_cluster_count(inputs.features(spark, small_dir), str(tmp_path)))
-    vectors = by_hand.catalog(small_dir).vectors
+def test_the_cluster_count_with_the_best_silhouette_is_saved(spark, short_dir, tmp_path):
+    rows = dicts(choose_cluster_count(inputs.features(spark, short_dir), str(tmp_path)))
+    vectors = by_hand.catalog(short_dir).vectors
     assert [row["k"] for row in rows] == [10, 20, 30, 40, 50]
     for row in rows:
         assert row["product_count"] == len(vectors) and 1 <= row["clusters_used"] <= row["k"]
@@ -226,9 +226,9 @@ def test_the_cluster_count_with_the_best_silhouette_is_saved(spark, small_dir, t
     assert chosen["silhouette"] == pytest.approx(by_hand.silhouettes(vectors, labels).mean())
 
 
-def test_stability_counts_agreement_over_all_pairs(spark, small_dir):
-    rows = dicts(clustering.cluster_stability(spark, small_dir))
-    catalog = by_hand.catalog(small_dir)
+def test_stability_counts_agreement_over_all_pairs(spark, short_dir):
+    rows = dicts(clustering.cluster_stability(spark, short_dir))
+    catalog = by_hand.catalog(short_dir)
     pairs = np.triu_indices(len(rows), 1)
     labellings = (catalog.aligned(rows, name) for name in ("cluster_a", "cluster_b"))
     in_a, in_b = (labels[pairs[0]] == labels[pairs[1]] for labels in labellings)

@@ -114,11 +114,11 @@ def test_the_built_tables_fit_together(spark, catalog_dir):
             assert row[name] == entries.get(row["category"], {}).get(name)
 
 
-def test_the_volume_benchmark_ends_with_the_whole_catalog(spark, small_dir):
-    rows = dicts(keywords.index_volume_benchmark(spark, small_dir))
+def test_the_volume_benchmark_ends_with_the_whole_catalog(spark, short_dir):
+    rows = dicts(keywords.index_volume_benchmark(spark, short_dir))
     counts = [row["record_count"] for row in rows]
-    assert counts == sorted(set(counts)) and counts[-1] == tables.products(spark, small_dir).count()
-    assert rows[-1]["product_count"] == len(by_hand.catalog(small_dir).products)
+    assert counts == sorted(set(counts)) and counts[-1] == tables.products(spark, short_dir).count()
+    assert rows[-1]["product_count"] == len(by_hand.catalog(short_dir).products)
     for row in rows:
         assert row["records_per_second"] == pytest.approx(row["record_count"] / row["seconds"])
         assert -1 <= row["silhouette"] <= 1

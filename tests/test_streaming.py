@@ -162,8 +162,9 @@ def test_centres_learn_from_a_repeated_batch_once(spark, path, run_roughly):
     assert list(learned.sizes) == [20, 4] and np.allclose(learned.centres, [2.8 * lamp, bag])
 
 
-def test_the_centre_report_has_every_batch_and_cluster(spark, small_dir):
-    rows = dicts(streams.stream_update_centres(spark, small_dir))
-    assert sorted((row["batch_id"], row["cluster_id"]) for row in rows) == list(np.ndindex(3, 30))
+def test_the_centre_report_has_every_batch_and_cluster(spark, short_dir):
+    rows = dicts(streams.stream_update_centres(spark, short_dir))
+    expected = np.ndindex(3, len(by_hand.centres_from_categories(short_dir)))
+    assert sorted((row["batch_id"], row["cluster_id"]) for row in rows) == list(expected)
     assert all(row["shift"] == 0 for row in rows if row["product_count"] == 0)
     assert any(row["shift"] > 0 for row in rows)
