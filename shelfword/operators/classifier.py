@@ -1,8 +1,9 @@
 """A keyword classifier for placing products that were listed without a category.
 
-The model is a table of association rules, "a product with this word is in that category". Each of
-a product's words votes through its rules with the square of their confidence, so that a few
-telling words outweigh many generic ones. Training and prediction are joins and sums, with no
+The model is a table of association rules, "a product with this word is in that category". A rule's
+strength is how far it lifts the category above its share of all products, so generic words don't
+favour a large category. A product's words vote with the square of that strength, which lets a few
+telling words outweigh many weak ones. Training and prediction are joins and sums, with no
 ``categories x vocabulary`` matrix in any one place.
 """
 
@@ -48,23 +49,23 @@ def learn_rules(keyworded: DataFrame, min_confidence: float = 0.05) -> CategoryR
     entries = keyworded.select("category", F.explode(words).alias("word"))
     counts = materialize(entries.groupBy("category", "word").count())
     is_word = F.col("word").isNotNull()
-    largest = counts.where(~is_word).orderBy(F.desc("count"), "category").first()
+    sizes = counts.where(~is_word).select("category", F.col("count").alias("size"))
+    total, largest = sizes.agg(F.sum("size"), most_frequent("category", "size")).first()
     if largest is None:
         raise UnusableInputError("There are no categorised products to learn from")
     counts = counts.where(is_word)
     support = Lookup(counts.groupBy("word").agg(F.sum("count").alias("support")), "word")
+    confident = support.join(counts).where(F.col("count") >= min_confidence * F.col("support"))
     # The added 1 discounts words that were seen only once or twice.
-    confidence = F.col("count") / (F.col("support") + 1)
-    rules = (
-        support.join(counts)
-        .where(F.col("count") >= min_confidence * F.col("support"))
-        .select(
-            "word",
-            F.col("category").alias("predicted_category"),
-            F.ceil(VOTE_UNITS * confidence * confidence).alias("vote"),
-        )
+    confidence, share = F.col("count") / (F.col("support") + 1), F.col("size") / total
+    strength = (confidence - share) / (1 - share)
+    lifting = Lookup(sizes, "category").join(confident).where(confidence > share)
+    rules = lifting.select(
+        "word",
+        F.col("category").alias("predicted_category"),
+        F.ceil(VOTE_UNITS * strength * strength).alias("vote"),
     )
-    return CategoryRules(Lookup(rules, "word"), largest.category)
+    return CategoryRules(Lookup(rules, "word"), largest)
 
 
 def predict_missing_categories(

@@ -47,3 +47,13 @@ def test_held_out_categories_teach_nothing(spark):
     rows = dicts(predict_missing_categories(frame(spark, "products", products), ()))
     predictions = {row["sku_id"]: row["predicted_category"] for row in rows}
     assert predictions == {5: "Лампы", 10: "Сумки", 7: "Сумки", 8: "Лампы"}
+
+
+def test_generic_words_do_not_pull_products_into_a_dominant_category(spark):
+    generic = "новый удобный подарок качество размер"
+    lamps = [(1, "Лампы", f"лампа {number}", generic) for number in range(40)]
+    bags = [(1, "Сумки", f"сумка {number}", generic) for number in range(3)]
+    orphan = (2, None, "сумка", generic)
+    for training, expected in ((lamps + bags, "Сумки"), (lamps, "Лампы")):
+        products = frame(spark, "products", [*training, orphan])
+        assert predict_missing_categories(products, ()).first().predicted_category == expected
