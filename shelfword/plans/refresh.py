@@ -66,6 +66,7 @@ def add_records(version: Version, records: DataFrame) -> Version:
     if changes.isEmpty():
         return version
     deltas = materialize(count_words(with_keywords(changes, stop_words), _BY, settings, "sign"))
+    # Every changed category has a row with a null word, even if its product count stays the same.
     touched = Lookup(deltas.where(F.col("word").isNull()).select(*_BY), *_BY)
     counts = add_counts(touched.join(version.read("counts"), "semi").unionByName(deltas), _BY)
     untouched = touched.join(version.read("category_keywords"), "anti")

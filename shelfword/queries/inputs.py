@@ -13,6 +13,7 @@ from shelfword.sources.product_table import write_product_table
 
 
 def feed_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's accepted records, as product rows."""
     return feed.feed_products(tables.feed_lines(spark, sf_dir))
 
 
@@ -22,19 +23,23 @@ def catalog_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keyworded_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The deduplicated products with their keywords."""
     products, stop_words = tables.products(spark, sf_dir), tables.stop_words(spark, sf_dir)
     return keywords.keyworded_catalog(products, stop_words)
 
 
 def category_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The category index, not saved anywhere."""
     return keywords.keyword_index(keyworded_catalog(spark, sf_dir), ["category"])
 
 
 def scorer(spark: SparkSession, sf_dir: str, places: int = 1) -> CategoryScorer:
+    """The category index, prepared for finding each phrase's best ``places`` categories."""
     return CategoryScorer(category_index(spark, sf_dir), places=places)
 
 
 def features(spark: SparkSession, sf_dir: str, keep_keywords: bool = False) -> Features:
+    """The deduplicated products' vectors and the bucket weights fitted on them."""
     products, stop_words = tables.products(spark, sf_dir), tables.stop_words(spark, sf_dir)
     return catalog_features(products, stop_words, keep_keywords=keep_keywords)
 
