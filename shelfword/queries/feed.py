@@ -1,14 +1,13 @@
 """Getting product records in: JSON feed shards and tab-separated files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfword.execution import scratch_folder
 from shelfword.operators import feed, tsv
 from shelfword.plans import ingest, upsert
 from shelfword.schemas import PRODUCT_COLUMNS
 from shelfword.sources import tables
-from shelfword.sources.line_files import export_lines, exported_name, read_lines
+from shelfword.sources.line_files import export_lines, read_lines, with_exported_names
 from shelfword.sources.product_table import read_product_table, write_product_table
 from shelfword.sources.shards import write_shards
 
@@ -62,10 +61,10 @@ def feed_key_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_product_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Restore the tab-separated files of other loads, and read them into typed products."""
-    folder = f"{scratch_folder(spark)}/files"
-    export_lines(tables.tsv_lines(spark, sf_dir), "file_name", folder)
+    lines, folder = tables.tsv_lines(spark, sf_dir), f"{scratch_folder(spark)}/files"
+    export_lines(lines, "file_name", folder)
     products = tsv.parse_product_lines(read_lines(spark, folder, "product files"))
-    return products.withColumn("file_name", exported_name(F.col("file_name")))
+    return with_exported_names(products, lines)
 
 
 def infer_tsv_types(spark: SparkSession, sf_dir: str) -> DataFrame:

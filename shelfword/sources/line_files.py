@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfword.operators.lookup import Lookup
 from shelfword.sources import files
 
 # Line ids are unique, so no more than this many lines are gathered into one piece of a file.
@@ -44,14 +45,13 @@ def _largest_share(spark: SparkSession, path: str) -> float:
 def export_lines(lines: DataFrame, name_column: str, folder: str, compress: bool = False) -> None:
     """Write stored lines into a new folder, as one file per name in ``line_id`` order.
 
-    Each file gets a subfolder, from which ``exported_name`` gives the name back. Pieces of a file
-    are sorted, joined and compressed all over the cluster, since zstd frames may simply follow each
-    other. The task that owns a file only streams the finished pieces into it.
+    Each file gets a subfolder. Pieces of a file are sorted, joined and compressed all over the
+    cluster, since zstd frames may simply follow each other. The task that owns a file only streams
+    the finished pieces into it.
     """
-    escaped = F.translate(F.replace(F.url_encode(name_column), F.lit("*"), F.lit("%2A")), "%", "~")
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
     pieces = lines.groupBy(
-        F.concat(F.lit("of-"), escaped).alias("lines"),
+        _subfolder(name_column).alias("lines"),
         (F.col("line_id") - F.pmod("line_id", F.lit(PIECE_LINES))).alias("piece"),
     ).agg(F.array_join(in_order, "\n").alias("content"))
     if compress:
@@ -63,10 +63,18 @@ def export_lines(lines: DataFrame, name_column: str, folder: str, compress: bool
         files.add_suffix(lines.sparkSession, f"{folder}/lines=*/part-*.txt", ".zst")
 
 
-def exported_name(file_name: Column) -> Column:
-    """The name whose lines ``export_lines`` wrote to the file with this URI."""
-    escaped = F.regexp_extract(file_name, "/lines=of-([^/]*)/[^/]*$", 1)
-    return F.url_decode(F.translate(escaped, "~", "%"))
+def _subfolder(name_column: str) -> Column:
+    """A short and harmless folder name for any name: its readable start, and its digest."""
+    readable = F.left(F.regexp_replace(name_column, "[^A-Za-z0-9.-]", "_"), F.lit(60))
+    return F.concat_ws("-", readable, F.sha2(name_column, 224))
+
+
+def with_exported_names(rows: DataFrame, exported: DataFrame) -> DataFrame:
+    """Turn each ``file_name`` from a URI back into the one that its ``exported`` lines had."""
+    names = exported.select("file_name").distinct().withColumn("_folder", _subfolder("file_name"))
+    folder = F.regexp_extract("file_name", "/lines=([^/]*)/[^/]*$", 1)
+    located = rows.withColumn("_folder", folder).drop("file_name")
+    return Lookup(names, "_folder").join(located).select(*rows.columns)
 
 
 def _zstd_frames(pieces: pa.Array) -> pa.Array:

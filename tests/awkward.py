@@ -101,11 +101,11 @@ def write_catalog(folder: Path, seed: int = 1) -> str:
     lines = [*BROKEN_LINES, *(_feed_line(rng) for _ in range(400))]
     lines += lines[::9]
     rng.shuffle(lines)
-    shards = ["a.json.zst"] * 5 + ["../b c+d.gz", "_hidden", "", "шард:*[1]%20"]
+    shards = ["a.json.zst"] * 5 + ["../b c+d.gz", "_hidden", "", "шард:*[1]%20" * 15]
     files = [("only header.tsv", HEADER), ("_empty%", ""), ("clean", "1\tА\tБ\t\t\t1.5\t5\t3\t")]
     for _ in range(150):
         line = rng.choices([_tsv_line(rng), HEADER, "", "\t" * 8], [20, 1, 1, 1])[0]
-        files.append((rng.choice(["a+b.tsv", "../выгрузка.gz", ""]), line))
+        files.append((rng.choice(["a+b.tsv", f"../{'выгрузка ' * 13}.gz", ""]), line))
     phrases = [_text(rng, 4) for _ in range(200)]
     phrases += ["зонт", "телефон", "ампа", "для", "ла_па л.мпа"]
     return write_tables(
