@@ -134,7 +134,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     copies = find_exact_copies(spark, inbox).where(~F.col("kept")).select("locator")
     located = spark.read.schema(staged.schema).parquet(inbox).select("*", _locator())
     kept = Lookup(copies, "locator").join(located, "anti")
-    return kept.select("text", "others.*").to(docs.schema)
+    return kept.select(*[n if n == "text" else kept.others[n].alias(n) for n in docs.columns])
 
 
 def _check_hits(batch: DataFrame, store: Store) -> DataFrame:

@@ -30,6 +30,7 @@ ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
@@ -110,8 +111,9 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks with references decoded, in page order."""
     parser = _BlockParser()
     # Browsers read "<![" as the start of a comment, where some versions of this parser give up.
-    parser.feed(html.removeprefix("﻿").replace("<![", "<! ["))
-    parser.close()
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
+    if not UNFINISHED_MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.elements, parser.blocks
 

@@ -188,12 +188,15 @@ OTHER_TERMS = (
     "See the LICENSE file for the terms under which you may use and distribute this work.",
 )
 
-# Ordinary sentences that use the same words: examples of no licence.
+# Ordinary sentences that use the same words, some with a gap for any word: examples of no licence.
 LOOKALIKES = (
     "She studied at MIT and later taught there.",
     "The Apache helicopter landed under the bridge.",
     "The Apache web server was released as version 2.0 in the spring.",
     "He lost his driving license and may not use the car.",
+    "The town issued a {} license last year.",
+    "A license is required for this kind of {}.",
+    "They applied for a {} license, and the license fee was waived.",
     "The general public is free to use the commons.",
     "All seats are reserved, and all passengers have the same rights.",
     "The prisoner was released under the terms of the agreement.",

@@ -14,7 +14,7 @@ pieces of each length, and a piece's number gives its place by arithmetic.
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -113,16 +113,16 @@ def plan_runs(histogram: dict[int, int], capacity: int, groups: int = GROUPS) ->
 def _round_up(histogram: dict[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
     """Each rounded size with the (length, count) pairs that it stands for, longest first."""
     cardinality = -(-sum(histogram.values()) // groups)
-    members: dict[int, deque[tuple[int, int]]] = {}
+    members: dict[int, Counter] = defaultdict(Counter)
     size = vacant = 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             if not vacant:
                 size, vacant = length, cardinality
             taken = min(count, vacant)
-            members.setdefault(size, deque()).append((length, taken))
+            members[size][length] += taken
             count, vacant = count - taken, vacant - taken
-    return members
+    return {size: deque(lengths.items()) for size, lengths in members.items()}
 
 
 def _substitute(run: Run, queue: deque[tuple[int, int]]) -> Iterator[Run]:
