@@ -56,7 +56,8 @@ def find_overlaps(
         counts = shared.groupBy("doc_id", "item_key", "seeds_needed").count()
         pairs = store(counts.where(F.col("count") >= F.col("seeds_needed")))
         suspects = Lookup(pairs.select("doc_id").distinct(), "doc_id").join(docs, "semi")
-        texts = join_null_safe(pairs, suspects.distinct(), ["doc_id"], "inner").join(items, "item_key")
+        texts = join_null_safe(pairs, suspects.distinct(), ["doc_id"], "inner")
+        texts = texts.join(items, "item_key")
         tiled = texts.select("doc_id", "item_id", _tiling(settings).alias("tiling"))
         found = tiled.where(F.col("tiling.coverage") >= settings.min_coverage)
         return stored(found.select("doc_id", "item_id", "tiling.*"))
@@ -110,17 +111,22 @@ def _telling_seeds(items: DataFrame, settings: OverlapSettings, store: Store) ->
     """
     words = F.size("seeds") + settings.min_tile - 1
     words_needed = F.ceil(words * settings.min_coverage - 1e-9).alias("words_needed")
-    sized = items.select("item_key", words_needed, "seeds")
-    seeds = store(sized.select("item_key", "words_needed", F.posexplode("seeds").alias("at", "seed")))
+    seeds = items.select("item_key", words_needed, F.posexplode("seeds").alias("at", "seed"))
     stock = store(seeds.groupBy("seed").count().where(F.col("count") > STOCK_OCCURRENCES))
     marked = store(seeds.join(stock, "seed", "left").withColumn("is_stock", F.isnotnull("count")))
-    word = F.explode(F.sequence("at", F.col("at") + settings.min_tile - 1)).alias("word")
-    stock_words = marked.where("is_stock").select("item_key", "words_needed", word).distinct()
-    granted = stock_words.groupBy("item_key", "words_needed").agg(F.count("*").alias("granted"))
-    granted = granted.where(F.col("granted") < F.col("words_needed")).drop("words_needed")
-    telling = marked.join(granted, "item_key", "left").where(~F.col("is_stock") | F.isnull("granted"))
+    granted = (
+        marked.where("is_stock")
+        .withColumn("word", F.explode(F.sequence("at", F.col("at") + settings.min_tile - 1)))
+        .groupBy("item_key", "words_needed")
+        .agg(F.count_distinct("word").alias("granted"))
+        .where(F.col("granted") < F.col("words_needed"))
+    )
     missing = F.col("words_needed") - F.coalesce("granted", F.lit(0))
-    return telling.select("seed", "item_key", F.ceil(missing / settings.min_tile).alias("seeds_needed"))
+    return (
+        marked.join(granted, ["item_key", "words_needed"], "left")
+        .where(~F.col("is_stock") | F.isnull("granted"))
+        .select("seed", "item_key", F.ceil(missing / settings.min_tile).alias("seeds_needed"))
+    )
 
 
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
@@ -163,10 +169,10 @@ def _tiling(settings: OverlapSettings) -> Column:
         items, batch = word_hashes(item_texts), Texts(doc_texts)
         docs, spans, covered = batch.words(), [], np.zeros(len(batch))
         for row in range(len(batch)):
-            first_word, origin = docs.hashes.offsets[row], batch.offsets[row] + 1
-            starts, ends = docs.starts[first_word:], docs.ends[first_word:]
+            own, origin = slice(*docs.hashes.offsets[row : row + 2]), batch.offsets[row] + 1
+            starts, ends = docs.starts[own] - origin, docs.ends[own] - origin
             tiles = sorted(greedy_tiles(items[row], docs.hashes[row], settings.min_tile))
-            spans.append([(i, n, starts[d] - origin, ends[d + n - 1] - origin) for i, d, n in tiles])
+            spans.append([(word, n, starts[at], ends[at + n - 1]) for word, at, n in tiles])
             covered[row] = sum(tile.length for tile in tiles)
         lists = pa.array(spans, pa.list_(pa.struct(TILE_FIELDS)))
         return struct_of(coverage=covered / items.counts, tiles=lists)

@@ -147,7 +147,7 @@ def _check_hits(batch: DataFrame, store: Store) -> DataFrame:
     wanted = hits.select(F.explode(F.array("locator", "first.locator")).alias("locator"))
     texts = store(_fetch(wanted.distinct()))
     firsts = texts.toDF("first_locator", "first_text")
-    pairs = hits.join(texts, "locator").join(firsts, F.col("first.locator") == F.col("first_locator"))
+    pairs = hits.join(texts, "locator").join(firsts, F.expr("first.locator = first_locator"))
     same = F.col("text") == F.col("first_text")
     checked = pairs.select(
         *arrivals.columns,

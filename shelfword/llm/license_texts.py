@@ -14,8 +14,8 @@ class Template(NamedTuple):
 def _gnu(short: str, title: str, versions: tuple[str, ...]) -> dict[str, list[str]]:
     names = {short: [f"GNU {title} License", f"GNU {short}"]}
     for version in versions:
-        spoken = version.removesuffix(".0")
-        names[f"{short}-{version}"] = [f"GNU {title} License, version {spoken}", f"{short}v{spoken}"]
+        cited = version.removesuffix(".0")
+        names[f"{short}-{version}"] = [f"GNU {title} License, version {cited}", f"{short}v{cited}"]
     return names
 
 

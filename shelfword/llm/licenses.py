@@ -127,14 +127,15 @@ def fit_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings())
     texts, labels = zip(*examples)
     words, labels = word_hashes(texts), np.array(labels)
     held_out, training = np.split(np.arange(len(labels)), [len(labels) // 5])
-    rows, targets = _features(words.take(training), vocabulary), np.eye(len(classes))[labels[training]]
+    rows = _features(words.take(training), vocabulary)
+    targets = np.eye(len(classes))[labels[training]]
     regression = LogisticRegression.fit(rows, targets, len(vocabulary), ridge=3e-5)
     model = LicenseModel(classes, vocabulary, regression, matcher, settings.min_probability)
     return _calibrated(model, words.take(held_out), labels[held_out])
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Every row with ``findings``, its notices in text order, and the verdict that follows from them.
+    """Every row with ``findings``, its notices in text order, and a verdict on them.
 
     A finding has its character span, family, licence, probability and template similarity. The
     columns ``family``, ``license_id`` and ``probability`` are those of the first confirmed finding,
@@ -202,9 +203,10 @@ def _wordings() -> dict[str, list[str]]:
         return [frame.format(name) for frame in license_texts.FRAMES for name in names]
 
     unheard_of = ["{} License", "{} Public License", "{} License, Version 2.0", "{} license 4.0"]
+    others = framed([*license_texts.OTHER_NAMES, *unheard_of])
     wordings = {
         NO_LICENSE: list(license_texts.LOOKALIKES),
-        UNKNOWN: framed([*license_texts.OTHER_NAMES, *unheard_of]) + [*license_texts.OTHER_TERMS] * 5,
+        UNKNOWN: others + list(license_texts.OTHER_TERMS) * 5,
     }
     for family, licenses in license_texts.NAMES.items():
         names = [name for names in licenses.values() for name in names]

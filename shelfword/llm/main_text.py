@@ -70,8 +70,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Other columns stay, unless they have that name. The text is empty for a null or empty page and
     for one that holds only furniture. Repeated rows are each extracted.
     """
-    text = apply_to_texts(lambda batch: pa.array(map(main_text, batch), pa.string()), "string", "html")
-    return pages.withColumn("text", text)
+
+    def extract(batch: list[str]) -> pa.Array:
+        return pa.array(map(main_text, batch), pa.string())
+
+    return pages.withColumn("text", apply_to_texts(extract, "string", "html"))
 
 
 def main_text(html: str) -> str:

@@ -107,7 +107,8 @@ def _sketches(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 
 def _split_off_copies(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The sketch of the first document with each digest, and links to it from the others."""
-    groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    first = F.min("doc_id").alias("first")
+    groups = sketches.groupBy("digest").agg(first, F.count("*").alias("rows"))
     marked = sketches.join(store(groups.where(F.col("rows") > 1)), "digest", "left")
     is_first = F.coalesce("first", "doc_id") == F.col("doc_id")
     originals = marked.where(is_first).select("doc_id", "n", "buckets")
@@ -140,8 +141,8 @@ def _align_with_leaders(
     pairs = led.where(lengths_fit).select("doc_id", "leader").distinct().join(texts, "doc_id")
     leader_texts = texts.toDF("leader_id", "leader_text")
     pairs = pairs.join(leader_texts, F.col("leader.doc_id") == F.col("leader_id"))
-    judged = pairs.withColumn("linked", apply_to_texts(are_similar, "boolean", "text", "leader_text"))
-    return judged.where("linked").select("doc_id", "leader")
+    linked = apply_to_texts(are_similar, "boolean", "text", "leader_text")
+    return pairs.withColumn("linked", linked).where("linked").select("doc_id", "leader")
 
 
 def _may_align(matches: Column, other_length: Column, settings: NearDuplicateSettings) -> Column:
@@ -171,7 +172,7 @@ def _undecided_members(
 
 
 def _in_mixed_buckets(members: DataFrame, store: Store) -> DataFrame:
-    """The members of buckets with several classes, with figures of the bucket and its main class."""
+    """The members of buckets with several classes, with the sizes of bucket and main class."""
     classes = members.groupBy("bucket", "class_id").agg(
         F.sum("n").alias("shingles"), F.min("n").alias("shortest")
     )

@@ -36,7 +36,8 @@ def sketch(labelled: Ragged, sketches: int, samples: int) -> np.ndarray:
         tickets = labelled.values * multiplier & ~PLACE_BITS | places
         drawn = []
         for _ in range(samples):
-            drawn.append(starts + (np.minimum.reduceat(tickets, starts) & PLACE_BITS).view(np.int64))
+            lowest = np.minimum.reduceat(tickets, starts)
+            drawn.append(starts + (lowest & PLACE_BITS).view(np.int64))
             tickets[drawn[-1]] |= ~PLACE_BITS
         key = np.full(len(starts), multiplier)
         for sample in np.sort(drawn, axis=0):

@@ -82,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """``sequence_id``, ``ids`` and piece ``lengths`` of the sequences of packed ``token_pieces``."""
+    """Packed ``token_pieces`` as sequences: ``sequence_id``, ``ids`` and piece ``lengths``."""
     ids = F.aggregate(in_rank_order("ids", "offset"), F.lit(b""), lambda a, b: F.concat(a, b))
     lengths = in_rank_order("length", "offset")
     return placed.groupBy("sequence_id").agg(ids.alias("ids"), lengths.alias("lengths"))
@@ -90,7 +90,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def plan_runs(histogram: dict[int, int], capacity: int, groups: int = GROUPS) -> list[Run]:
     """Runs that together hold exactly ``histogram[length]`` pieces of each length."""
-    large = {length: count for length, count in histogram.items() if length > LARGE_SHARE * capacity}
+    large = {length: n for length, n in histogram.items() if length > LARGE_SHARE * capacity}
     members = _round_up(large, groups)
     sizes = np.array(list(members), np.int64)
     demands = np.array([sum(count for _, count in queue) for queue in members.values()], float)

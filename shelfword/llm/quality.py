@@ -1,9 +1,9 @@
 """A quality classifier that needs no labelled documents.
 
 The heuristics of ``weak_labels`` vote on every document, and expectation-maximisation estimates
-their accuracies from the corpus-wide counts of each pattern of votes. The resulting posterior labels
-train a linear scorer on hashed features, which also judges texts on which the heuristics abstain
-or disagree.
+their accuracies from the corpus-wide counts of each pattern of votes. The resulting posterior
+labels train a linear scorer on hashed features, which also judges texts on which the heuristics
+abstain or disagree.
 """
 
 from dataclasses import dataclass
@@ -53,8 +53,7 @@ class QualityModel:
 
 def fit_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> QualityModel:
     """Learn from the texts alone. All rows vote; those with an id and a vote may be drawn."""
-    # A pattern has a bit for each labeller that voted, so there are at most 2**12 of them.
-    pattern = apply_to_texts(lambda t: pa.array(abs(cast_votes(t)) @ LABELLER_BITS), "bigint", "text")
+    pattern = apply_to_texts(_vote_patterns, "bigint", "text")
     directions = np.array([vote for vote, _ in LABELLERS.values()])
     with workspace(docs.sparkSession) as store:
         voted = store(docs.select("doc_id", pattern.alias("pattern"))).where(F.col("pattern") != 0)
@@ -82,6 +81,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.withColumn("score", score).withColumn("keep", F.col("score") >= THRESHOLD)
 
 
+def _vote_patterns(texts: list[str]) -> pa.Array:
+    """A bit for each labeller that voted, so that there are at most 2**12 different patterns."""
+    return pa.array(abs(cast_votes(texts)) @ LABELLER_BITS)
+
+
 def hashed_features(texts: list[str]) -> SparseRows:
     """Per text, how often it has each word and each shape of a word, as shares of its words.
 

@@ -108,5 +108,6 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The place of every piece, with a checksum of its token ids instead of the ids."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    vocabulary = tokenizer_file(PACKING_VOCABULARY)
+    pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

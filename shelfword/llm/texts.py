@@ -65,7 +65,7 @@ class Texts:
         return np.searchsorted(self.offsets, places, side="right") - 1
 
     def folded_windows(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Parts of ``joined`` from one white space to another: their start, and ``fold`` of each."""
+        """Parts of ``joined`` from one white space to another: their start, and their ``fold``."""
         start, last = 0, len(self.joined) - 1
         while start < last:
             end = WHITE_SPACE.search(self.joined, min(start + WINDOW_CHARACTERS, last)).start()

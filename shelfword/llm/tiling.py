@@ -34,12 +34,13 @@ class _Sequence:
 
 
 def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_length: int) -> list[Tile]:
-    """The tiles, longest first. Of equal ones the earliest in the item wins, then in the document."""
+    """The tiles, longest first; ties go to the earliest in the item, then in the document."""
     item, doc = _Sequence(item_words), _Sequence(doc_words)
     tiles: list[Tile] = []
     length = min(len(item_words), len(doc_words)) + 1
     while (length := _longest_match(item, doc, min_length, length - 1)) >= min_length:
-        (item_starts, item_hashes), (doc_starts, doc_hashes) = item.windows(length), doc.windows(length)
+        item_starts, item_hashes = item.windows(length)
+        doc_starts, doc_hashes = doc.windows(length)
         matching = np.isin(item_hashes, doc_hashes)
         for item_start, wanted in zip(item_starts[matching].tolist(), item_hashes[matching]):
             if not item.is_free(item_start, length):
@@ -53,7 +54,7 @@ def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_length: int)
 
 
 def _longest_match(item: _Sequence, doc: _Sequence, least: int, most: int) -> int:
-    """The length of the longest unmarked match, or less than ``least``. The longest is tried first."""
+    """The length of the longest unmarked match, or less than ``least``, by halving the search."""
     found, most = least - 1, min(most, np.count_nonzero(~item.marked))
     search_length = most
     while found < most:

@@ -47,8 +47,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
     """The rows with further columns, named like results and working columns of the operators."""
-    usual = "row count n first locator others score digest bucket seed ticket label rank a.b".split()
-    return docs.withColumns({name: F.lit("own") for name in (*usual, *names)})
+    usual = "row count n first locator others score digest bucket seed ticket label rank a.b"
+    return docs.withColumns({name: F.lit("own") for name in (*usual.split(), *names)})
 
 
 def stored_rows(folder: str, table: str) -> list[dict]:

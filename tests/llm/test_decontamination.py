@@ -37,7 +37,8 @@ def tiles_by_hand(item: list, doc: list, min_length: int) -> list[tuple[int, int
         return next(length for length, (one, other) in enumerate(pairs) if one != other)
 
     while True:
-        starts = [(a, t) for a, t in product(range(len(item)), range(len(doc))) if item[a] == doc[t]]
+        places = product(range(len(item)), range(len(doc)))
+        starts = [(at, there) for at, there in places if item[at] == doc[there]]
         lost, at, there = min(((-run(a, t), a, t) for a, t in starts), default=(0, 0, 0))
         if (length := -lost) < min_length:
             return tiles
@@ -49,7 +50,7 @@ def tiles_by_hand(item: list, doc: list, min_length: int) -> list[tuple[int, int
 def overlaps_by_hand(docs, items) -> list[tuple]:
     def split(rows) -> list[tuple]:
         lists = [(key, re.findall(r"[^\W_]+", text.lower())) for key, text in rows]
-        return [(key, words, set(zip(words, words[1:], words[2:], words[3:]))) for key, words in lists]
+        return [(key, own, set(zip(own, own[1:], own[2:], own[3:]))) for key, own in lists]
 
     found = []
     for (doc_id, doc, runs), (item_id, item, item_runs) in product(split(docs), split(items)):
@@ -104,7 +105,7 @@ def test_stock_wording_is_left_out_of_the_join_and_no_overlap_is_lost(spark):
 def test_odd_rows_on_both_sides(spark):
     leaked = prose(20, 5)
     docs = with_clashes(documents(spark, [*ODD_ROWS, (60, leaked), (60, leaked)]), "item_id")
-    items = benchmark(spark, [(None, leaked), (None, leaked), (1, None), (2, "a"), (2, "the " * 30)])
+    items = benchmark(spark, [(None, leaked)] * 2 + [(1, None), (2, "a"), (2, "the " * 30)])
     kept = drop_contaminated(docs, with_clashes(items, "doc_id"))
     assert kept.columns == docs.columns
     assert_same_rows([row[:2] for row in tuples(kept)], [row for row in ODD_ROWS if row[0] != 9])
@@ -125,6 +126,6 @@ def test_the_corpus_equals_tiling_all_pairs(spark, medium_dir):
     docs = [(row["doc_id"], row["text"]) for row in stored_rows(medium_dir, "documents")]
     items = [(row["item_id"], row["text"]) for row in stored_rows(medium_dir, "benchmark")]
     rows = dicts(queries.benchmark_overlaps(spark, medium_dir))
-    found = [(row["doc_id"], row["item_id"], row["coverage"]) for row in rows if row["contaminated"]]
+    found = [(r["doc_id"], r["item_id"], r["coverage"]) for r in rows if r["contaminated"]]
     assert len(rows) == len(docs) and found
     assert_same_rows(found, overlaps_by_hand(docs, items))

@@ -16,7 +16,7 @@ NOTICES = {
     "GNU General Public License\nas published by the Free Software Foundation; either version 2\n"
     "of the License, or (at your option) any later version.": ("gpl", "GPL-2.0"),
     "Photos are available under CC BY-SA 3.0.": ("cc-by-sa", "CC-BY-SA-3.0"),
-    "Shared under a Creative Commons Attribution 4.0 International License.": ("cc-by", "CC-BY-4.0"),
+    "Under a Creative Commons Attribution 4.0 International License.": ("cc-by", "CC-BY-4.0"),
     "LICENSED UNDER CC BY-NC-ND 4.0": ("cc-by-nc", "CC-BY-NC-ND-4.0"),
     "© 2024 Example Ltd. All rights reserved.": ("proprietary", "All-Rights-Reserved"),
     "Licensed under the Frobnitz Community License, Version 7.": ("unknown", None),

@@ -21,15 +21,18 @@ LAYOUTS = {
     f"<div class='side-widget'><p>{OTHER}</p></div>",
     "unnamed divs": f"<div class='a'>{LINKS}</div><div class='b'>{BODY}</div>"
     "<div class='c'><p>Call us today.</p><p>Open 9 to 5.</p></div><div>© 2024 Example.</div>",
-    "comments": f"<article>{BODY}<section id='comments'><article><p>{OTHER}</p></article></section>",
+    "comments": f"<article>{BODY}<section id='comments'>"
+    f"<article><p>{OTHER}</p></article></section>",
     "unmarked comments": f"<article>{BODY}</article><div><p>{OTHER}</p></div>",
-    "advert inside": f"<article><h1>Title</h1><p>{ONE}<div class='ad'>{OTHER}</div><p>{TWO}</article>",
+    "advert inside": f"<article><h1>Title</h1><p>{ONE}<div class='ad'>{OTHER}</div>"
+    f"<p>{TWO}</article>",
     "wrapped in a form": f"<form><div class='with-sidebar'><div>{BODY}</div>{LINKS}</div></form>",
     "title in a header": f"<article><header><h1>Title</h1></header><div><div><p>{ONE}<p>{TWO}",
     "title above": f"<div><h1>Title</h1><div class='text'><p>{ONE}<p>{TWO}</div></div>{LINKS}",
     "table": f"<table><tr><td class='l'>{LINKS}<td class='r'>{BODY}</table>",
-    "unseen": f"<title>Tab</title><style>p{{}}</style><script>'</p>'</script><!-- <p>x</p> -->{BODY}"
-    f"<p hidden>{OTHER}</p><noscript>Enable scripts.</noscript><form><p>Your name:</p></form>",
+    "unseen": f"<title>Tab</title><style>p{{}}</style><script>'</p>'</script>"
+    f"<!-- <p>x</p> -->{BODY}<p hidden>{OTHER}</p>"
+    "<noscript>Enable scripts.</noscript><form><p>Your name:</p></form>",
 }
 
 
@@ -44,11 +47,12 @@ def test_short_blocks_between_paragraphs_belong_to_the_article():
 
 
 def test_references_are_decoded_once_and_white_space_is_folded():
-    page = "<p> Fish &amp;amp;\n\t<b>chi</b>ps&nbsp;&lt;b&gt; &#x1F525; <a href=x>here</a> 1 < 2 </p>"
+    page = "<p> Fish &amp;amp;\n\t<b>chi</b>ps&nbsp;&lt;b&gt; "
+    page += "&#x1F525; <a href=x>here</a> 1 < 2 </p>"
     assert main_text(page) == "Fish &amp; chips <b> 🔥 here 1 < 2"
 
 
-@pytest.mark.parametrize("page", ["", "</p></div>", "<![if x", "<script>var", LINKS, "<nav>a</nav>"])
+@pytest.mark.parametrize("page", ["", "</p></div>", "<![if x", "<script>x", LINKS, "<nav>a</nav>"])
 def test_pages_without_an_article_are_empty(page):
     assert main_text(page) == ""
 

@@ -1,4 +1,4 @@
-"""Every operator that judges rows one by one answers odd rows, keeps others' columns, and takes none."""
+"""The operators that judge rows one by one cope with odd rows, clashing columns and no rows."""
 
 import pytest
 from pyspark.sql import functions as F
