@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the tables
-``documents``, ``labels`` and ``benchmark``. Every stage but the last returns the rows that it keeps,
+``documents``, ``labels`` and ``benchmark``. Every stage but the last returns the rows it keeps,
 with all their columns unchanged. A null text counts as empty, and no rows in give no rows out.
 """
 
@@ -20,7 +20,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic; each row is judged alone."""
+    """Drop what a model of the folder's labelled documents finds toxic, judging each row alone."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return drop_toxic(docs, fit_toxicity(read_table(spark, sf_dir, "documents"), labels))
 
@@ -31,7 +31,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep one row of the smallest id. Rows without an id stay."""
+    """Of each class of near copies, keep one row of the smallest id. Rows without an id stay."""
     return drop_near_duplicates(docs)
 
 
