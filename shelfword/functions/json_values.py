@@ -1,22 +1,117 @@
-"""Loosely typed JSON as Spark variants, which keep the type that each value arrived with."""
+"""The members of loosely typed JSON objects, each with the type that it arrived with.
 
-from pyspark.sql import Column
+Lines are parsed in the JVM. Its parser refuses repeated keys, very long strings, keys and numbers
+and very deep nesting, and it rounds numbers with an exponent or many digits. Only the lines that it
+refuses or rounds are read again, in the same pass, by Python's parser, which has no such limits.
+"""
+
+import json
+import re
+from collections.abc import Callable, Sequence
+from decimal import Decimal
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from shelfword.functions.arrays import once
 
-# How the blank values other than null and "" read once they are cast to text.
-_BLANK_TEXTS = ("false", "0", "0.0", "-0.0", "[]", "{}")
+# A member: its JSON type, its text, and its elements if it is a list of nothing but strings.
+_MEMBER = pa.struct({"type": pa.string(), "text": pa.string(), "strings": pa.list_(pa.string())})
+# How the blank values other than null and "" read as text.
+_BLANK_TEXTS = ("false", "0", "0.0", "[]", "{}")
+# A number with a longer exponent stays as written instead of being spelled out in digits.
+_LONG_EXPONENT = re.compile(r"[eE][+-]?0*[1-9][0-9]{3}")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])', re.DOTALL)
+# Lists and objects nested deeper than this are checked one by one, and then read as ``[]``.
+_KEPT_DEPTH = 100
+
+
+def with_members(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_json``, and for an object ``record``: a member per key, null where it is absent."""
+    variants = StructType([StructField(key, VariantType()) for key in keys])
+
+    def natively(value: Column) -> Column:
+        def members(record: Column) -> Column:
+            fields = [_member(record[key]).alias(key) for key in keys]
+            return F.when(record.isNotNull(), F.struct(*fields))
+
+        def unless_rounded(record: Column) -> Column:
+            types = F.array(*[record[key]["type"] for key in keys])
+            return _parsed(~F.array_contains(types, "rounded").eqNullSafe(True), value, record)
+
+        return once(once(value.try_cast(variants), members), unless_rounded)
+
+    def in_python(record: dict) -> dict:
+        return {key: _python_member(record[key]) for key in keys if key in record}
+
+    return _with_record(lines, natively, in_python, pa.struct(dict.fromkeys(keys, _MEMBER)))
+
+
+def with_member_types(lines: DataFrame) -> DataFrame:
+    """Add ``is_json``, and for an object ``record``: a map from every key to its value's type."""
+
+    def natively(value: Column) -> Column:
+        record = value.try_cast("map<string, variant>")
+        types = F.transform_values(record, lambda _, member: _type(F.schema_of_variant(member)))
+        return _parsed(F.lit(True), value, types)
+
+    def in_python(record: dict) -> dict:
+        return {_encodable(key): _PYTHON_TYPES[type(value)] for key, value in record.items()}
+
+    return _with_record(lines, natively, in_python, pa.map_(pa.string(), pa.string()))
 
 
-def parse_single_value(line: Column) -> Column:
-    """The line's JSON value as a variant, or null unless it holds exactly one.
+def filled_text(member: Column) -> Column:
+    """A member as text, or null if it is absent, null, false, 0, "", [] or {}."""
+    text = member["text"]
+    return F.when((text != "") & ((member["type"] == "string") | ~text.isin(*_BLANK_TEXTS)), text)
+
+
+def _with_record(
+    lines: DataFrame,
+    natively: Callable[[Column], Column],
+    in_python: Callable[[dict], dict],
+    record_type: pa.DataType,
+) -> DataFrame:
+    result_type = pa.struct({"is_json": pa.bool_(), "record": record_type})
+
+    def read(line: bytes) -> dict:
+        try:
+            value = _load(line.decode(errors="replace"))
+        except ValueError:
+            return {"is_json": False}
+        return {"is_json": True, "record": in_python(value) if isinstance(value, dict) else None}
+
+    def read_again(refused: pa.Array) -> pa.Array:
+        results = pa.array([*map(read, refused.drop_null().to_pylist()), None], result_type)
+        given = refused.is_valid().to_numpy(zero_copy_only=False)
+        return results.take(pa.array(given.cumsum() - 1, mask=~given))
+
+    # Filters can't be pushed below a generator, so they don't each parse the line again.
+    tried = lines.withColumn("_native", F.explode(F.array(once(_single_value(), natively))))
+    refused = F.when(F.isnull("_native"), F.coalesce("line", F.lit("")).cast("binary"))
+    second_try = F.arrow_udf(read_again, from_arrow_type(result_type))(refused)
+    parsed = tried.withColumn("_native", F.coalesce("_native", second_try))
+    return parsed.select(*lines.columns, F.inline(F.array("_native")))
+
+
+def _parsed(is_exact: Column, value: Column, record: Column) -> Column:
+    result = F.struct(F.lit(True).alias("is_json"), record.alias("record"))
+    return F.when(value.isNotNull() & is_exact, result)
+
+
+def _single_value() -> Column:
+    """The JSON value of ``line`` as a variant, or null unless it holds exactly one.
 
     Spark's parser stops after the first value and ignores whatever follows. So the line is parsed
     as ``[line, its hash]``, and is whole only if that hash turns up as the second element.
     """
-    seal = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
+    seal = F.xxhash64("line")
+    wrapped = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unwrap(pair: Column) -> Column:
         sealed = F.try_variant_get(pair, "$[1]", "bigint") == seal
@@ -25,13 +120,7 @@ def parse_single_value(line: Column) -> Column:
     return once(F.try_parse_json(wrapped), unwrap)
 
 
-def is_string(value: Column) -> Column:
-    return F.schema_of_variant(value).eqNullSafe("STRING")
-
-
-def json_type(value: Column) -> Column:
-    """The JSON name of a value's type."""
-    schema = F.schema_of_variant(value)
+def _type(schema: Column) -> Column:
     return (
         F.when(schema == "STRING", "string")
         .when(schema.isNull() | (schema == "VOID"), "null")
@@ -42,14 +131,90 @@ def json_type(value: Column) -> Column:
     )
 
 
-def filled_text(value: Column) -> Column:
-    """A value as text, or null if it is absent, null, false, 0, "", [] or {}."""
-    # Spark prints 12.0 as 12. Only its type tells it from an integer, which would be a BIGINT.
-    lost_fraction = F.schema_of_variant(value).rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
-
-    def unless_blank(text: Column) -> Column:
-        spelled = F.when(lost_fraction, F.concat(text, F.lit(".0"))).otherwise(text)
-        filled = F.when(is_string(value), text).when(~text.isin(*_BLANK_TEXTS), spelled)
-        return F.when(text != "", filled)
-
-    return once(value.cast("string"), unless_blank)
+def _member(value: Column) -> Column:
+    def describe(schema: Column) -> Column:
+        # Spark prints 12.0 as 12. Only its type tells it from an integer, which would be a BIGINT.
+        fraction = F.when(schema.rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)"), ".0").otherwise("")
+        strings = F.when(schema.isin("ARRAY<STRING>", "ARRAY<VOID>"), value.cast("array<string>"))
+        return F.struct(
+            F.when(schema == "DOUBLE", "rounded").otherwise(_type(schema)).alias("type"),
+            F.concat(value.cast("string"), fraction).alias("text"),
+            F.when(F.forall(strings, F.isnotnull), strings).alias("strings"),
+        )
+
+    return F.when(value.isNotNull(), once(F.schema_of_variant(value), describe))
+
+
+class _Number:
+    """A number as it was written, of any length."""
+
+    def __init__(self, written: str):
+        self.written = written
+
+    def digits(self) -> str:
+        if _LONG_EXPONENT.search(self.written):
+            return self.written
+        whole, _, fraction = format(Decimal(self.written) or Decimal(0), "f").partition(".")
+        is_integer = self.written.lstrip("-").isdigit()
+        return whole if is_integer else f"{whole}.{fraction.rstrip('0') or 0}"
+
+    def value(self) -> float:
+        return json.loads(self.written) if len(self.written) < 40 else float(self.written)
+
+
+_PYTHON_TYPES = {
+    type(None): "null",
+    bool: "boolean",
+    _Number: "number",
+    str: "string",
+    list: "array",
+    dict: "object",
+}
+
+
+def _load(line: str) -> Any:
+    """The line's one standard JSON value, or a ``ValueError``."""
+    if line.count("[") + line.count("{") <= _KEPT_DEPTH:
+        return _load_shallow(line)
+    open_parts: list[list[str]] = [[]]
+    done = 0
+    for token in _STRING_OR_BRACKET.finditer(line):
+        if token[1]:
+            open_parts[-1].append(line[done : token.start()])
+            open_parts.append([])
+            done = token.start()
+        elif token[2] and len(open_parts) > 1:
+            closed, done = "".join([*open_parts.pop(), line[done : token.end()]]), token.end()
+            if len(open_parts) > _KEPT_DEPTH:
+                _load_shallow(closed)
+                closed = "[]"
+            open_parts[-1].append(closed)
+    if len(open_parts) > 1:
+        raise ValueError("A list or object is never closed")
+    return _load_shallow("".join([*open_parts[0], line[done:]]))
+
+
+def _load_shallow(text: str) -> Any:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is no standard JSON")
+
+    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=refuse)
+
+
+def _python_member(value: Any) -> dict:
+    member = {"type": _PYTHON_TYPES[type(value)]}
+    if isinstance(value, str):
+        member["text"] = _encodable(value)
+    elif isinstance(value, _Number):
+        member["text"] = value.digits()
+    elif value is not None:
+        text = json.dumps(value, ensure_ascii=False, separators=(",", ":"), default=_Number.value)
+        member["text"] = _encodable(text)
+    if isinstance(value, list) and all(isinstance(element, str) for element in value):
+        member["strings"] = list(map(_encodable, value))
+    return member
+
+
+def _encodable(text: str) -> str:
+    """Half of a surrogate pair has no UTF-8 form, and becomes a question mark as in the JVM."""
+    return text.encode(errors="replace").decode()

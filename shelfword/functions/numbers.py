@@ -1,5 +1,7 @@
 """Strict reading of numbers from text. A plain cast would also take "NaN", "1d" and " 7 "."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ _NUMBER = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\z"
 
 
 def to_double(text: Column) -> Column:
-    """The decimal number that the text spells, else null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """The decimal number that the text spells, else null, as for one too large for a double."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def to_long(text: Column) -> Column:

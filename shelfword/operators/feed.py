@@ -4,11 +4,10 @@ from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
 
-from shelfword.execution import materialize
-from shelfword.functions.arrays import once, with_null
-from shelfword.functions.json_values import filled_text, is_string, json_type, parse_single_value
+from shelfword.execution import materialize, stored
+from shelfword.functions.arrays import with_null
+from shelfword.functions.json_values import filled_text, with_member_types, with_members
 from shelfword.functions.numbers import to_double, to_whole_number
 from shelfword.functions.text import clean_text, listed
 from shelfword.operators.lookup import Lookup
@@ -28,28 +27,15 @@ PRICE_KEY = "price_u"
 MINOR_UNITS = 100
 
 _KEYS = (*ID_KEYS, *chain(*TEXT_KEYS.values()), PRICE_KEY, "rating", "feedbacks", "colors")
-_RECORD = StructType([StructField(key, VariantType()) for key in _KEYS])
-
-
-def _with_record(lines: DataFrame, shape: StructType | str) -> DataFrame:
-    """Add ``is_json`` and ``record``, the line's members in the given shape if it is an object."""
-    # Of a repeated key the last value counts; without this, Spark takes the line for invalid.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    def describe(value: Column) -> Column:
-        return F.struct(value.isNotNull().alias("is_json"), value.try_cast(shape).alias("record"))
-
-    # Filters can't be pushed below a generator, so they don't each parse the line again.
-    return lines.select("*", F.inline(F.array(once(parse_single_value(F.col("line")), describe))))
 
 
 def _value(key: str) -> Column:
-    """A key's value as a variant; SQL null only if the key is absent."""
+    """A key's member; null only if the key is absent."""
     return F.col(f"record.{key}")
 
 
 def _text(key: str) -> Column:
-    return _value(key).cast("string")
+    return _value(key)["text"]
 
 
 def _filled(key: str) -> Column:
@@ -62,12 +48,13 @@ def _zero_if_absent(key: str) -> Column:
 
 def _product_columns() -> list[Column]:
     first_id, second_id = ID_KEYS
+    price = F.when(_text(PRICE_KEY) == "true", 1.0).otherwise(_text(PRICE_KEY).try_cast("double"))
     columns = {
         "sku_id": to_whole_number(F.coalesce(_filled(first_id), _text(second_id))),
-        "price": F.coalesce(_value(PRICE_KEY).try_cast("double") / MINOR_UNITS, F.lit(0.0)),
+        "price": F.coalesce(price / MINOR_UNITS, F.lit(0.0)),
         "rating": to_double(_zero_if_absent("rating")),
         "feedbacks": to_whole_number(_zero_if_absent("feedbacks")),
-        "colors": clean_text(listed(_value("colors").try_cast("array<string>"))),
+        "colors": clean_text(listed(_value("colors")["strings"])),
     }
     for name, keys in TEXT_KEYS.items():
         columns[name] = clean_text(F.coalesce(*map(_filled, keys)))
@@ -75,12 +62,13 @@ def _product_columns() -> list[Column]:
 
 
 def _rejection_reason() -> Column:
-    no_number = json_type(_value(PRICE_KEY)).isin("string", "array", "object")
+    no_number = _value(PRICE_KEY)["type"].isin("string", "array", "object")
+    colors = _value("colors")
     return (
         F.when(~F.col("is_json"), "invalid_json")
         .when(F.col("record").isNull(), "not_object")
         .when(no_number & _filled(PRICE_KEY).isNotNull(), "bad_price")
-        .when(~F.forall(_value("colors").try_cast("array<variant>"), is_string), "bad_colors")
+        .when((colors["type"] == "array") & colors["strings"].isNull(), "bad_colors")
     )
 
 
@@ -91,7 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``bad_price`` (a filled string, list or object) and ``bad_colors`` (a list with a non-string).
     No line can make the job fail; a value that doesn't fit its column becomes null.
     """
-    records = _with_record(lines, _RECORD)
+    records = with_members(lines, _KEYS)
     return records.select(*lines.columns, *_product_columns(), _rejection_reason().alias("reason"))
 
 
@@ -114,10 +102,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def first_records(lines: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` accepted records of each shard, in ``line_id`` order.
 
-    All lines have to be judged, but only the kept ones are decoded and cleaned.
+    All lines have to be judged, but only their ids are ranked. That gives each shard's last kept
+    line, and just the lines up to it are decoded and cleaned.
     """
-    accepted = parse_lines(lines).where(F.col("reason").isNull()).select(*lines.columns)
-    return accepted_records(top_k(accepted, ["shard"], ["line_id"], limit, "place").drop("place"))
+    judged = with_members(lines.select("shard", "line_id", "line"), [PRICE_KEY, "colors"])
+    ids = stored(judged.where(_rejection_reason().isNull()).select("shard", "line_id"))
+    kept = top_k(ids, ["shard"], ["line_id"], limit, "place")
+    ends = Lookup(kept.groupBy("shard").agg(F.max("line_id").alias("last_id")), "shard")
+    return accepted_records(ends.join(lines).where("line_id <= last_id").drop("last_id"))
 
 
 def shard_report(lines: DataFrame) -> DataFrame:
@@ -156,13 +148,13 @@ def key_profile(lines: DataFrame) -> DataFrame:
     """How many of a shard's JSON objects have each top-level key with each type of value."""
     entries = F.explode(with_null(F.map_entries("record"))).alias("entry")
     counts = materialize(
-        _with_record(lines, "map<string, variant>")
+        with_member_types(lines)
         .where(F.col("record").isNotNull())
         .select("shard", entries)
         .groupBy(
             "shard",
             F.col("entry.key").alias("key_name"),
-            json_type(F.col("entry.value")).alias("json_type"),
+            F.col("entry.value").alias("json_type"),
         )
         .agg(F.count("*").alias("line_count"))
     )

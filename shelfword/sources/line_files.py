@@ -3,7 +3,7 @@
 import struct
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfword.operators.lookup import Lookup
@@ -11,6 +11,7 @@ from shelfword.sources import files
 
 # Line ids are unique, so no more than this many lines are gathered into one piece of a file.
 PIECE_LINES = 2048
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _COMPRESSED = r"\.(zst|zstd|gz|deflate|lz4|snappy)\z"
 # The header of a zstd "skippable frame" with one byte of content, which decoders pass over.
 _SKIP_NEXT_BYTE = struct.pack("<II", 0x184D2A50, 1)
@@ -48,16 +49,24 @@ def export_lines(lines: DataFrame, name_column: str, folder: str, compress: bool
     Each file gets a subfolder. Pieces of a file are sorted, joined and compressed all over the
     cluster, since zstd frames may simply follow each other. The task that owns a file only streams
     the finished pieces into it.
+
+    Readers take a byte-order mark at the start of a file for its encoding's signature. A first line
+    that begins with one gets such a signature before it, and so is read back as it was.
     """
     in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))["line"]
     pieces = lines.groupBy(
         _subfolder(name_column).alias("lines"),
         (F.col("line_id") - F.pmod("line_id", F.lit(PIECE_LINES))).alias("piece"),
     ).agg(F.array_join(in_order, "\n").alias("content"))
+    is_marked = F.col("content").startswith(_BYTE_ORDER_MARK)
+    signed = F.when(is_marked, F.concat(F.lit(_BYTE_ORDER_MARK), "content"))
+    pieces = pieces.withColumn("signed", signed)
     if compress:
-        frames = F.arrow_udf(_zstd_frames, "binary")("content")
-        pieces = pieces.withColumn("content", frames.cast("string"))
-    ordered = pieces.repartition("lines").sortWithinPartitions("lines", "piece").drop("piece")
+        frames = F.arrow_udf(_zstd_frames, "binary")
+        pieces = pieces.withColumns({n: frames(n).cast("string") for n in ("content", "signed")})
+    is_first = F.row_number().over(Window.partitionBy("lines").orderBy("piece")) == 1
+    pieces = pieces.withColumn("content", F.coalesce(F.when(is_first, F.col("signed")), "content"))
+    ordered = pieces.sortWithinPartitions("lines", "piece").select("lines", "content")
     ordered.write.partitionBy("lines").text(folder, "none", lineSep="\n")
     if compress:
         files.add_suffix(lines.sparkSession, f"{folder}/lines=*/part-*.txt", ".zst")
@@ -82,6 +91,8 @@ def _zstd_frames(pieces: pa.Array) -> pa.Array:
 
     The writer puts a line break after each value. That byte becomes a frame to be skipped.
     """
-    texts = (piece.as_buffer().to_pybytes() + b"\n" for piece in pieces)
-    frames = [pa.compress(text, "zstd", asbytes=True) + _SKIP_NEXT_BYTE for text in texts]
+    frames = [
+        None if text is None else pa.compress(text + b"\n", "zstd", asbytes=True) + _SKIP_NEXT_BYTE
+        for text in pieces.cast(pa.binary()).to_pylist()
+    ]
     return pa.array(frames, pa.binary())

@@ -41,7 +41,9 @@ def expected(line: str) -> tuple:
     if isinstance(colors, list) and not all(isinstance(color, str) for color in colors):
         return ("bad_colors",)
     title = record.get("imt_name") or record.get("name") or ""
-    if not isinstance(title, str):
+    if isinstance(title, float):
+        title = repr(title)
+    elif not isinstance(title, str):
         title = json.dumps(title, ensure_ascii=False, separators=(",", ":"))
     # Half of a surrogate pair has no UTF-8 form, and is stored as a question mark.
     title = title.encode(errors="replace").decode()

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import operator
 
 import pytest
 import zstandard
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfword.errors import JobError, MissingInputError
+from shelfword.functions import json_values
 from shelfword.operators import feed
 from shelfword.plans.ingest import IngestReport, ingest, ingest_first_records
 from shelfword.schemas import PRODUCT_COLUMNS
@@ -66,6 +68,11 @@ OUTCOMES = {
     ),
     '{"id":9007199254740993,"feedbacks":1e3}': product(sku_id=2**53 + 1, feedbacks=1000),
     '{"NAME":"x","seller":{"id":16,"name":"y"},"brand":"false"}': product(brand="false"),
+    f'{{"name":{"1" * 40},"brand":12345678.5e1,"description":1e-7}}': product(
+        raw_title="1" * 40, brand="123456785.0", description="0.0000001"
+    ),
+    '{"id":1e999,"rating":"1e999","feedbacks":1e99999}': product(rating=None, feedbacks=None),
+    '{"rating":-1e999}': product(rating=None),
 }
 ACCEPTED = [outcome for outcome in OUTCOMES.values() if isinstance(outcome, tuple)]
 
@@ -121,6 +128,48 @@ def test_bad_bytes_and_windows_line_ends_do_not_stop_the_job(spark, tmp_path, ta
     assert ingest(spark, str(tmp_path / "bad.zst"), table) == IngestReport(2, 1)
 
 
+BEYOND_LIMITS = {
+    "long string": lambda: f'"x":"{"a" * 20_000_001}"',
+    "long key": lambda: f'"{"k" * 50_001}":1',
+    "long number": lambda: f'"x":{"1" * 5000}',
+    "deep lists": lambda: f'"x":{"[" * 50_000}"]"{"]" * 50_000}',
+    "deep objects": lambda: '"x":' + '{"a":' * 1500 + "1" + "}" * 1500,
+}
+
+
+@pytest.mark.parametrize("kind", BEYOND_LIMITS)
+def test_valid_lines_of_any_size_or_depth_are_accepted(spark, kind):
+    member = BEYOND_LIMITS[kind]()
+    lines = feed_frame(spark, [f'{{"id":1,{member},"name":"а"}}', f'{{"id":1,{member[:-1]},}}'])
+    parsed = feed.parse_lines(lines).orderBy("line_id").select("sku_id", "raw_title", "reason")
+    assert tuples(parsed) == [(1, "а", None), (None, None, "invalid_json")]
+    assert feed.key_profile(lines).count() == 3
+
+
+def test_good_lines_are_parsed_in_the_jvm_and_no_setting_is_changed(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "_load", operator.neg)
+    assert tuples(feed.feed_products(feed_frame(spark, [FULL_RECORD]))) == [OUTCOMES[FULL_RECORD]]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_byte_order_mark_signs_a_file_but_spoils_a_line(spark, tmp_path, table):
+    marked = '\N{BYTE ORDER MARK}{"id":1}'
+    assert ingest(spark, write_shard(tmp_path / "signed.zst", [marked]), table).accepted == 1
+    lines = feed_frame(spark, [marked] * (PIECE_LINES + 1))
+    write_shards(lines, str(tmp_path / "archive"))
+    assert ingest(spark, str(tmp_path / "archive"), table).accepted == 0
+    for source in (lines, read_shards(spark, str(tmp_path / "archive"))):
+        rejected = feed.rejected_lines(source).groupBy("line").count()
+        assert tuples(rejected) == [(marked, PIECE_LINES + 1)]
+
+
+def test_the_default_limit_ranks_nothing_but_ids(spark, table, monkeypatch):
+    ranked, top_k = [], feed.top_k
+    monkeypatch.setattr(feed, "top_k", lambda *given: ranked.append(given[0]) or top_k(*given))
+    assert ingest_first_records(feed_frame(spark, ["{}", "bad", "{}"]), table)[1] == 2
+    assert [rows.columns for rows in ranked] == [["shard", "line_id"]]
+
+
 def test_an_empty_shard_gives_an_empty_table(spark, tmp_path, table):
     assert ingest(spark, write_shard(tmp_path / "empty.zst", []), table) == IngestReport(0, 0)
     assert read_product_table(spark, table).isEmpty()
