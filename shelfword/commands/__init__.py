@@ -1,10 +1,13 @@
 """The subcommands of the command line."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from shelfword.plans.refresh import saved_stop_words
+from shelfword.sources.stop_lists import read_stop_words
+
 Command = Callable[[SparkSession, Namespace], None]
 NewParser = Callable[..., ArgumentParser]
 
@@ -24,3 +27,9 @@ def add_stop_words(command: ArgumentParser) -> None:
         metavar="PATH",
         help="a .parquet table or a file with a word per line; by default Spark's Russian list",
     )
+
+
+def index_stop_words(spark: SparkSession, args: Namespace) -> Sequence[str]:
+    """The stop list that was asked for, else that of the index, else the default."""
+    saved = None if args.stop_words else saved_stop_words(spark, args.index)
+    return read_stop_words(spark, args.stop_words) if saved is None else saved

@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfword import schemas
-from shelfword.commands import NewParser, add_command, add_stop_words
+from shelfword.commands import NewParser, add_command, add_stop_words, index_stop_words
 from shelfword.config import ClusterSettings
 from shelfword.execution import spread
 from shelfword.operators.feed import feed_products
@@ -18,6 +18,7 @@ from shelfword.sources.product_table import read_product_table, write_product_ta
 from shelfword.sources.shards import read_shards
 from shelfword.sources.stop_lists import read_stop_words
 from shelfword.sources.tables import read_parquet, typed_phrases, write_parquet
+from shelfword.sources.versions import Version
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -96,18 +97,21 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Add a product table or new shards to a category index that is kept up to date."""
+    """Add a product table or new shards to an index without rebuilding it, or start a new one."""
     if args.shards:
         records = feed_products(read_shards(spark, args.shards))
     else:
         records = read_product_table(spark, args.table)
-    stop_words = read_stop_words(spark, args.stop_words)
-    lists = refresh.refresh_category_index(records, args.state, stop_words)
-    if args.export:
-        IndexFolder(spark, args.export).write("category_keywords", lists)
+    lists = refresh.refresh_category_index(records, args.index, index_stop_words(spark, args))
     print(f"The index has {lists.count()} categories")
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of an index or updated table that only its earlier versions need."""
+    for folder in Version.latest(spark, args.state).unused_folders():
+        print(folder)
+
+
 def _refit(spark: SparkSession, args: Namespace) -> None:
     """Continue a saved model on a changed product table, and write the products' new labels."""
     labelled = clustering.refit_model(read_product_table(spark, args.table), args.model)
@@ -146,13 +150,13 @@ def register(new_parser: NewParser) -> None:
         asked.add_argument("--phrases", metavar="PATH", help="Parquet table of query_id and phrase")
         asked.add_argument("--phrase", action="append", help="one phrase; may be repeated")
 
-    refreshing = add_command(new_parser, "refresh", _refresh, "state")
+    refreshing = add_command(new_parser, "refresh", _refresh, "index")
     records = refreshing.add_mutually_exclusive_group(required=True)
     records.add_argument("--table", metavar="PATH")
     records.add_argument("--shards", metavar="PATH")
-    refreshing.add_argument("--export", metavar="INDEX", help="replace this index's category table")
     for command in (building, running, refreshing):
         add_stop_words(command)
 
     add_command(new_parser, "refit", _refit, "table", "model", "output")
     add_command(new_parser, "reindex", _reindex, "table", "index")
+    add_command(new_parser, "list-unused", _unused, "state")

@@ -5,11 +5,10 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfword import schemas
-from shelfword.commands import NewParser, add_command, add_stop_words
+from shelfword.commands import NewParser, add_command, add_stop_words, index_stop_words
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.plans.recommend import load_recommender
 from shelfword.sources.index_folder import IndexFolder
-from shelfword.sources.stop_lists import read_stop_words
 from shelfword.streaming import clusters, feed, phrases
 from shelfword.streaming.runner import read_stream
 
@@ -35,9 +34,9 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Keep a category index current from arriving feed lines."""
-    lines, stop_words = _lines(spark, args), read_stop_words(spark, args.stop_words)
-    feed.category_index_stream(lines, args.state, stop_words, every=args.every).awaitTermination()
+    """Keep an index current from arriving feed lines."""
+    lines, stop_words = _lines(spark, args), index_stop_words(spark, args)
+    feed.category_index_stream(lines, args.index, stop_words, every=args.every).awaitTermination()
 
 
 def _label(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +68,7 @@ def register(new_parser: NewParser) -> None:
     jobs = {
         "stream-ingest": (_ingest, "output"),
         "stream-upsert": (_upsert, "state"),
-        "stream-index": (_index, "state"),
+        "stream-index": (_index, "index"),
         "stream-label": (_label, "model", "output"),
         "stream-centres": (_centres, "model"),
         "stream-recommend": (_recommend, "index", "output"),

@@ -40,14 +40,9 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), "")
 
 
-def keywords(text: Column | str, stop_words: Sequence[str]) -> Column:
-    """The lowercased words of a text without their non-letters, minus stop words.
-
-    Order, repeats and short words are kept. ``stop_words`` must be in lower case.
-    """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    tokens = F.split(F.regexp_replace(lowered, _NOISE, ""), _GAP)
-    return F.filter(tokens, lambda token: ~token.isin("", *stop_words))
+def letter_runs(text: Column | str) -> Column:
+    """The lowercased words of a text without their non-letters, which may leave some empty."""
+    return F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NOISE, ""), _GAP)
 
 
 def any_of(endings: Sequence[str]) -> str:

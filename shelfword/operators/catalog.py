@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfword.execution import materialize
 from shelfword.functions.text import empty_as_null
-from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import grouped_by_text
 from shelfword.schemas import PRODUCT_COLUMNS, PRODUCT_KEY
 
@@ -50,14 +49,11 @@ def deduplicate(products: DataFrame, through: str = "colors") -> DataFrame:
     return first_rows(categorised(products), through).drop("row_count")
 
 
-def signed_changes(stored: DataFrame, challengers: DataFrame) -> DataFrame:
+def signed_changes(holders: DataFrame, challengers: DataFrame) -> DataFrame:
     """How deduplicated new rows change a catalog: ``sign`` is 1 for rows that enter, else -1.
 
-    ``stored`` needs the same columns, but may hold several rows of a product. Only its rows for
-    the challenged products are shuffled, as long as those are few.
+    ``holders`` are the catalog's rows for the challenged products, of which each may have several.
     """
-    challengers = materialize(challengers)
-    holders = Lookup(challengers.select(*PRODUCT_KEY), *PRODUCT_KEY).join(stored, "semi")
     details = [name for name in PRECEDENCE if name in challengers.columns]
     entries = holders.select(*PRODUCT_KEY, precedence(details).alias("old")).unionByName(
         challengers.select(*PRODUCT_KEY, precedence(details).alias("new")), allowMissingColumns=True

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shelfword.config import ClusterSettings, KeywordSettings
 from shelfword.execution import materialize
-from shelfword.functions import text
 from shelfword.functions.arrays import array_sum, once, sum_of_squares
 from shelfword.functions.vectors import most_similar_centre, nearest_centre
 from shelfword.model import ClusterModel
@@ -21,9 +20,9 @@ from shelfword.operators.features import (
     group_totals,
     with_term_counts,
 )
-from shelfword.operators.keywords import cluster_index, with_keywords
+from shelfword.operators.keywords import add_keywords, cluster_index, with_keywords
 from shelfword.operators.kmeans import fit_many
-from shelfword.operators.lookup import Lookup
+from shelfword.operators.lookup import Lookup, join_null_safe
 from shelfword.operators.ranking import most_frequent, top_k
 from shelfword.schemas import PRODUCT_KEY
 
@@ -51,12 +50,20 @@ def label_phrases(phrases: DataFrame, model: ClusterModel) -> DataFrame:
 
     Phrases are far shorter than products, so their direction says more than their distance.
     """
-    keyworded = phrases.withColumn("keywords", text.keywords("phrase", model.stop_words))
-    vectors = with_term_counts(keyworded, len(model.idf))
+    vectors = with_term_counts(add_keywords(phrases, "phrase", model.stop_words), len(model.idf))
     labelled = vectors.withColumn("_similar", most_similar_centre(model.centres, model.idf))
     return labelled.select(*phrases.columns, "_similar.*")
 
 
+def label_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The new clustered products, each with its ``status``: new, the same or changed."""
+    values = F.struct("sku_id", "cluster_id")
+    paired = join_null_safe(new, old.select(*PRODUCT_KEY, values.alias("old")), PRODUCT_KEY, "left")
+    status = F.when(F.isnull("old"), "new").when(F.col("old") == values, "same")
+    marked = paired.withColumn("status", status.otherwise("changed"))
+    return marked.select(*PRODUCT_KEY, "sku_id", "cluster_id", "status")
+
+
 def centre_table(spark: SparkSession, model: ClusterModel) -> DataFrame:
     """The model's centres in long form: a row per cluster and bucket."""
     clusters, buckets = np.indices(model.centres.shape, np.int32).reshape(2, -1)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.config import KeywordSettings
-from shelfword.execution import materialize
+from shelfword.execution import materialize, stored
 from shelfword.functions.arrays import array_sum
 from shelfword.operators.catalog import categorised, deduplicate
 from shelfword.operators.lookup import Lookup
@@ -50,8 +50,10 @@ def top_keywords(
     """Each category's most frequent keywords, in memory that doesn't grow with its vocabulary.
 
     Counts are off by at most ``error`` times ``category_occurrences``. A sketch names only words
-    that stand out above that error; a category where too few do is counted exactly instead.
+    that stand out above that error; a category where too few do is counted exactly instead, from
+    the same stored keywords.
     """
+    keyworded = stored(keyworded.select("category", "keywords"))
     words = keyworded.select("category", F.explode_outer("keywords").alias("word"))
     words = words.where(F.length("word") >= settings.min_length)
     size = settings.list_size

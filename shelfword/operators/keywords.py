@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +17,31 @@ from shelfword.operators.catalog import (
     first_rows,
     signed_changes,
 )
+from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import in_rank_order, top_k
+from shelfword.schemas import PRODUCT_KEY
+
+
+def add_keywords(
+    rows: DataFrame, source: Column | str, stop_words: Sequence[str], name: str = "keywords"
+) -> DataFrame:
+    """Add the lowercased words of a text without their non-letters, minus stop words.
+
+    Order, repeats and short words are kept. ``stop_words`` must be in lower case.
+    """
+    remover = StopWordsRemover(
+        inputCol="_runs", outputCol=name, stopWords=["", *stop_words], caseSensitive=True
+    )
+    return remover.transform(rows.withColumn("_runs", text.letter_runs(source))).drop("_runs")
+
+
+def full_text() -> Column:
+    return F.concat_ws(" ", "raw_title", "description")
 
 
 def with_keywords(products: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Replace ``description`` by ``keywords``: those of the title, then of the description."""
-    full_text = F.concat_ws(" ", "raw_title", "description")
-    return products.withColumn("keywords", text.keywords(full_text, stop_words)).drop("description")
+    return add_keywords(products, full_text(), stop_words).drop("description")
 
 
 def keyworded_catalog(products: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -163,7 +182,9 @@ def index_before_and_after(
         return materialize(count_words(keyworded_catalog(products, stop_words), by, settings))
 
     def count_changes() -> DataFrame:
-        changes = signed_changes(categorised(products), deduplicate(records, through="description"))
+        challengers = materialize(deduplicate(records, through="description"))
+        challenged = Lookup(challengers.select(*PRODUCT_KEY), *PRODUCT_KEY)
+        changes = signed_changes(challenged.join(categorised(products), "semi"), challengers)
         return materialize(count_words(with_keywords(changes, stop_words), by, settings, "sign"))
 
     counts, deltas = concurrently(products.sparkSession, count_catalog, count_changes)

@@ -7,6 +7,7 @@ leave the executors, and a crowded cluster is no more work than an empty one. Se
 share their passes over the data.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,15 +20,21 @@ from pyspark.sql import functions as F
 from shelfword.config import ClusterSettings
 from shelfword.errors import UnusableInputError
 from shelfword.execution import cached, concurrently
-from shelfword.functions.arrays import sum_of_squares
-from shelfword.functions.vectors import NEGLIGIBLE_DISTANCE, dense_rows, slices
+from shelfword.functions.centres import condense
+from shelfword.functions.vectors import NEGLIGIBLE_DISTANCE, dense_rows, nearest_centre, slices
 from shelfword.model import ClusterModel
 from shelfword.operators.features import VECTOR_COLUMNS, Features, group_totals
+from shelfword.schemas import PRODUCT_KEY
+
+log = logging.getLogger(__name__)
 
 # With more tasks than this, their totals are added up by a shuffle before they are collected.
 MAX_COLLECTED_TASKS = 64
-# A fit has settled if one more iteration lowers its cost by no more than this share.
-SETTLED_GAIN = 0.01
+# A seeded fit ends when its next move would gain less than the first share of its cost. If it runs
+# out of moves while the next would gain more than the second, it is reported as unsettled.
+WORTHWHILE_GAIN, SETTLED_GAIN = 0.001, 0.01
+# A start draws this many vectors per centre in each of so many passes.
+DRAWS_PER_CENTRE, DRAWING_PASSES = 3, 3
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,7 +62,7 @@ class Assignment:
     def cost_of_one_centre(self) -> float:
         """The sum of all squared distances to the overall mean."""
         total = self.sums.sum(axis=0)
-        return max(float(self.squared_norms.sum() - total @ total / self.sizes.sum()), self.cost)
+        return max(float(self.squared_norms.sum() - total @ total / self.sizes.sum()), 0.0)
 
 
 def _task_totals(
@@ -71,6 +78,7 @@ def _task_totals(
         for _, vectors in slices(batch["buckets"], batch["counts"], idf):
             for centres, total in zip(centre_sets, totals):
                 labels, distances = vectors.nearest(centres)
+                distances[distances < NEGLIGIBLE_DISTANCE] = 0
                 cells = labels[vectors.rows] * width + vectors.buckets
                 sums = np.bincount(cells, vectors.counts, centres.size)
                 total[:, :width] += sums.reshape(centres.shape)
@@ -114,56 +122,48 @@ class VectorSet:
             for centres, total in zip(centre_sets, np.split(totals, ends[:-1]))
         ]
 
-    def iterate(self, starts: Sequence[np.ndarray], moves: int) -> list[list[Assignment]]:
-        """For each start, its assignment before and after each of up to ``moves`` moves.
-
-        A history ends early once its centres no longer move.
-        """
-        histories = [[assignment] for assignment in self.assign(starts)]
-        for _ in range(moves):
-            moving = [history for history in histories if not _is_fixed(history[-1])]
-            if not moving:
+    def settle(self, starts: Sequence[np.ndarray], moves: int) -> list[Assignment]:
+        """Move each start up to ``moves`` times, for as long as a move is worthwhile."""
+        fits = self.assign(starts)
+        moving = range(len(fits))
+        for made in range(moves + 1):
+            if not (moving := [number for number in moving if not _is_fixed(fits[number])]):
                 break
-            moved = self.assign([history[-1].means() for history in moving])
-            for history, assignment in zip(moving, moved):
-                history.append(assignment)
-        return histories
-
-    def seeded_start(self, k: int, seed: int) -> np.ndarray:
-        """Up to ``k`` different vectors, drawn with chances that grow with their squared length.
-
-        Sparse vectors are nearly orthogonal, so this is close to the k-means++ rule, but needs
-        one pass. Each vector's ticket is a hash of its content, and the lowest tickets win.
-        """
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *VECTOR_COLUMNS), 11) + 1) / 2**53
-        tickets = self.rows.withColumn("ticket", -F.log(uniform) / (1 + sum_of_squares("counts")))
-        drawn: dict[bytes, np.ndarray] = {}
-        remaining = tickets
-        while len(drawn) < k:
-            page = remaining.orderBy("ticket").limit(4 * k).toArrow()
-            for vector in dense_rows(page, self.idf):
-                drawn.setdefault(vector.tobytes(), vector)
-            if page.num_rows < 4 * k:
-                break
-            remaining = tickets.where(F.col("ticket") > page["ticket"][-1].as_py())
-        return np.array(list(drawn.values())[:k])
+            trials = dict(zip(moving, self.assign([fits[number].means() for number in moving])))
+            moving = []
+            for number, trial in trials.items():
+                gain = 1 - trial.cost / fits[number].cost if fits[number].cost else 0
+                if made < moves and gain > WORTHWHILE_GAIN:
+                    fits[number] = trial
+                    moving.append(number)
+                elif gain > SETTLED_GAIN:
+                    log.warning("A fit hasn't settled: one more move would gain %.1f%%", 100 * gain)
+        return fits
 
 
 def _is_fixed(assignment: Assignment) -> bool:
     return np.array_equal(assignment.means(), assignment.centres)
 
 
-def last_settled(history: Sequence[Assignment]) -> Assignment:
-    """The latest assignment that is known to have settled, or the very last if none is.
+def draw_candidates(rows: DataFrame, idf: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Distinct vectors to choose ``k`` centres from, by k-means|| (Bahmani et al., 2012).
 
-    Cost can fall sharply after many quiet iterations, when a centre breaks away to a few very long
-    texts; so centres count as settled only once the next iteration has been seen.
+    The first pass draws evenly, and each later one with chances in proportion to the squared
+    distance from all earlier draws. A row's ticket is a hash of the seed, the pass and its
+    ``identity``, and the lowest tickets win, so partitioning and retries change nothing.
     """
-    if not _is_fixed(history[-1]):
-        for before, after in reversed(list(zip(history, history[1:]))):
-            if before.cost - after.cost <= SETTLED_GAIN * before.cost:
-                return before
-    return history[-1]
+    candidates, passes = np.empty((0, len(idf))), 0
+    while passes < DRAWING_PASSES or len(candidates) < k:
+        chance = nearest_centre(candidates, idf)["squared_distance"] if passes else F.lit(1.0)
+        hashed = F.xxhash64(F.lit(seed), F.lit(passes), "identity")
+        ticket = F.try_divide(-F.log((F.shiftrightunsigned(hashed, 11) + 1) / 2**53), chance)
+        tickets = rows.select(*VECTOR_COLUMNS, ticket.alias("ticket"))
+        winners = tickets.orderBy(F.asc_nulls_last("ticket")).limit(DRAWS_PER_CENTRE * k)
+        if not (drawn := winners.toArrow().drop_null()):
+            break
+        candidates = np.unique(np.vstack([candidates, dense_rows(drawn, idf)]), axis=0)
+        passes += 1
+    return candidates
 
 
 def category_start(vectors: DataFrame, idf: np.ndarray, k: int) -> np.ndarray:
@@ -185,28 +185,17 @@ def fit_many(
 ) -> list[Assignment]:
     """One seeded fit for each ``(k, seed)``. Too few distinct vectors give fewer centres.
 
-    A drawn start can be unlucky. A fit that ends up costlier than simply taking the means of the
-    ``k`` largest categories is made again from those, so no result is worse than they are.
+    The start is condensed from the means and sizes of the groups around the seed's candidates.
     """
     _require_vectors(features.vectors)
     counts, seeds = (sorted(set(values)) for values in zip(*trials))
-    with cached(features.vectors.select("category", *VECTOR_COLUMNS)) as rows:
+    identity = F.xxhash64(*PRODUCT_KEY).alias("identity")
+    with cached(features.vectors.select(identity, *VECTOR_COLUMNS)) as rows:
         vectors = VectorSet(rows, features.idf)
-        draws = {seed: vectors.seeded_start(counts[-1], seed) for seed in seeds}
-
-        def settle(starts: list[np.ndarray]) -> list[Assignment]:
-            return [last_settled(history) for history in vectors.iterate(starts, max_iterations)]
-
-        def measure_categories() -> dict[int, Assignment]:
-            means = category_start(rows, features.idf, counts[-1])
-            return dict(zip(counts, vectors.assign([means[:k] for k in counts])))
-
-        drawn_fits = partial(settle, [draws[seed][:k] for k, seed in trials])
-        fits, yardsticks = concurrently(rows.sparkSession, drawn_fits, measure_categories)
-        for number, (k, seed) in enumerate(trials):
-            if fits[number].cost > yardsticks[k].cost + NEGLIGIBLE_DISTANCE:
-                (fits[number],) = settle([np.vstack([yardsticks[k].centres, draws[seed]])[:k]])
-    return fits
+        draws = [partial(draw_candidates, rows, features.idf, counts[-1], seed) for seed in seeds]
+        groups = dict(zip(seeds, vectors.assign(concurrently(rows.sparkSession, *draws))))
+        starts = [condense(groups[seed].means(), groups[seed].sizes, k, seed) for k, seed in trials]
+        return vectors.settle(starts, max_iterations)
 
 
 def fit(features: Features, settings: ClusterSettings = ClusterSettings()) -> Assignment:
@@ -217,8 +206,13 @@ def fit(features: Features, settings: ClusterSettings = ClusterSettings()) -> As
 def fit_from(features: Features, centres: np.ndarray, iterations: int) -> Assignment:
     """Move the given centres ``iterations`` times; they keep their numbers."""
     with cached(features.vectors.select(*VECTOR_COLUMNS)) as rows:
-        (history,) = VectorSet(rows, features.idf).iterate([centres], iterations)
-    return history[-1]
+        vectors = VectorSet(rows, features.idf)
+        (fitted,) = vectors.assign([centres])
+        for _ in range(iterations):
+            if _is_fixed(fitted):
+                break
+            (fitted,) = vectors.assign([fitted.means()])
+    return fitted
 
 
 def fit_from_categories(

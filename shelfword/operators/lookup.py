@@ -13,6 +13,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 # A hot key is cut into pieces this many times smaller than a shuffle partition's fair share, since
 # pieces are placed by hash and only many small ones even out.
 PIECES_PER_PARTITION = 16
+# Up to this many keys are spelled out in a filter that a Parquet scan can use to skip rows.
+MAX_FILTER_KEYS = 200
 
 
 class Lookup:
@@ -26,7 +28,8 @@ class Lookup:
         self.table = materialize(table)
         self.keys = keys
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = measured_bytes(self.table) < int(limit)
+        self._rows, size = measure(self.table)
+        self.is_small = size < int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, semi or anti."""
@@ -34,12 +37,33 @@ class Lookup:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         return _salted_join(rows, self.table, self.keys, how)
 
-
-def measured_bytes(table: DataFrame) -> int:
-    """About what all rows take in a hash table: their length as text, plus some overhead."""
+    def scan_filter(self) -> Column:
+        """A condition that all matching rows meet. It is selective only if the keys are few."""
+        condition = F.lit(True)
+        if self._rows <= MAX_FILTER_KEYS:
+            for key, values in self.table.select(*self.keys).toArrow().to_pydict().items():
+                listed = F.col(key).isin(*set(values) - {None})
+                condition &= listed | F.isnull(key) if None in values else listed
+        return condition
+
+    def fetch(self, parquet: DataFrame) -> DataFrame:
+        """The matching rows of a Parquet scan, of which a probe reads the key columns alone.
+
+        The other columns are read only from the files that hold a match. Their names are collected,
+        which are no more than the scan has listed already.
+        """
+        file, candidates = F.col("_metadata.file_path"), parquet.where(self.scan_filter())
+        probed = self.join(candidates.select(*self.keys, file.alias("_file")), "semi")
+        names = [name for (name,) in probed.select("_file").distinct().collect()]
+        return self.join(candidates.where(file.isin(*names)), "semi")
+
+
+def measure(table: DataFrame) -> tuple[int, int]:
+    """The rows, and about the bytes they take in a hash table: their text plus some overhead."""
     text = F.struct(*table.columns).cast("string")
     overhead = 48 + 8 * len(table.columns)
-    return table.agg(F.sum(F.octet_length(text) + overhead)).first()[0] or 0
+    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(text) + overhead)).first()
+    return rows, size or 0
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -23,7 +23,7 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Order, k: int, rank: str) -
         numbered = rows.withColumn(rank, F.row_number().over(window))
     else:
         numbered = row_numbers(rows, by, order, rank)
-    return numbered.where(F.col(rank) <= k)
+    return numbered.where(F.col(rank) <= k).withColumn(rank, F.col(rank).cast("int"))
 
 
 def row_numbers(rows: DataFrame, by: Sequence[str], order: Order, rank: str) -> DataFrame:
@@ -44,6 +44,22 @@ def row_numbers(rows: DataFrame, by: Sequence[str], order: Order, rank: str) ->
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(rank))
 
 
+def running_totals(rows: DataFrame, by: Sequence[str], order: Order, value: str) -> DataFrame:
+    """Add ``running_total``: the sum of ``value`` up to each row of its group, however large.
+
+    As in ``row_numbers``, a large group spans many ranges, and each is summed by itself.
+    """
+    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    placed = materialize(ranges)
+    runs = placed.groupBy(*by, "_range").agg(F.sum(value).alias("_sum"))
+    earlier = F.sum("_sum").over(Window.partitionBy(*by).orderBy("_range")) - F.col("_sum")
+    offsets = Lookup(runs.select(*by, "_range", earlier.alias("_offset")), *by, "_range")
+    in_range = Window.partitionBy(*by, "_range").orderBy(*order)
+    so_far = F.sum(value).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = (F.col("_offset") + so_far).alias("running_total")
+    return offsets.join(placed).select(*rows.columns, total)
+
+
 def grouped_by_text(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """A faster ``groupBy(by).agg(...)`` for text keys and aggregates that pick a row.
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.config import CopySettings
-from shelfword.execution import concurrently, materialize
+from shelfword.execution import concurrently, materialize, stored
 from shelfword.functions import seo_copy
 from shelfword.operators.clusters import modal_clusters
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.scoring import CategoryScorer
-from shelfword.operators.title_search import match_titles, title_words
+from shelfword.operators.title_search import clustered_title_words, in_categories, match_titles
 from shelfword.schemas import PRODUCT_KEY, RECOMMENDATIONS
 
 
@@ -48,9 +48,14 @@ def _without_cluster(rows: DataFrame) -> DataFrame:
 
 
 class ClusterFinder:
-    """Gives a placed phrase the cluster of a product with a similar title, or the usual one."""
+    """Gives a placed phrase the cluster of a product with a similar title, or the usual one.
 
-    def __init__(self, clustered: DataFrame, cluster_keywords: DataFrame | None):
+    ``titles`` are the stored title words of the clustered products, if the index has them.
+    """
+
+    def __init__(
+        self, clustered: DataFrame, cluster_keywords: DataFrame | None, titles: DataFrame | None
+    ):
         def prepare_keywords() -> Lookup | None:
             if cluster_keywords is None:
                 return None
@@ -58,14 +63,16 @@ class ClusterFinder:
 
         self._titles, self._usual, self._keywords = concurrently(
             clustered.sparkSession,
-            lambda: materialize(title_words(clustered, ["sku_id", "raw_title", "cluster_id"])),
+            lambda: stored(clustered_title_words(clustered)) if titles is None else titles,
             lambda: Lookup(modal_clusters(clustered), "category"),
             prepare_keywords,
         )
 
     def add_cluster(self, placed: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``cluster_keywords`` to ``(query_id, phrase, category)``."""
-        matched = self._usual.join(match_titles(materialize(placed), self._titles), "left")
+        placed = materialize(placed)
+        titles = in_categories(self._titles, placed)
+        matched = self._usual.join(match_titles(placed, titles), "left")
         rows = matched.withColumn("cluster_id", F.coalesce("product.cluster_id", "cluster_id"))
         if self._keywords is None:
             return _without_cluster_keywords(rows)

@@ -1,69 +1,107 @@
 """Categories with the most similar keyword lists, found exactly without comparing all pairs.
 
-A generic word can be on the lists of most categories, so joining lists on their words would be
-quadratic. Instead each category joins a bounded number of small circles:
+Sort each list from its rarest word to its most common, and let two categories meet at the rarest
+word they share. All they share then lies in the tails of their lists from that word on. So:
 
-* one for each rare word on its list, where all of the word's few categories meet;
-* one for each subset of the common words on its list, where only the first few names of each list
-  length are shown to the others.
+* Categories with the same tail and list length look alike from there, and only the first few by
+  name can be among anyone's closest. A word on most lists leaves few tails; equal lists leave one.
+* A tail bounds the overlap that its word can bring. Words are visited from rare to common, and a
+  category drops out once its last place beats that bound.
 
-That loses nothing. If B shares only common words with A and isn't shown in the circle of exactly
-those words, then enough categories share at least as much with A, have lists as long as B's and
-come before it by name, so B can't be among A's closest.
+Tails are compared as blocks of a matrix product, and a block returns only each row's best.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import materialize
+from shelfword.operators.blocks import paired_blocks
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import top_k
 
-
-def _subsets(words: Column) -> Column:
-    """All non-empty subsets of a short sorted list."""
-
-    def extend(subsets: Column, word: Column) -> Column:
-        longer = F.transform(subsets, lambda subset: F.array_append(subset, word))
-        return F.concat(subsets, longer, F.array(F.array(word)))
-
-    return F.aggregate(words, F.array().cast("array<array<string>>"), extend)
+BLOCK_ROWS = 1024
+# Each pass takes in words that are on up to this many times more lists than those before.
+PASS_GROWTH = 32
+_PAIRS = "category string, related_category string, shared_words int, overlap double"
 
 
 def related_categories(index: DataFrame, places: int = 5, rare_lists: int = 64) -> DataFrame:
     """For each category of an index, the ``places`` others with the highest Jaccard overlap.
 
-    A word is rare if it is on at most ``rare_lists`` lists. That affects only the speed.
+    The first pass takes the words on at most ``rare_lists`` lists. That affects only the speed.
     """
-    lists = materialize(index.select("category", "top_keywords"))
-    entries = lists.withColumn("word", F.explode("top_keywords"))
-    common = entries.groupBy("word").count().where(F.col("count") > rare_lists)
-    marked = Lookup(common, "word").join(entries, "left")
-    is_common = F.col("count").isNotNull()
-
-    by_rare_word = marked.where(~is_common).select(*lists.columns, F.array("word").alias("circle"))
-    by_common_words = (
-        marked.where(is_common)
-        .groupBy(*lists.columns)
-        .agg(F.sort_array(F.collect_list("word")).alias("common_words"))
-        .select(*lists.columns, F.explode(_subsets(F.col("common_words"))).alias("circle"))
-    )
-    sized = by_common_words.withColumn("length", F.size("top_keywords"))
+    tails = materialize(_tails(materialize(index.select("category", "top_keywords"))))
     # One more than is asked for, since a category may find itself among them.
-    first_names = top_k(sized, ["circle", "length"], ["category"], places + 1, "place")
-    shown = by_rare_word.unionByName(first_names.drop("length", "place")).withColumnsRenamed(
-        {"category": "related_category", "top_keywords": "related_keywords"}
-    )
+    shown = materialize(top_k(tails, ["tail", "length"], ["category"], places + 1, "place"))
+    shown_counts = shown.groupBy("word", "lists").agg(F.count("*").alias("shown"))
+    words = Lookup(shown_counts, "word", "lists")
+    most_lists = words.table.agg(F.max("lists")).first()[0] or 0
 
-    shared = F.size(F.array_intersect("top_keywords", "related_keywords"))
-    overlap = shared / (F.size("top_keywords") + F.size("related_keywords") - shared)
-    pairs = (
-        Lookup(shown, "circle")
-        .join(by_rare_word.unionByName(by_common_words))
-        .where(F.col("category") != F.col("related_category"))
-        .withColumns({"shared_words": shared, "overlap": overlap})
-        .select("category", "related_category", "shared_words", "overlap")
-        .distinct()
-    )
-    closest = top_k(pairs, ["category"], [F.desc("overlap"), "related_category"], places, "place")
+    closest = index.sparkSession.createDataFrame([], f"{_PAIRS}, place int")
+    visited, reach = 1, max(rare_lists, 2)
+    while visited < most_lists:
+        in_pass = F.col("lists").between(visited + 1, reach)
+        last_places = closest.where(F.col("place") == places).select("category", "overlap")
+        asking = tails.where(in_pass).join(last_places, "category", "left")
+        hopeful = asking.where(F.size("tail") / F.col("length") >= F.coalesce("overlap", F.lit(0)))
+        met = _meet(words.join(hopeful.drop("overlap")), words.join(shown.where(in_pass)), places)
+        closest = materialize(_best(met.unionByName(closest.drop("place")), places))
+        visited, reach = reach, reach * PASS_GROWTH
     return closest.select("category", "related_category", "place", "shared_words", "overlap")
+
+
+def _tails(lists: DataFrame) -> DataFrame:
+    """Per category and word that other lists have too: how many ``lists`` do, and its ``tail``."""
+    length = F.size("top_keywords").alias("length")
+    entries = lists.select("category", length, F.explode("top_keywords").alias("word"))
+    usage = entries.groupBy("word").agg(F.count("*").alias("lists")).where(F.col("lists") > 1)
+    # The list that is gathered here holds the words of one category.
+    rarest_first = F.sort_array(F.collect_list(F.struct("lists", "word"))).alias("words")
+    ordered = Lookup(usage, "word").join(entries).groupBy("category", "length").agg(rarest_first)
+    starts = ordered.select("*", F.posexplode("words").alias("skipped", "first"))
+    tail = F.slice("words.word", F.col("skipped") + 1, "length")
+    return starts.select("category", "length", "first.*", tail.alias("tail"))
+
+
+def _meet(asking: DataFrame, shown: DataFrame, places: int) -> DataFrame:
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        return _closest_in_block(left, right.sort_by("category"), places)
+
+    blocks = (F.ceil(F.col(rows) / BLOCK_ROWS) for rows in ("lists", "shown"))
+    return paired_blocks(asking, shown, ["word"], *blocks).applyInArrow(compare, _PAIRS)
+
+
+def _closest_in_block(asking: pa.Table, shown: pa.Table, places: int) -> pa.Table:
+    words = pc.unique(pc.list_flatten(shown["tail"]))
+
+    def incidence(side: pa.Table) -> np.ndarray:
+        columns = pc.index_in(pc.list_flatten(side["tail"]), words).fill_null(len(words))
+        matrix = np.zeros((len(side), len(words) + 1), np.float32)
+        matrix[pc.list_parent_indices(side["tail"]).to_numpy(), columns.to_numpy()] = 1
+        return matrix[:, :-1]
+
+    shared = (incidence(asking) @ incidence(shown).T).astype(np.int32)
+    itself = pc.index_in(asking["category"], shown["category"].combine_chunks()).fill_null(-1)
+    shared[itself.to_numpy()[:, None] == np.arange(len(shown))] = 0
+    overlaps = shared / (asking["length"].to_numpy()[:, None] + shown["length"].to_numpy() - shared)
+    best = np.argsort(-overlaps, axis=1, kind="stable")[:, :places]
+    rows, ranks = np.nonzero(np.take_along_axis(shared, best, axis=1))
+    others = best[rows, ranks]
+    return pa.table(
+        {
+            "category": asking["category"].take(rows),
+            "related_category": shown["category"].take(others),
+            "shared_words": shared[rows, others],
+            "overlap": overlaps[rows, others],
+        }
+    )
+
+
+def _best(pairs: DataFrame, places: int) -> DataFrame:
+    """A pair that meets again at a later word shares less there, so its maximum is the truth."""
+    measures = (F.max(name).alias(name) for name in ("shared_words", "overlap"))
+    distinct = pairs.groupBy("category", "related_category").agg(*measures)
+    return top_k(distinct, ["category"], [F.desc("overlap"), "related_category"], places, "place")

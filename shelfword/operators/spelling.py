@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfword.execution import materialize
 from shelfword.functions import text
+from shelfword.operators.catalog import deduplicate
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import most_frequent
 
@@ -18,16 +19,29 @@ def plain_spelling(name: str) -> Column:
     return F.translate(F.array_join(text.words(name), " "), "ё", "е")
 
 
-def category_spellings(catalog: DataFrame) -> DataFrame:
-    """The categories that are just another spelling of a larger one, their ``main_category``."""
+def _with_main_spellings(catalog: DataFrame) -> DataFrame:
+    """Each category's size, and the ``main_category`` and size of its largest spelling."""
     sizes = catalog.groupBy("category").agg(F.count("*").alias("product_count"))
     sizes = materialize(sizes.withColumn("plain", plain_spelling("category")))
     mains = sizes.groupBy("plain").agg(
         most_frequent("category", "product_count").alias("main_category"),
         F.max("product_count").alias("main_product_count"),
     )
-    paired = Lookup(mains, "plain").join(sizes).drop("plain")
-    return paired.where(F.col("category") != F.col("main_category"))
+    return Lookup(mains, "plain").join(sizes).drop("plain")
+
+
+def category_spellings(catalog: DataFrame) -> DataFrame:
+    """The categories that are just another spelling of a larger one, their ``main_category``."""
+    return _with_main_spellings(catalog).where(F.col("category") != F.col("main_category"))
+
+
+def fold_spellings(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The categorised rows under their main spellings, and the ``spelling_count`` of each."""
+    spellings = _with_main_spellings(deduplicate(products, through="sku_id"))
+    mains = Lookup(spellings.select("category", "main_category"), "category")
+    folded = mains.join(products).withColumn("category", F.col("main_category"))
+    groups = mains.table.groupBy(F.col("main_category").alias("category"))
+    return folded.drop("main_category"), groups.agg(F.count("*").alias("spelling_count"))
 
 
 def title_variants(catalog: DataFrame) -> DataFrame:

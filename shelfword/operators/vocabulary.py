@@ -1,7 +1,5 @@
 """Closer looks at the wording of a keyworded catalog than the plain top lists give."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from shelfword.operators.lookup import Lookup
 from shelfword.operators.ranking import most_frequent, row_numbers, top_k
 
 
-def _word_usage(keyworded: DataFrame) -> DataFrame:
+def word_usage(keyworded: DataFrame) -> DataFrame:
     """``(category, word, occurrences, product_count)``; a null word counts all the products.
 
     Each product's words are followed by its distinct words, so both counts are plain sums and
@@ -30,7 +28,7 @@ def _word_usage(keyworded: DataFrame) -> DataFrame:
 
 
 def _usage_and_catalog_size(keyworded: DataFrame) -> tuple[DataFrame, int]:
-    usage = materialize(_word_usage(keyworded))
+    usage = materialize(word_usage(keyworded))
     is_word = F.col("word").isNotNull()
     size = usage.where(~is_word).agg(F.sum("product_count")).first()[0]
     return usage.where(is_word), size or 0
@@ -49,7 +47,7 @@ def ranked_word_counts(
     keyworded: DataFrame, settings: KeywordSettings = KeywordSettings()
 ) -> DataFrame:
     """Every counted word of every category, with its ``word_rank`` by occurrences."""
-    usage = _long_words(_word_usage(keyworded), settings)
+    usage = _long_words(word_usage(keyworded), settings)
     ranked = row_numbers(usage, ["category"], [F.desc("occurrences"), "word"], "word_rank")
     return ranked.withColumn("word_rank", F.col("word_rank").cast("int"))
 
@@ -121,13 +119,11 @@ def keyword_pairs(keyworded: DataFrame, settings: KeywordSettings = KeywordSetti
     return leaders.select("category", "word_pair", "pair_rank", "occurrences")
 
 
-def keyword_gaps(
-    keyworded: DataFrame, stop_words: Sequence[str], settings: KeywordSettings = KeywordSettings()
-) -> DataFrame:
+def keyword_gaps(keyworded: DataFrame, settings: KeywordSettings = KeywordSettings()) -> DataFrame:
     """Per product, the top keywords of its category that its title, or all of its text, lacks."""
     keyworded = materialize(keyworded)
     lists = keyword_index(keyworded, ["category"], settings).select("category", "top_keywords")
-    title_words = text.keywords("raw_title", stop_words)
+    title_words = text.letter_runs("raw_title")
     gaps = Lookup(lists, "category").join(keyworded)
     gaps = gaps.withColumn("missing_in_title", F.array_except("top_keywords", title_words))
     found = F.size("top_keywords") - F.size("missing_in_title")

@@ -20,7 +20,8 @@ def _cluster_finder(index: IndexFolder, only: Sequence[str] | None = None) -> Cl
         return None
     if only is not None:
         clustered = clustered.where(F.col("category").isin(*only))
-    return ClusterFinder(clustered, index.read_if_present("cluster_keywords"))
+    titles = index.version.read("title_words") if "title_words" in index.version.tables else None
+    return ClusterFinder(clustered, index.read_if_present("cluster_keywords"), titles)
 
 
 def load_recommender(

@@ -1,27 +1,48 @@
-"""A category index that takes in new records without being rebuilt.
+"""An index that takes in new records without being rebuilt.
 
-Beside the published lists it keeps the winning row of each product and all word counts. New
-records are compared with the rows they challenge. Only the texts that win or are displaced are
-tokenised, their counts are added with a sign, and only the categories they touch are ranked again.
-The result is that of a build over all records so far, in whatever order and batches they came.
+Beside the published tables it keeps the winning row of each product and all word counts, sorted by
+category. New records are compared with the rows they challenge. Only the texts that win or are
+displaced are tokenised and labelled, their counts are added with a sign, and only the categories
+and clusters they touch are ranked again. The result is that of a build over all records so far with
+the same model, in whatever order and batches they came.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.config import KeywordSettings
-from shelfword.errors import UnusableInputError
+from shelfword.errors import MissingInputError, UnusableInputError
 from shelfword.execution import materialize
+from shelfword.model import ClusterModel
 from shelfword.operators.catalog import deduplicate, signed_changes
+from shelfword.operators.clusters import label_vectors
+from shelfword.operators.features import with_term_counts
 from shelfword.operators.keywords import add_counts, count_words, keyword_lists, with_keywords
 from shelfword.operators.lookup import Lookup
+from shelfword.operators.title_search import clustered_title_words, first_products
+from shelfword.plans.index_tables import (
+    LIST_TABLES,
+    in_ranges,
+    keyword_rules,
+    published_lists,
+    with_lists,
+    with_revision,
+)
+from shelfword.schemas import PRODUCT_KEY
+from shelfword.sources.index_folder import IndexFolder, latest_labels
 from shelfword.sources.versions import Addition, Version
 
-_BY = ["category"]
+Changes = dict[str, DataFrame | Addition]
+
+
+def refresh_index(records: DataFrame, path: str) -> None:
+    """Add product rows to all tables of the index at ``path``, under its own rules and model."""
+    version = _refreshable(records.sparkSession, path)
+    if not version.tables:
+        raise MissingInputError(f"No index found at {path}; build the index first")
+    add_records(version, records)
 
 
 def refresh_category_index(
@@ -30,22 +51,26 @@ def refresh_category_index(
     stop_words: Sequence[str],
     settings: KeywordSettings = KeywordSettings(),
 ) -> DataFrame:
-    """Add product rows to the index at ``path``, which may be new, and return its lists."""
+    """Add product rows to the index at ``path``, which may be new; return its category lists."""
     version = open_index(records.sparkSession, path, stop_words, settings)
     return add_records(version, records).read("category_keywords")
 
 
 def read_category_index(spark: SparkSession, path: str) -> DataFrame:
     """The lists that were published last. They stay readable while the index is refreshed."""
-    return Version.latest(spark, path).read("category_keywords")
+    return IndexFolder(spark, path).read("category_keywords")
+
+
+def saved_stop_words(spark: SparkSession, path: str) -> Sequence[str] | None:
+    """The stop list that the index at ``path`` was built with, if there is one."""
+    return Version.latest(spark, path).properties.get("rules", {}).get("stop_words")
 
 
 def open_index(
     spark: SparkSession, path: str, stop_words: Sequence[str], settings: KeywordSettings
 ) -> Version:
     """The index's latest state. Counts can be taken back only under the rules that made them."""
-    version = Version.latest(spark, path)
-    rules = {"stop_words": sorted(set(stop_words)), "settings": asdict(settings)}
+    version, rules = _refreshable(spark, path), keyword_rules(stop_words, settings)
     if version.properties.get("rules", rules) != rules:
         raise UnusableInputError(f"The index at {path} was built with other keyword rules")
     return version.with_properties(rules=rules)
@@ -55,25 +80,76 @@ def add_records(version: Version, records: DataFrame) -> Version:
     """Commit the state that follows from adding product rows to a version from ``open_index``."""
     stop_words = version.properties["rules"]["stop_words"]
     settings = KeywordSettings(**version.properties["rules"]["settings"])
-    catalog = partial(deduplicate, through="description")
     if not version.tables:
-        products = materialize(catalog(records))
-        counts = materialize(count_words(with_keywords(products, stop_words), _BY, settings))
-        lists = keyword_lists(counts, _BY, settings)
-        return version.commit({"products": products, "counts": counts, "category_keywords": lists})
+        version = version.stage({"products": _sorted_catalog(records)})
+        keyworded = with_keywords(version.read("products"), stop_words)
+        return with_lists(version, keyworded, "category", settings).commit({})
 
-    changes = materialize(signed_changes(version.read("products"), catalog(records)))
-    if changes.isEmpty():
+    challengers = materialize(deduplicate(records, through="description"))
+    challenged = Lookup(challengers.select(*PRODUCT_KEY), *PRODUCT_KEY)
+    signed = materialize(signed_changes(challenged.fetch(version.read("products")), challengers))
+    if signed.isEmpty():
         return version
-    deltas = materialize(count_words(with_keywords(changes, stop_words), _BY, settings, "sign"))
-    # Every changed category has a row with a null word, even if its product count stays the same.
-    touched = Lookup(deltas.where(F.col("word").isNull()).select(*_BY), *_BY)
-    counts = add_counts(touched.join(version.read("counts"), "semi").unionByName(deltas), _BY)
-    untouched = touched.join(version.read("category_keywords"), "anti")
-    return version.commit(
-        {
-            "products": Addition(changes.where(F.col("sign") > 0).drop("sign"), catalog),
-            "counts": Addition(deltas, partial(add_counts, by=_BY)),
-            "category_keywords": untouched.unionByName(keyword_lists(counts, _BY, settings)),
-        }
-    )
+    keyworded = with_keywords(signed, stop_words)
+    changes = {"products": Addition(signed.where("sign > 0").drop("sign"), _sorted_catalog)}
+    changes |= _recounted(version, keyworded, "category", settings)
+    if "clustered_products" in version.tables:
+        labelled = materialize(_labelled(version, keyworded, challenged))
+        changes |= _recounted(version, labelled, "cluster_id", settings)
+        changes |= _relabelled(with_revision(labelled.where("sign > 0"), version))
+    return version.commit(changes)
+
+
+def _refreshable(spark: SparkSession, path: str) -> Version:
+    index = IndexFolder(spark, path)
+    if "products" not in index.version.tables and (
+        index.version.tables or index.read_if_present("category_keywords") is not None
+    ):
+        raise UnusableInputError(f"The index at {path} has no state to refresh; build it again")
+    return index.version
+
+
+def _sorted_catalog(products: DataFrame) -> DataFrame:
+    return in_ranges(deduplicate(products, through="description"), *PRODUCT_KEY)
+
+
+def _recounted(
+    version: Version, signed: DataFrame, group: str, settings: KeywordSettings
+) -> Changes:
+    """The signed word counts of keyworded changes, and the lists that follow from them."""
+    counts_name, lists_name = LIST_TABLES[group]
+    deltas = materialize(count_words(signed, [group], settings, "sign"))
+    # Every changed group has a row with a null word, even if its product count stays the same.
+    touched = Lookup(deltas.where(F.isnull("word")).select(group), group)
+    counts = add_counts(touched.fetch(version.read(counts_name)).unionByName(deltas), [group])
+    lists = published_lists(keyword_lists(counts, [group], settings), group)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return in_ranges(add_counts(rows, [group]), group, "word")
+
+    return {
+        counts_name: Addition(deltas, merge),
+        lists_name: touched.join(version.read(lists_name), "anti").unionByName(lists),
+    }
+
+
+def _labelled(version: Version, signed: DataFrame, challenged: Lookup) -> DataFrame:
+    """Keyworded changes with a cluster: the model's for a winner, the stored one for a loser."""
+    model = ClusterModel.from_json(version.properties["model"])
+    entering = label_vectors(with_term_counts(signed.where("sign > 0"), len(model.idf)), model)
+    stored = latest_labels(challenged.fetch(version.read("clustered_products")))
+    old_labels = Lookup(stored.select(*PRODUCT_KEY, "cluster_id"), *PRODUCT_KEY)
+    return entering.drop("squared_distance").unionByName(old_labels.join(signed.where("sign < 0")))
+
+
+def _relabelled(clustered: DataFrame) -> Changes:
+    def merge_labels(rows: DataFrame) -> DataFrame:
+        return in_ranges(latest_labels(rows), *PRODUCT_KEY)
+
+    def merge_words(rows: DataFrame) -> DataFrame:
+        return in_ranges(first_products(rows), "category", "title_word")
+
+    return {
+        "clustered_products": Addition(clustered, merge_labels),
+        "title_words": Addition(clustered_title_words(clustered), merge_words),
+    }

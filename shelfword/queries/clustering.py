@@ -66,7 +66,7 @@ def cluster_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
 def category_silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well each listed category stands apart from the others, as a yardstick for clusters."""
     features = inputs.features(spark, sf_dir)
-    scored = silhouette.with_silhouette(features.vectors, "category", features.idf)
+    scored = silhouette.category_silhouettes(features.vectors, features.idf)
     return scored.groupBy("category").agg(
         F.count("*").alias("product_count"), F.avg("silhouette").alias("mean_silhouette")
     )

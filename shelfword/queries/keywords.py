@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.execution import scratch_folder
-from shelfword.operators import estimates, keywords, related, spelling, vocabulary
+from shelfword.operators import (
+    clusters,
+    estimates,
+    keyword_effects,
+    keywords,
+    kmeans,
+    related,
+    spelling,
+    vocabulary,
+)
 from shelfword.operators.lookup import Lookup
 from shelfword.plans import index, refresh
 from shelfword.queries import inputs
@@ -30,12 +39,35 @@ def category_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return flat(index.build_category_index(products, scratch_folder(spark), stop_words))
 
 
+def merged_category_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save and return the category index with names merged that differ in case, spacing or ё."""
+    folded, spelling_counts = spelling.fold_spellings(tables.products(spark, sf_dir))
+    stop_words = tables.stop_words(spark, sf_dir)
+    lists = index.build_category_index(folded, scratch_folder(spark), stop_words)
+    return spelling_counts.join(flat(lists), "category")
+
+
+def _with_lists(products: DataFrame, stored: IndexFolder) -> DataFrame:
+    products = Lookup(flat(stored.read("cluster_keywords")), "cluster_id").join(products, "left")
+    return Lookup(flat(stored.read("category_keywords")), "category").join(products, "left")
+
+
 def build_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the whole index, and return each product with its cluster's and category's lists."""
     stored = IndexFolder(spark, inputs.built_index(spark, sf_dir))
     products = stored.read("clustered_products").select(*PRODUCT_KEY, "sku_id", "cluster_id")
-    products = Lookup(flat(stored.read("cluster_keywords")), "cluster_id").join(products, "left")
-    return Lookup(flat(stored.read("category_keywords")), "category").join(products, "left")
+    return _with_lists(products, stored)
+
+
+def refresh_cluster_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save a whole index, refresh it with the feed, and return each product with what changed."""
+    path, features = scratch_folder(spark), inputs.features(spark, sf_dir)
+    model = kmeans.fit_from_categories(features).to_model(features)
+    index.build_index_with_model(tables.products(spark, sf_dir), path, model)
+    old = IndexFolder(spark, path).read("clustered_products")
+    refresh.refresh_index(inputs.feed_products(spark, sf_dir), path)
+    new = IndexFolder(spark, path)
+    return _with_lists(clusters.label_changes(old, new.read("clustered_products")), new)
 
 
 def index_volume_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,9 +136,19 @@ def related_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def title_keyword_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each product, the top keywords of its category that its text lacks."""
+    return flat(vocabulary.keyword_gaps(inputs.keyworded_catalog(spark, sf_dir)))
+
+
+def stop_word_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stop word removes, and how many keyword lists it would enter if it were allowed."""
+    products, stop_list = tables.products(spark, sf_dir), tables.stop_list(spark, sf_dir)
+    return keyword_effects.stop_word_impact(products, stop_list)
+
+
+def keyword_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reviews and ratings of products with each top keyword in their title, against the others."""
     products, stop_words = tables.products(spark, sf_dir), tables.stop_words(spark, sf_dir)
-    keyworded = keywords.keyworded_catalog(products, stop_words)
-    return flat(vocabulary.keyword_gaps(keyworded, stop_words))
+    return keyword_effects.keyword_performance(products, stop_words)
 
 
 def approx_top_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:

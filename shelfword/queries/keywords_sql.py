@@ -1,6 +1,5 @@
 """The exact reports of ``keywords`` as DuckDB SQL."""
 
-from shelfword.operators.spelling import CYRILLIC_ORIGINALS, LATIN_LOOKALIKES
 from shelfword.queries.shared_sql import (
     FEED_STEPS,
     INDEX_STEPS,
@@ -85,9 +84,9 @@ LOOKALIKE_KEYWORDS = f"""
 WITH {INDEX_STEPS},
 mixed AS (
     SELECT word, count(*) AS occurrences,
-           translate(word, '{LATIN_LOOKALIKES}', '{CYRILLIC_ORIGINALS}') AS repaired_word
+           translate(word, 'abcehkmoptxy', 'авсенкмортху') AS repaired_word
     FROM product_words
-    WHERE regexp_full_match(word, '[а-яё{LATIN_LOOKALIKES}]+')
+    WHERE regexp_full_match(word, '[а-яёabcehkmoptxy]+')
       AND regexp_matches(word, '[а-яё][a-z]|[a-z][а-яё]')
     GROUP BY word
 )

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.config import ScoreWeights
-from shelfword.execution import concurrently, materialize, scratch_folder
+from shelfword.execution import concurrently, materialize, scratch_folder, stored
 from shelfword.functions import text
-from shelfword.operators import keywords, placement, title_search
+from shelfword.operators import keywords, placement, title_search, typos
 from shelfword.operators.recommender import Recommender, catalog_copy
 from shelfword.operators.scoring import CategoryScorer
+from shelfword.plans.evaluation import evaluate_recommender
 from shelfword.plans.full_run import WorkFolder, run_all
 from shelfword.plans.index import build_category_index
 from shelfword.plans.recommend import recommend
@@ -25,6 +26,12 @@ def _phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tables.phrases(spark, sf_dir).select("query_id", "phrase")
 
 
+def _title_words(placed: DataFrame, sf_dir: str, *details: str) -> DataFrame:
+    """The first row with a word is its product's kept one, so nothing has to be deduplicated."""
+    products = title_search.in_categories(tables.products(placed.sparkSession, sf_dir), placed)
+    return stored(title_search.title_words(products, details))
+
+
 def recommend_seo(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Category, cluster, keywords, title and description for every phrase, from a fresh index."""
     answers = recommend(_phrases(spark, sf_dir), inputs.built_index(spark, sf_dir))
@@ -79,12 +86,29 @@ def score_breakdown(spark: SparkSession, sf_dir: str) -> DataFrame:
 def title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each phrase, the product with a similar title that decides its cluster."""
     placed = materialize(inputs.scorer(spark, sf_dir).best(_phrases(spark, sf_dir)))
-    titles = title_search.title_words(inputs.catalog_titles(spark, sf_dir), ["sku_id", "raw_title"])
+    titles = _title_words(placed, sf_dir, "sku_id", "raw_title")
     return title_search.match_titles(placed, titles).select(
         "query_id", "category", "matched_word", "product.sku_id", "product.raw_title"
     )
 
 
+def correct_phrase_spelling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each phrase with its typos corrected from the catalog, and its category before and after."""
+    phrases, stop_words = _phrases(spark, sf_dir), tables.stop_words(spark, sf_dir)
+    keyworded = stored(keywords.keyworded_catalog(tables.products(spark, sf_dir), stop_words))
+    scorer = CategoryScorer(keywords.keyword_index(keyworded, ["category"]))
+    corrected = typos.correct_phrases(phrases, keyworded, scorer.categories.table, stop_words)
+    before = scorer.best(phrases).select("query_id", F.col("category").alias("old_category"))
+    after = scorer.best(corrected.withColumn("phrase", F.col("corrected_phrase")))
+    both = after.join(before, "query_id")
+    return both.select(*corrected.columns, "old_category", "category", "matched_by")
+
+
+def evaluate_recommendations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often held-out titles get their own category and cluster, and keywords that fit them."""
+    return evaluate_recommender(tables.products(spark, sf_dir), tables.stop_words(spark, sf_dir))
+
+
 def sample_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The keywords drawn at random for each phrase's title, in their order."""
     answers = Recommender(inputs.scorer(spark, sf_dir)).recommend(_phrases(spark, sf_dir))
@@ -120,7 +144,7 @@ def missing_search_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that sellers ask for in a category but that no product title there contains."""
     placed = inputs.scorer(spark, sf_dir).best(_phrases(spark, sf_dir))
     matched = materialize(placed.where(F.col("matched_by") == "words").select("category", "phrase"))
-    titles = title_search.title_words(inputs.catalog_titles(spark, sf_dir), ["sku_id"])
+    titles = _title_words(matched, sf_dir, "sku_id")
     return title_search.missing_words(matched, titles)
 
 

@@ -1,25 +1,17 @@
-"""Stop lists: short word lists that become part of query plans and saved models."""
+"""Stop lists: word lists that travel with the tasks and become part of saved models."""
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword import schemas
-from shelfword.errors import UnusableInputError
 from shelfword.sources import files
 
-MAX_STOP_WORDS = 100_000
-
 
 def collect_stop_words(table: DataFrame) -> tuple[str, ...]:
-    """The distinct lowercased values of a ``word`` column; too many of them are an error."""
-    lowered = table.select(F.lower("word")).dropna()
-    rows = lowered.take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        rows = lowered.distinct().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise UnusableInputError(f"A stop list can hold at most {MAX_STOP_WORDS:,} words")
-    return tuple(sorted({word for (word,) in rows}))
+    """The distinct lowercased values of a ``word`` column."""
+    words = table.select(F.lower("word")).dropna().toArrow().column(0)
+    return tuple(sorted(words.unique().to_pylist()))
 
 
 def read_stop_words(spark: SparkSession, path: str | None = None) -> tuple[str, ...]:

@@ -50,7 +50,11 @@ def phrases(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_parquet(spark, f"{folder}/phrases.parquet", schemas.PHRASES))
 
 
+def stop_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's stop list as it is stored."""
+    return read_parquet(spark, f"{folder}/stop_words.parquet", schemas.STOP_WORDS)
+
+
 def stop_words(spark: SparkSession, folder: str) -> tuple[str, ...]:
-    """The catalog's stop list."""
-    table = read_parquet(spark, f"{folder}/stop_words.parquet", schemas.STOP_WORDS)
-    return collect_stop_words(table)
+    """The distinct lowercased words of the catalog's stop list."""
+    return collect_stop_words(stop_list(spark, folder))

@@ -21,13 +21,14 @@ from shelfword.errors import MissingInputError
 from shelfword.execution import concurrently
 from shelfword.sources import files
 
-# A table that has grown to this many folders is merged into one at its next change.
-MAX_FOLDERS = 16
+# Once a table has this many folders, its newest are merged. An older one joins them only if it has
+# at most so many times their rows, so small changes never rewrite a large table.
+MAX_FOLDERS, MERGE_RATIO = 16, 2
 
 
 @dataclass(frozen=True)
 class Addition:
-    """Rows to add to a table, and how to fold all of its rows together when it is compacted."""
+    """Rows to add to a table, and how to fold the rows of any of its folders together."""
 
     rows: DataFrame
     merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -46,31 +47,49 @@ class Version:
     @classmethod
     def latest(cls, spark: SparkSession, root: str) -> Version:
         """The newest state; number 0, without tables, if nothing was ever committed."""
-        names = [n for n in files.names_in(spark, f"{root}/versions") if n.endswith(".json")]
-        if not names:
+        name = files.last_match(spark, f"{root}/versions/*.json")
+        if not name:
             return cls(spark, root)
-        stored = json.loads(files.read_text(spark, f"{root}/versions/{names[-1]}"))
+        stored = json.loads(files.read_text(spark, f"{root}/versions/{name}"))
         return cls(spark, root, **stored)
 
     def read(self, name: str) -> DataFrame:
         """The rows of all folders of a table, without merging them."""
         if name not in self.tables:
             raise MissingInputError(f"No table {name} found at {self.root}")
-        table = self.tables[name]
-        paths = [f"{self.root}/data/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*paths)
+        return self._read(name, self.tables[name]["folders"])
+
+    def has_additions(self, name: str) -> bool:
+        return len(self.tables[name]["folders"]) > 1
 
     def with_properties(self, **properties: Any) -> Version:
         """This version with some properties set, to be stored by the next commit."""
         return replace(self, properties=self.properties | properties)
 
-    def commit(self, changes: dict[str, DataFrame | Addition], **properties: Any) -> Version:
-        """Replace or add to some tables and set some properties; the others carry over."""
+    def keeping(self, *names: str) -> Version:
+        """This version with only some tables, as the next commit will store it."""
+        return replace(self, tables={n: table for n, table in self.tables.items() if n in names})
+
+    def cleared(self) -> Version:
+        """A blank version to replace this one with."""
+        return Version(self.spark, self.root, self.number)
+
+    def stage(self, changes: dict[str, DataFrame | Addition]) -> Version:
+        """Replace or add to some tables. Only the result sees that, until it is committed."""
         writes = [partial(self._write, name, change) for name, change in changes.items()]
         written = concurrently(self.spark, *writes) if writes else []
+        return replace(self, tables=self.tables | dict(zip(changes, written)))
+
+    def combined(self, *staged: Version) -> Version:
+        """This version with the further tables that others have staged from it."""
+        added = {name: table for other in staged for name, table in other.tables.items()}
+        return replace(self, tables=added | self.tables)
+
+    def commit(self, changes: dict[str, DataFrame | Addition], **properties: Any) -> Version:
+        """Stage some last changes, set some properties, and publish; all else carries over."""
         state = {
             "number": self.number + 1,
-            "tables": self.tables | dict(zip(changes, written)),
+            "tables": self.stage(changes).tables,
             "properties": self.properties | properties,
         }
         path = f"{self.root}/versions/{state['number']:010d}.json"
@@ -83,6 +102,16 @@ class Version:
         stored = files.names_in(self.spark, f"{self.root}/data")
         return [f"{self.root}/data/{folder}" for folder in stored if folder not in used]
 
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/data/{f}" for f in folders])
+
+    def _too_large_to_merge(self, name: str, folders: list[str]) -> list[str]:
+        kept, merged_rows = folders[:-2], self._read(name, folders[-2:]).count()
+        while kept and (rows := self._read(name, kept[-1:]).count()) <= MERGE_RATIO * merged_rows:
+            kept, merged_rows = kept[:-1], merged_rows + rows
+        return kept
+
     def _write(self, name: str, change: DataFrame | Addition) -> dict[str, Any]:
         stored = self.tables.get(name, {}).get("folders", [])
         if not isinstance(change, Addition):
@@ -90,7 +119,8 @@ class Version:
         elif len(stored) < MAX_FOLDERS:
             rows, kept = change.rows, stored
         else:
-            rows, kept = change.merge(self.read(name).unionByName(change.rows)), []
+            kept = self._too_large_to_merge(name, stored)
+            rows = change.merge(self._read(name, stored[len(kept) :]).unionByName(change.rows))
         folder = f"{name}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/data/{folder}")
         return {"schema": rows.schema.jsonValue(), "folders": [*kept, folder]}

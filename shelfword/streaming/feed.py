@@ -58,7 +58,7 @@ def upsert_stream(lines: DataFrame, path: str, every: str | None = None) -> Stre
     """Keep the latest version of every article in the table at ``path``.
 
     A batch writes only its own articles. They are merged with the stored ones when the table is
-    read, and for good every few batches, so a small batch doesn't rewrite a large table.
+    read, and now and then with other batches of like size, so they never rewrite a large table.
     """
 
     def merge(version: Version, batch: DataFrame) -> Version:
@@ -81,7 +81,7 @@ def category_index_stream(
     settings: KeywordSettings = KeywordSettings(),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Refresh the category index at ``path`` with each batch, and publish its lists."""
+    """Refresh and publish the index at ``path`` with each batch; a built one keeps its clusters."""
     records = accepted_records(lines).select("sku_id", "category", "raw_title", "description")
     version = refresh.open_index(lines.sparkSession, path, stop_words, settings)
     return fold_into(records, version, refresh.add_records, every)

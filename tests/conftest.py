@@ -8,10 +8,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfword.execution import session_settings
 from shelfword.operators.lookup import BROADCAST_LIMIT_SETTING
 from shelfword.session import build_session
 from tests import awkward
-from tests.support import session_settings
 
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 UNLOGGED_EVENTS = (

@@ -34,7 +34,7 @@ def test_the_seeded_fit_is_good_and_has_settled(spark, catalog_dir):
     assert by_hand.cost(catalog.vectors, once_more) >= 0.99 * distances.sum()
 
 
-def test_an_unlucky_draw_does_not_spoil_well_separated_categories(spark, tmp_path):
+def test_each_seed_separates_well_separated_categories_from_its_own_start(spark, tmp_path):
     letters = "абвгдежзиклмнопрстуфхцчшщыэюяё"
     products = [
         (0, own, str(number), f"{own * 3} " * 20 + f"вид{other}")
@@ -42,20 +42,28 @@ def test_an_unlucky_draw_does_not_spoil_well_separated_categories(spark, tmp_pat
         for number, other in enumerate(letters)
     ]
     folder = write_tables(tmp_path, products=products)
-    sizes = kmeans.fit(inputs.features(spark, folder)).sizes
+    features, catalog = inputs.features(spark, folder), by_hand.catalog(folder)
+    fits = [kmeans.fit(features, ClusterSettings(seed=seed)) for seed in (42, 43)]
+    assert not np.array_equal(fits[0].centres, fits[1].centres)
+    compared = dicts(clustering.cluster_stability(spark, folder))
     # Categories whose words share a hash bucket can't be told apart; all others are.
-    alike = by_hand.grouped([by_hand.bucket(product[1] * 3) for product in products], products)
-    assert sorted(sizes[sizes > 0]) == sorted(map(len, alike.values()))
-
+    kinds = [by_hand.bucket(name * 3) for name in catalog.column("category")]
+    for fitted, column in zip(fits, ("cluster_a", "cluster_b")):
+        assert fitted.cost <= 1.05 * by_hand.cost(catalog.vectors, catalog.category_means())
+        labels, _ = by_hand.nearest(catalog.vectors, fitted.centres)
+        assert all(len(set(own)) == 1 for own in by_hand.grouped(labels, kinds).values())
+        assert np.array_equal(catalog.aligned(compared, column), labels)
 
-def test_centres_before_a_sharp_drop_do_not_count_as_settled():
-    def history(*costs):
-        one = np.ones(1)
-        return [kmeans.Assignment(np.zeros((1, 1)), one, one[None], one, cost) for cost in costs]
 
-    assert kmeans.last_settled(history(100, 90, 89.9, 89.8)).cost == 89.9
-    assert kmeans.last_settled(history(100, 90, 89.9, 80)).cost == 90
-    assert kmeans.last_settled(history(100, 90, 80)).cost == 80
+def test_a_fit_that_runs_out_of_moves_keeps_its_last_and_warns(spark, caplog):
+    on_a_line = [([0], [count]) for count in range(100)]
+    points = spark.createDataFrame(on_a_line, "buckets array<int>, counts array<int>")
+    vectors, start = kmeans.VectorSet(points, np.ones(1)), np.array([[0.0], [1.0]])
+    assert vectors.settle([start], moves=1)[0].centres.tolist() == [[0], [50]]
+    assert "hasn't settled" in caplog.text
+    caplog.clear()
+    assert vectors.settle([start], moves=10)[0].sizes == pytest.approx([50, 50], abs=2)
+    assert not caplog.text
 
 
 def test_a_fit_does_not_depend_on_partitioning(spark, small_dir):
@@ -142,10 +150,12 @@ def test_new_products_get_the_nearest_saved_centre(spark, catalog_dir):
     rows = by_hand.grouped([row["origin"] for row in labelled], labelled)
     centres = kmeans.fit(inputs.features(spark, catalog_dir)).centres
     known = by_hand.catalog(catalog_dir)
+    means = by_hand.moved(known.vectors, centres, 1)
     for origin, catalog in (("catalog", known), ("feed", by_hand.catalog(catalog_dir, "records"))):
         labels, _ = by_hand.nearest(catalog.counts * known.idf, centres)
         assert np.array_equal(catalog.aligned(rows[origin], "cluster_id"), labels)
         assert list(catalog.aligned(rows[origin], "sku_id")) == catalog.column("sku_id")
+        assert np.mean(by_hand.nearest(catalog.counts * known.idf, means)[0] == labels) >= 0.9
 
 
 def test_phrases_get_the_most_similar_centre(spark, catalog_dir):
@@ -183,7 +193,7 @@ def test_category_silhouettes_equal_those_from_all_pairs(spark, catalog_dir):
 def test_silhouettes_are_the_same_in_many_blocks(spark, awkward_dir, groups_per_block):
     features, catalog = inputs.features(spark, awkward_dir), by_hand.catalog(awkward_dir)
     limit = groups_per_block * features.idf.nbytes
-    rows = dicts(silhouette.with_silhouette(features.vectors, "category", features.idf, limit))
+    rows = dicts(silhouette.category_silhouettes(features.vectors, features.idf, limit))
     expected = by_hand.silhouettes(catalog.vectors, catalog.column("category"))
     assert catalog.aligned(rows, "silhouette") == pytest.approx(expected, abs=1e-9)
 
@@ -219,6 +229,8 @@ def test_the_cluster_count_with_the_best_silhouette_is_saved(spark, short_dir, t
         assert row["product_count"] == len(vectors) and 1 <= row["clusters_used"] <= row["k"]
         assert row["baseline_cost"] == pytest.approx(by_hand.cost(vectors, [vectors.mean(axis=0)]))
         assert row["cost"] <= row["baseline_cost"]
+    category_means = by_hand.catalog(short_dir).category_means()
+    assert rows[2]["cost"] <= 1.05 * by_hand.cost(vectors, category_means)
     (chosen,) = (row for row in rows if row["chosen"])
     assert chosen["silhouette"] == max(row["silhouette"] for row in rows)
     labels, distances = by_hand.nearest(vectors, load_model(spark, str(tmp_path)).centres)

@@ -65,10 +65,11 @@ def test_finished_stages_are_reused_untouched(run, work):
     assert run(min_reused_lines=4, rebuild=True) == ["reused", "ran", "ran"]
 
 
-def test_half_written_stages_run_again(spark, run, work):
+def test_half_written_stages_run_again(run, work):
     run()
     Path(work.products, "_SUCCESS").unlink()
-    IndexFolder(spark, work.index).mark_unfinished()
+    (commit,) = Path(work.index, "versions").glob("[0-9]*.json")
+    commit.unlink()
     assert run(min_reused_lines=1) == ["ran", "ran", "ran"]
 
 
@@ -108,20 +109,23 @@ def test_commands_stage_by_stage(spark, command, shard, work):
     command("import-tsv", work.products, copy)
     assert "2 products in 2 categories" in command("build-index", copy, work.index)
     assert "Настольная Лампа — " in command("recommend", work.index, "--phrase", "лампа")
-    command("refit", work.products, f"{work.index}/model", labels)
+    command("refit", work.products, work.index, labels)
     assert spark.read.parquet(labels).count() == 2
     command("reindex", work.products, work.index)
     assert IndexFolder(spark, work.index).is_finished()
 
 
 def test_commands_for_the_whole_run_and_for_a_refresh(spark, command, shard, work, awkward_dir):
-    state, live, answers = (f"{work.path}/{name}" for name in ("state", "live", "answers"))
+    state, answers = f"{work.path}/state", f"{work.path}/answers"
+    more = write_shard(Path(f"{shard}.more.zst"), ['{"id":4,"subj_name":"Зонты","name":"Зонт"}'])
     assert "recommend: ran, 1 rows" in command("run", shard, work.path, "--phrase", "сумка")
     assert "2 categories" in command("refresh", state, "--table", work.products)
-    assert "2 categories" in command("refresh", state, "--shards", shard, "--export", live)
     assert "| Сумки" in command("recommend", state, "--phrase", "сумка")
+    assert "3 categories" in command("refresh", work.index, "--shards", more)
+    assert "'Зонты'. ML-кластеризация" in command("recommend", work.index, "--phrase", "зонт")
+    assert "category_keywords" in command("list-unused", work.index)
     phrases = f"{awkward_dir}/phrases.parquet"
-    command("recommend", live, "--phrases", phrases, "--output", answers)
+    command("recommend", work.index, "--phrases", phrases, "--output", answers)
     assert spark.read.parquet(answers).count() == spark.read.parquet(phrases).count()
 
 
@@ -141,7 +145,7 @@ def test_commands_for_upserts_and_reports(spark, command, shard, work, awkward_d
 
 def test_commands_for_the_streams(spark, command, shard, work):
     lines, asked, out = (f"{work.path}/{name}" for name in ("lines", "asked", "out"))
-    model = f"{work.index}/model"
+    model = work.index
     command("run", shard, work.path, "--phrase", "сумка")
     feed_frame(spark, LINES).write.parquet(lines)
     frame(spark, "phrases", [(1, "сумка")]).write.parquet(asked)

@@ -1,5 +1,6 @@
 """Building the index, and the reports that compare its keyword lists."""
 
+import itertools
 import random
 
 import numpy as np
@@ -8,18 +9,19 @@ import pytest
 from shelfword import schemas
 from shelfword.config import ClusterSettings, KeywordSettings
 from shelfword.errors import MissingInputError, UnusableInputError
+from shelfword.execution import session_settings
+from shelfword.operators import related
 from shelfword.operators.catalog import deduplicate
 from shelfword.operators.keywords import category_index
-from shelfword.operators.related import related_categories
-from shelfword.plans import index as index_plans
 from shelfword.plans.index import build_index, reindex
-from shelfword.queries import keywords, keywords_sql
-from shelfword.sources import stop_lists, tables
-from shelfword.sources.index_folder import IndexFolder
+from shelfword.queries import inputs, keywords, keywords_sql
+from shelfword.sources import files, stop_lists, tables
+from shelfword.sources.index_folder import TABLES, IndexFolder
 from shelfword.sources.models import load_model
 from shelfword.sources.product_table import write_product_table
+from shelfword.sources.versions import Version
 from tests import by_hand
-from tests.support import assert_same_rows, dicts, file_states, frame, physical_plan, tuples
+from tests.support import assert_same_rows, dicts, frame, physical_plan, tuples
 
 STOP_WORDS = ("для", "из")
 PRODUCTS = [
@@ -38,61 +40,82 @@ def table(spark, tmp_path) -> str:
 
 
 @pytest.fixture
-def index(spark, tmp_path) -> IndexFolder:
-    return IndexFolder(spark, str(tmp_path / "index"))
+def path(tmp_path) -> str:
+    return str(tmp_path / "index")
 
 
-def test_a_tiny_catalog_builds_a_whole_index(spark, table, index):
-    report = build_index(spark, table, index.path, STOP_WORDS, measure_silhouette=True)
+def published(spark, path: str) -> dict:
+    index = IndexFolder(spark, path)
+    contents = {name: sorted(tuples(index.read(name)), key=repr) for name in TABLES}
+    return contents | {"model": load_model(spark, path).to_json()}
+
+
+def test_a_tiny_catalog_builds_a_whole_index(spark, table, path):
+    report = build_index(spark, table, path, STOP_WORDS, measure_silhouette=True)
     assert (report.products, report.categories, report.clusters) == (3, 1, 1)
     assert report.silhouette is None
-    words = ["платье", "летнее", "пляжа", "хлопка"]
-    assert tuples(index.read("category_keywords")) == [("Платья", words, 7, 2)]
-    assert tuples(index.read("cluster_keywords")) == [(0, words)]
-    assert sorted(row.sku_id for row in index.read("clustered_products").collect()) == [1, 3, 5]
-    assert load_model(spark, index.model_path).stop_words == STOP_WORDS
+    words, index = ["платье", "летнее", "пляжа", "хлопка"], published(spark, path)
+    assert index["category_keywords"] == [("Платья", words, 7, 2)]
+    assert index["cluster_keywords"] == [(0, words)]
+    assert [row[0] for row in index["clustered_products"]] == [1, 3, 5]
+    assert load_model(spark, path).stop_words == STOP_WORDS
 
 
-def test_a_rebuild_replaces_tables_and_model(spark, table, index):
-    build_index(spark, table, index.path, STOP_WORDS)
+def test_a_rebuild_replaces_tables_and_model(spark, table, path):
+    build_index(spark, table, path, STOP_WORDS)
     other = KeywordSettings(min_length=2, list_size=1), ClusterSettings(64, min_doc_freq=1, k=2)
-    assert build_index(spark, table, index.path, (), *other).clusters == 2
+    assert build_index(spark, table, path, (), *other).clusters == 2
     lists = [("Платья", ["платье"], 3, 2), ("ТВ", ["тв"], 1, 1)]
-    assert sorted(tuples(index.read("category_keywords"))) == lists
-    assert load_model(spark, index.model_path).centres.shape == (2, 64)
+    assert published(spark, path)["category_keywords"] == lists
+    assert load_model(spark, path).centres.shape == (2, 64)
 
 
-def test_reindexing_takes_in_new_products_and_keeps_the_model(spark, table, index):
-    settings = ClusterSettings(min_doc_freq=1)
-    build_index(spark, table, index.path, STOP_WORDS, cluster_settings=settings)
-    before = dict(tuples(index.read("clustered_products").select("sku_id", "cluster_id")))
-    model_files = file_states(index.model_path)
+def test_reindexing_takes_in_new_products_and_keeps_the_model(spark, table, path):
+    build_index(spark, table, path, STOP_WORDS, cluster_settings=ClusterSettings(min_doc_freq=1))
+    old = published(spark, path)
     write_product_table(frame(spark, "products", [(6, "ТВ", "ТВ для дачи")]), table, append=True)
-    reindex(spark, table, index.path)
-    after = dict(tuples(index.read("clustered_products").select("sku_id", "cluster_id")))
+    reindex(spark, table, path)
+    new = published(spark, path)
+    before, after = ({row[0]: row[3] for row in one["clustered_products"]} for one in (old, new))
     assert after == before | {6: before[5]} and len(set(after.values())) == 3
-    assert ("ТВ", ["дачи"], 1, 2) in tuples(index.read("category_keywords"))
-    assert index.is_finished() and file_states(index.model_path) == model_files
+    assert ("ТВ", ["дачи"], 1, 2) in new["category_keywords"] and new["model"] == old["model"]
+
 
+@pytest.mark.parametrize("stop_at", [*TABLES, "products", "title_words", "commit"])
+def test_a_stop_in_any_write_leaves_the_old_index(spark, table, path, monkeypatch, stop_at):
+    build_index(spark, table, path, STOP_WORDS)
+    before, write = published(spark, path), Version._write
 
-def test_a_build_that_stops_is_not_taken_for_finished(spark, table, index, monkeypatch):
-    build_index(spark, table, index.path, STOP_WORDS)
-    monkeypatch.setattr(index_plans, "save_model", lambda *_: 1 / 0)
+    def write_then_stop(version, name, change):
+        written = write(version, name, change)
+        return 1 / 0 if name == stop_at else written
+
+    monkeypatch.setattr(Version, "_write", write_then_stop)
+    if stop_at == "commit":
+        monkeypatch.setattr(files, "publish_text", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        build_index(spark, table, index.path, STOP_WORDS)
-    assert not index.is_finished()
-    with pytest.raises(UnusableInputError, match="half-written"):
-        index.read("category_keywords")
+        build_index(spark, table, path, ("платье",))
+    assert IndexFolder(spark, path).is_finished() and published(spark, path) == before
 
 
-def test_bad_input_leaves_the_old_index_alone(spark, table, index):
-    build_index(spark, table, index.path, STOP_WORDS)
+def test_bad_input_leaves_the_old_index_alone(spark, table, path):
+    build_index(spark, table, path, STOP_WORDS)
+    before = published(spark, path)
     with pytest.raises(MissingInputError, match="No product table"):
-        build_index(spark, f"{table}-gone", index.path, STOP_WORDS)
+        build_index(spark, f"{table}-gone", path, STOP_WORDS)
     write_product_table(frame(spark, "products", [(1, None, "Сумка")]), table)
     with pytest.raises(UnusableInputError, match="no products"):
-        build_index(spark, table, index.path, STOP_WORDS)
-    assert index.is_finished()
+        build_index(spark, table, path, STOP_WORDS)
+    assert published(spark, path) == before
+
+
+def test_a_category_lies_in_few_of_the_files(spark, small_dir):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        version = Version.latest(spark, inputs.built_index(spark, small_dir))
+    for name in ("clustered_products", "title_words", "products", "counts"):
+        places = tuples(version.read(name).select("category", "_metadata.file_name").distinct())
+        categories, file_names = map(set, zip(*places))
+        assert len(file_names) > 1 and len(places) < len(categories) + 8
 
 
 def test_the_built_tables_fit_together(spark, catalog_dir):
@@ -138,11 +161,16 @@ def test_the_category_index_scans_once_and_only_what_it_needs(spark, small_dir):
     assert "PushedFilters: [IsNotNull(category)" in plan
 
 
-@pytest.mark.parametrize("rare_lists", [0, 8, 1000])
-def test_related_categories_are_exact_when_most_lists_share_words(spark, rare_lists):
+@pytest.mark.parametrize(("rare_lists", "size"), [(0, 10), (8, 10), (1000, 10), (3, 40)])
+def test_related_categories_are_exact_when_most_lists_share_words(
+    spark, monkeypatch, rare_lists, size
+):
+    monkeypatch.setattr(related, "BLOCK_ROWS", 40)
     rng = random.Random(rare_lists)
     words, chances = [f"w{n}" for n in range(60)], [1 / (n + 1) for n in range(60)]
-    lists = {f"c{n}": set(rng.choices(words, chances, k=rng.randint(1, 10))) for n in range(150)}
+    lists = {f"c{n}": set(rng.choices(words, chances, k=rng.randint(1, size))) for n in range(150)}
+    lists |= {f"equal{n}": set(words[:size]) for n in range(30)}
+    lists |= {f"nearly{n}": {*words[1:size], f"own{n}"} for n in range(30)}
     rows = [(name, sorted(own), 1, 1) for name, own in lists.items()]
     index = spark.createDataFrame(rows, schemas.CATEGORY_KEYWORDS)
     expected = []
@@ -151,7 +179,7 @@ def test_related_categories_are_exact_when_most_lists_share_words(spark, rare_li
         others = [(overlap, other) for overlap, other in overlaps if overlap and other != name]
         for place, (overlap, other) in enumerate(sorted(others)[:5], 1):
             expected.append((name, other, place, len(own & lists[other]), -overlap))
-    assert_same_rows(tuples(related_categories(index, 5, rare_lists)), expected)
+    assert_same_rows(tuples(related.related_categories(index, 5, rare_lists)), expected)
 
 
 def test_stop_lists_come_from_text_parquet_or_spark(spark, tmp_path, awkward_dir):
@@ -161,8 +189,9 @@ def test_stop_lists_come_from_text_parquet_or_spark(spark, tmp_path, awkward_dir
     assert "для" in stop_lists.read_stop_words(spark)
 
 
-def test_an_oversized_stop_list_is_refused_and_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(stop_lists, "MAX_STOP_WORDS", 2)
-    assert stop_lists.collect_stop_words(frame(spark, "stop_words", "аааАб")) == ("а", "б")
-    with pytest.raises(UnusableInputError):
-        stop_lists.collect_stop_words(frame(spark, "stop_words", "абв"))
+def test_a_stop_list_may_be_long(spark):
+    words = ["".join(letters) for letters in itertools.product("абвгдежзикл", repeat=5)]
+    stop_words = stop_lists.collect_stop_words(frame(spark, "stop_words", zip(words)))
+    products = frame(spark, "products", [(1, "ТВ", f"{words[0]} экран {words[-1]}")])
+    assert len(stop_words) > 150_000
+    assert tuples(category_index(products, stop_words)) == [("ТВ", ["экран"], 1, 1)]

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from shelfword import schemas
 from shelfword.config import STEM_ENDINGS, CopySettings, ScoreWeights
 from shelfword.errors import MissingInputError, UnusableInputError
+from shelfword.execution import materialize, stored
+from shelfword.operators import title_search
 from shelfword.operators.recommender import Recommender
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.plans.recommend import recommend, recommend_few
 from shelfword.queries import keywords, recommendations, streams
 from shelfword.queries.shared_sql import INDEX_STEPS
-from shelfword.sources.index_folder import TABLES, IndexFolder
+from shelfword.sources.index_folder import TABLES, replace_table
 from tests import by_hand
 from tests.support import assert_same_rows, dicts, frame, tuples
 
@@ -63,10 +65,10 @@ def category_table(spark, rows):
 
 
 def answers_from(spark, folder, *table_names) -> dict[str | None, dict]:
-    index = IndexFolder(spark, str(folder))
     for name in table_names:
-        index.write(name, spark.createDataFrame(INDEX[name], TABLES[name]))
-    return {row["phrase"]: row for row in dicts(recommend(phrase_table(spark, PLACES), index.path))}
+        replace_table(spark.createDataFrame(INDEX[name], TABLES[name]), str(folder), name)
+    rows = dicts(recommend(phrase_table(spark, PLACES), str(folder)))
+    return {row["phrase"]: row for row in rows}
 
 
 @pytest.fixture(scope="module")
@@ -138,11 +140,43 @@ def test_typed_phrases_get_the_answers_that_a_table_of_them_gets(spark, tmp_path
 def test_a_missing_or_empty_category_table_is_a_clear_error(spark, tmp_path):
     with pytest.raises(MissingInputError, match="build the index first"):
         answers_from(spark, tmp_path, "clustered_products")
-    IndexFolder(spark, str(tmp_path)).write("category_keywords", category_table(spark, []))
+    replace_table(category_table(spark, []), str(tmp_path), "category_keywords")
     with pytest.raises(UnusableInputError, match="index is empty"):
         answers_from(spark, tmp_path)
 
 
+def test_tables_under_plain_names_are_read_only_if_they_were_finished(spark, tmp_path, answers):
+    for name, rows in INDEX.items():
+        spark.createDataFrame(rows, TABLES[name]).write.parquet(str(tmp_path / name))
+    assert answers_from(spark, tmp_path) == answers
+    (tmp_path / "category_keywords" / "_SUCCESS").unlink()
+    with pytest.raises(MissingInputError):
+        answers_from(spark, tmp_path)
+
+
+def test_one_phrase_searches_only_the_titles_of_its_category(spark, tmp_path, monkeypatch):
+    answers_from(spark, tmp_path, *INDEX)
+    searched, positions = [], title_search.positions
+    monkeypatch.setattr(title_search, "positions", lambda t: searched.append(t) or positions(t))
+    assert recommend(phrase_table(spark, ["кроссовки"]), str(tmp_path)).first().cluster_id == 0
+    # The two words of the category's one title have six and four places where a match can start.
+    assert tuples(positions(*searched).groupBy("category").count()) == [("Кроссовки", 10)]
+
+
+def test_very_long_words_are_searched_whole_in_short_windows(spark):
+    word = "".join(random.Random(1).choices("абвг", k=15_000)) + "а" * 15_000 + "конец"
+    present = [word, word[-9:], word[31:63], word[30:95], "а" * 15_000]
+    absent = [word + "ы", "а" * 15_100, word[100:140] + "я", "нецк"]
+    products = frame(spark, "products", [(1, "Разное", f"{word} товар")])
+    titles = stored(title_search.title_words(products, ["sku_id"]))
+    placed = phrase_table(spark, present + absent).withColumn("category", F.lit("Разное"))
+    matched = title_search.match_titles(materialize(placed), titles)
+    found = dict(tuples(matched.select("phrase", "matched_word")))
+    assert found == dict(zip(present, present)) | dict.fromkeys(absent)
+    windows = title_search.positions(titles.withColumn("word_id", F.lit(0)))
+    assert windows.agg(F.sum(F.length("window"))).first()[0] <= 64 * len(word)
+
+
 def test_templates_and_list_sizes_are_settings(spark):
     settings = CopySettings(
         candidates=1, adjective_endings=(), title="{picks}/{base}", category_description="{words}"

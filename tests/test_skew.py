@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfword.execution import session_settings
 from shelfword.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, join_null_safe
-from shelfword.operators.ranking import row_numbers, top_k
-from tests.support import physical_plan, session_settings, tuples
+from shelfword.operators.ranking import row_numbers, running_totals, top_k
+from tests.support import physical_plan, tuples
 
 ROWS = 30_000
 
@@ -78,3 +79,13 @@ def test_a_long_top_list_is_exact_too(skewed):
     hot = top_k(skewed, ["key"], ["id"], 5000, "place").where("key = 7").select("id")
     expected = skewed.where("key = 7").select("id").sort("id").limit(5000)
     assert sorted(tuples(hot)) == tuples(expected)
+
+
+def test_the_rank_has_one_type_however_long_the_list(skewed):
+    assert {top_k(skewed, ["key"], ["id"], k, "place").dtypes[-1][1] for k in (1, 5000)} == {"int"}
+
+
+def test_running_totals_span_the_ranges_of_a_hot_group(skewed):
+    total = F.sum("id").over(Window.partitionBy("key").orderBy("id"))
+    summed = running_totals(skewed, ["key"], ["id"], "id")
+    assert as_bag(summed) == as_bag(skewed.withColumn("running_total", total))

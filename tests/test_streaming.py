@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfword.execution import session_settings
 from shelfword.model import ClusterModel
 from shelfword.operators.recommender import Recommender
 from shelfword.plans.ingest import ingest_lines
@@ -22,14 +23,7 @@ from shelfword.streaming import clusters, feed, phrases
 from shelfword.streaming.replay import Job, replay
 from shelfword.streaming.runner import read_stream
 from tests import by_hand
-from tests.support import (
-    assert_matches_sql,
-    assert_same_rows,
-    dicts,
-    feed_frame,
-    session_settings,
-    tuples,
-)
+from tests.support import assert_matches_sql, assert_same_rows, dicts, feed_frame, tuples
 
 
 @pytest.fixture

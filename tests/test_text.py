@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfword.config import STEM_ENDINGS
 from shelfword.functions import text
+from shelfword.operators.keywords import add_keywords
 from tests import by_hand
 from tests.support import frame, tuples
 
@@ -21,6 +22,11 @@ def evaluate(spark, expression, values):
     return [value for _, value in sorted(tuples(rows))]
 
 
+def keywords_of(spark, values, stop_words):
+    rows = add_keywords(frame(spark, "phrases", enumerate(values)), "phrase", stop_words)
+    return [row[-1] for row in sorted(tuples(rows))]
+
+
 def test_white_space_is_what_python_calls_so():
     everything = map(chr, range(sys.maxunicode + 1))
     assert sorted(text.WHITE_SPACE) == [char for char in everything if char.isspace()]
@@ -59,8 +65,7 @@ def test_other_endings_are_taken_literally(spark):
 
 def test_keywords_keep_order_repeats_and_short_words(spark):
     values = ["Бело-синий, ДЛЯ дома\xa0и дома 100% XL", None]
-    extracted = evaluate(spark, lambda value: text.keywords(value, ["для"]), values)
-    assert extracted == [["белосиний", "дома", "и", "дома", "xl"], []]
+    assert keywords_of(spark, values, ["для"]) == [["белосиний", "дома", "и", "дома", "xl"], []]
 
 
 def test_clean_text_keeps_inner_spaces(spark):
@@ -77,13 +82,11 @@ def test_fill_takes_values_literally(spark):
 @given(values=TEXTS)
 def test_expressions_agree_with_python_strings(spark, values):
     def all_forms(value):
-        return F.array(
-            text.words(value),
-            text.keywords(value, ["и", "я"]),
-            F.array(text.strip(value), text.sentence_case(value)),
-        )
+        return F.array(text.words(value), F.array(text.strip(value), text.sentence_case(value)))
 
     assert evaluate(spark, all_forms, values) == [
-        [v.lower().split(), by_hand.keywords([v], ["и", "я"]), [v.strip(), v.capitalize()]]
-        for v in values
+        [v.lower().split(), [v.strip(), v.capitalize()]] for v in values
     ]
+    stop_words = ["и", "я"]
+    expected = [by_hand.keywords([value], stop_words) for value in values]
+    assert keywords_of(spark, values, stop_words) == expected

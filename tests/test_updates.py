@@ -1,14 +1,24 @@
 """Changes to stored tables happen whole or not at all, and may be repeated."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shelfword.errors import MissingInputError, UnusableInputError
+from shelfword.execution import session_settings
 from shelfword.operators.keywords import category_index
 from shelfword.plans import upsert
-from shelfword.plans.refresh import read_category_index, refresh_category_index
+from shelfword.plans.index import build_category_index, build_index_with_model
+from shelfword.plans.recommend import recommend
+from shelfword.plans.refresh import read_category_index, refresh_category_index, refresh_index
+from shelfword.queries import inputs, keywords
 from shelfword.sources import files, tables, versions
+from shelfword.sources.index_folder import TABLES, IndexFolder
+from shelfword.sources.models import load_model
 from shelfword.sources.versions import Addition, Version
+from tests import by_hand
 from tests.support import assert_same_rows, feed_frame, frame, tuples
 
 
@@ -85,3 +95,77 @@ def test_a_refresh_with_another_stop_list_is_refused(spark, path):
     refresh_category_index(records, path, ("для",))
     with pytest.raises(UnusableInputError, match="other keyword rules"):
         refresh_category_index(records, path, ("лампа",))
+
+
+def test_an_index_without_the_state_for_a_refresh_is_refused(spark, path):
+    records = frame(spark, "products", [(1, "Лампы", "лампа")])
+    with pytest.raises(MissingInputError):
+        refresh_index(records, path)
+    refresh_category_index(records, path, ())
+    build_category_index(frame(spark, "products", [(2, "ТВ", "экран")]), path, ())
+    with pytest.raises(UnusableInputError, match="no state to refresh"):
+        refresh_category_index(records, path, ())
+
+
+def test_forty_small_additions_do_not_rewrite_the_base(spark, path):
+    version = Version.latest(spark, path).commit({"ids": spark.range(10_000)})
+    (base,) = version.tables["ids"]["folders"]
+    for _ in range(40):
+        version = version.commit({"ids": Addition(spark.range(0, 5, 1, 1))})
+    folders = version.tables["ids"]["folders"]
+    assert folders[0] == base and len(folders) <= versions.MAX_FOLDERS
+    assert version.read("ids").count() == 10_200
+
+
+def test_a_refresh_reads_no_descriptions_of_untouched_categories(spark, path):
+    rows = [(5, f"к{number:03}", "лампа", "старая") for number in range(400)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        refresh_category_index(frame(spark, "products", rows), path, ())
+    # Other files get numbers for descriptions, deliberately, so that reading those would fail.
+    spoiled = 0
+    for file in Path(path, "data").glob("products-*/*.parquet"):
+        if "к000" not in (table := pq.read_table(file))["category"].to_pylist():
+            pq.write_table(table.set_column(3, "description", table["sku_id"]), file)
+            file.with_name(f".{file.name}.crc").unlink()
+            spoiled += 1
+    lists = refresh_category_index(frame(spark, "products", [(1, "к000", "лампа")]), path, ())
+    assert spoiled > 1 and min(tuples(lists)) == ("к000", ["лампа"], 1, 1)
+
+
+def test_a_built_index_that_is_refreshed_equals_a_rebuild(spark, short_dir, path, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_FOLDERS", 2)
+    refreshed = inputs.built_index(spark, short_dir)
+    model, records = load_model(spark, refreshed), inputs.feed_products(spark, short_dir)
+    refresh_index(records.where(F.xxhash64("description") > 0), refreshed)
+    for _ in range(2):
+        refresh_index(records, refreshed)
+        assert Version.latest(spark, refreshed).number == 3
+    assert load_model(spark, refreshed).to_json() == model.to_json()
+
+    build_index_with_model(tables.products(spark, short_dir).unionByName(records), path, model)
+    for name in TABLES:
+        assert_same_rows(*(tuples(IndexFolder(spark, at).read(name)) for at in (refreshed, path)))
+    phrases = tables.phrases(spark, short_dir)
+    assert_same_rows(*(tuples(recommend(phrases, at)) for at in (refreshed, path)))
+
+
+def test_the_refreshed_clusters_are_those_of_the_old_model(spark, catalog_dir):
+    old, new = by_hand.catalog(catalog_dir), by_hand.catalog(catalog_dir, "products_and_records")
+    centres = by_hand.centres_from_categories(catalog_dir)
+    old_labels = by_hand.nearest(old.vectors, centres)[0]
+    before = {by_hand.key(p): (p["sku_id"], label) for p, label in zip(old.products, old_labels)}
+    labels = by_hand.nearest(new.counts * old.idf, centres)[0].tolist()
+    by_cluster, by_category = (
+        {group: ", ".join(by_hand.top_words(texts)) or None for group, texts in groups.items()}
+        for groups in (
+            by_hand.grouped(labels, new.column("keywords")),
+            by_hand.grouped(new.column("category"), new.column("keywords")),
+        )
+    )
+    expected = []
+    for product, label in zip(new.products, labels):
+        key, now = by_hand.key(product), (product["sku_id"], label)
+        status = {None: "new", now: "same"}.get(before.get(key), "changed")
+        expected.append((*key, *now, status, by_cluster[label], by_category[key[0]]))
+    rows = tuples(keywords.refresh_cluster_keywords(spark, catalog_dir))
+    assert_same_rows([row[:7] for row in rows], expected)
