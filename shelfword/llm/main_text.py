@@ -12,6 +12,8 @@ and teasers spread short text over many blocks. So, for each page:
 
 import math
 import re
+from collections import Counter
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -30,11 +32,12 @@ FURNITURE_NAMES = set(
     "pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
-CONTENT_MARKS = {"article", "main"}
+CONTENT_TAGS = {"article", "main"}
+PARAGRAPH_CHARS = 80
 # A path passes this share of each feature to everything under its parent, and so much of that
 # again for each further level up.
 SIBLING_WEIGHT, LEVEL_DECAY = 0.9, 0.25
-# On a page that marks its article, this is the weight of the paths outside it.
+# Where tags or the title show which part of a page is the article, other paths count this much.
 OUTSIDE_WEIGHT = 0.1
 THRESHOLD, MAX_LINK_SHARE = 0.4, 0.7
 
@@ -107,20 +110,41 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Ta
 
 
 def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """0 within furniture, little outside a marked article that has text, and otherwise 1."""
+    """0 within furniture, and less than 1 away from the title or outside a marked article."""
     wrappers = _wrappers(elements, blocks)
-    furniture: set[Element] = set()
-    marked: set[Element] = set()
-    for element in elements:
+    marked = _within(elements, lambda element: element.tag in CONTENT_TAGS)
+
+    def is_furniture(element: Element) -> bool:
         is_header = element.tag == "header" or "header" in element.names
         is_named = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
-        is_declared = is_named or is_header and element.parent not in marked
-        if element.parent in furniture or is_declared and element not in wrappers:
-            furniture.add(element)
-        elif element.parent in marked or element.tag in CONTENT_MARKS:
-            marked.add(element)
-    outside = OUTSIDE_WEIGHT if any(block.element in marked for block in blocks) else 1.0
-    return {e: 0.0 if e in furniture else 1.0 if e in marked else outside for e in elements}
+        return (is_named or is_header and element not in marked) and element not in wrappers
+
+    furniture = _within(elements, is_furniture)
+    blocks = [block for block in blocks if block.element not in furniture]
+    container = _title_container(elements, blocks)
+    near = _within(elements, lambda element: element is container)
+    if any(block.element in near and block.element in marked for block in blocks):
+        near &= marked
+    return {e: 0.0 if e in furniture else 1.0 if e in near else OUTSIDE_WEIGHT for e in elements}
+
+
+def _within(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
+    """The elements that pass a test, and all inside them."""
+    found: set[Element] = set()
+    for element in elements:
+        if element.parent in found or test(element):
+            found.add(element)
+    return found
+
+
+def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
+    """The amounts of each element together with those of all inside it."""
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
 
 
 def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
@@ -128,15 +152,19 @@ def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
 
     Pages are often wrapped whole in a form, or in something like ``class="with-sidebar"``.
     """
-    chars = dict.fromkeys([None, *elements], 0)
-    for block in blocks:
-        chars[block.element] += len(block.text) * (block.element.tag != "h1")
-    titled = set()
-    for element in reversed(elements):
-        chars[element.parent] += chars[element]
-        if element in titled or element.tag in ("h1", "main"):
-            titled |= {element, element.parent}
-    return {element for element in titled if element and 2 * chars[element] > chars[None]}
+    chars = _totals(elements, ((b.element, len(b.text)) for b in blocks if b.element.tag != "h1"))
+    titles = _totals(elements, ((element, element.tag in ("h1", "main")) for element in elements))
+    return {e for e in elements if titles[e] and 2 * chars[e] > chars[elements[0]]}
+
+
+def _title_container(elements: list[Element], blocks: list[Block]) -> Element:
+    """The innermost element around all titles that also holds a good part of the paragraphs."""
+    titles = _totals(elements, ((block.element, block.element.tag == "h1") for block in blocks))
+    long_ones = ((b.element, len(b.text) - b.link_chars >= PARAGRAPH_CHARS) for b in blocks)
+    paragraphs, page = _totals(elements, long_ones), elements[0]
+    enough = max(2, paragraphs[page] / 4)
+    around = [e for e in elements if titles[e] == titles[page] > 0 and paragraphs[e] >= enough]
+    return around[-1] if around else page
 
 
 def _smooth(paths: list[TagPath], feature: tuple[float, ...]) -> list[float]:

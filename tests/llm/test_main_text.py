@@ -24,6 +24,8 @@ LAYOUTS = {
     "comments": f"<article>{BODY}<section id='comments'>"
     f"<article><p>{OTHER}</p></article></section>",
     "unmarked comments": f"<article>{BODY}</article><div><p>{OTHER}</p></div>",
+    "nothing marked": f"<div class='a'>{BODY}</div><div class='b'><p>{OTHER}<p>{OTHER}</div>",
+    "marked teasers": f"<div>{BODY}</div><div class='b'><article><p>{TWO}</article></div>",
     "advert inside": f"<article><h1>Title</h1><p>{ONE}<div class='ad'>{OTHER}</div>"
     f"<p>{TWO}</article>",
     "wrapped in a form": f"<form><div class='with-sidebar'><div>{BODY}</div>{LINKS}</div></form>",
