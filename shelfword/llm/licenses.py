@@ -26,7 +26,7 @@ from shelfword.llm.hashing import buckets, ngrams
 from shelfword.llm.license_texts import NO_LICENSE, UNKNOWN
 from shelfword.llm.ragged import Ragged
 from shelfword.llm.texts import word_hashes
-from shelfword.llm.training import LogisticRegression, SparseRows, softmax
+from shelfword.llm.training import LogisticRegression, SparseRows, draw_sample, softmax
 
 # A paragraph ends at a blank line, or at a line break after the end of a sentence. So a notice
 # stays whole when it is wrapped, and stands alone where every line is a paragraph.
@@ -188,8 +188,8 @@ def _ordinary_paragraphs(
 ) -> list[str]:
     """Paragraphs of a sample of the corpus, less those that contain a template."""
     excerpt = F.substring(text_bytes("text"), 1, settings.sample_bytes).alias("excerpt")
-    excerpts = docs.select(excerpt, F.xxhash64("doc_id").alias("ticket"))
-    drawn = excerpts.orderBy("ticket", "excerpt").limit(settings.sample_rows).collect()
+    sample = draw_sample(docs, docs.withColumn("label", F.lit(0)), settings.sample_rows)
+    drawn = sample.select(excerpt).collect()
     texts = [row.excerpt.decode(errors="ignore") for row in drawn]
     paragraphs = sorted({text[start:end] for text in texts for start, end in paragraph_spans(text)})
     words = word_hashes(paragraphs)

@@ -7,7 +7,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import cached
@@ -55,14 +55,25 @@ class SparseRows:
         return np.column_stack([np.bincount(self.columns.values, term, width) for term in terms])
 
 
+def ticket() -> Column:
+    """A document's lot in every draw, from 0 to 1. The lowest are drawn."""
+    return F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("bigint")), 11) / 2**53
+
+
+def may_be_drawn(wanted: int, rows: Column) -> Column:
+    """Passes about twice the ``wanted`` lowest tickets of so many ``rows``, for ranking."""
+    return ticket() * rows <= 2 * wanted + 100
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """``ticket``, ``text`` and ``label`` of at most ``max_rows`` documents, drawn by id hash.
 
     ``labels`` has ``doc_id`` and a numeric ``label``; rows with a null in either are skipped. A
     repeated id is drawn once, with its highest label. Only ids are ranked and broadcast.
     """
-    distinct = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id")
-    tickets = distinct.agg(F.max("label").alias("label")).withColumn("ticket", F.xxhash64("doc_id"))
+    labels = labels.select("doc_id", "label").dropna()
+    hopeful = labels.where(may_be_drawn(max_rows, F.lit(labels.count()))).groupBy("doc_id")
+    tickets = hopeful.agg(F.max("label").alias("label")).withColumn("ticket", ticket())
     drawn = F.broadcast(tickets.orderBy("ticket").limit(max_rows))
     sample = docs.select("doc_id", "text").join(drawn, "doc_id")
     dealt = sample.repartition(docs.sparkSession.sparkContext.defaultParallelism, "ticket")
@@ -87,7 +98,7 @@ def collect_examples(
         beyond = sizes.ticket[sizes.cells.cumsum() > max_cells]
         fitting = examples.where(F.size("columns") <= max_cells)
         if len(beyond):
-            fitting = fitting.where(F.col("ticket") < int(beyond.min()))
+            fitting = fitting.where(F.col("ticket") < float(beyond.min()))
         table = fitting.toArrow().sort_by("ticket")
     columns, values = Ragged.from_arrow(table["columns"]), Ragged.from_arrow(table["values"])
     return SparseRows(columns, values.values), table["label"].to_numpy()
