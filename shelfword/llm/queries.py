@@ -14,7 +14,7 @@ from shelfword.llm.language import fit_languages, identify_languages
 from shelfword.llm.licenses import fit_licenses, scan_licenses
 from shelfword.llm.main_text import extract_main_text
 from shelfword.llm.near_duplicates import find_near_duplicates
-from shelfword.llm.packing import pack
+from shelfword.llm.packing import assemble_sequences, pack
 from shelfword.llm.quality import fit_quality, score_quality
 from shelfword.llm.token_counts import count_tokens
 from shelfword.llm.token_ids import token_pieces
@@ -106,8 +106,16 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing_manifest(spread(read_table(spark, sf_dir, "documents")))
 
 
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences themselves, as token ids with the lengths of the pieces they are made of."""
+    pieces = _pieces(spread(read_table(spark, sf_dir, "documents")))
+    return assemble_sequences(pack(pieces, SEQUENCE_TOKENS))
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The place of every piece, with a checksum of its token ids instead of the ids."""
-    vocabulary = tokenizer_file(PACKING_VOCABULARY)
-    pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return token_pieces(docs, tokenizer_file(PACKING_VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT)
