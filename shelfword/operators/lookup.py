@@ -1,6 +1,7 @@
 """Joins in which one key may hold much of the large side, such as a category or a popular word."""
 
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,16 @@ class Lookup:
     """A table that is computed and measured once, and then joined to any number of others.
 
     If it proves small it is broadcast. Otherwise both sides are shuffled, and the keys that are
-    hot on the other side are salted. Null keys match each other.
+    hot on the other side are salted. Null keys match each other. A table that merely sums up a
+    small lookup can name it in ``summary_of``, and is then neither stored nor measured again.
     """
 
-    def __init__(self, table: DataFrame, *keys: str):
-        self.table = materialize(table)
+    def __init__(self, table: DataFrame, *keys: str, summary_of: Self | None = None):
+        is_known_small = summary_of is not None and summary_of.is_small
+        self.table = table if is_known_small else materialize(table)
         self.keys = keys
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self._rows, size = measure(self.table)
-        self.is_small = size < int(limit)
+        self.is_small = is_known_small or measured_bytes(self.table) < int(limit)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined with the table; ``how`` is inner, left, semi or anti."""
@@ -39,9 +41,9 @@ class Lookup:
 
     def scan_filter(self) -> Column:
         """A condition that all matching rows meet. It is selective only if the keys are few."""
-        condition = F.lit(True)
-        if self._rows <= MAX_FILTER_KEYS:
-            for key, values in self.table.select(*self.keys).toArrow().to_pydict().items():
+        condition, few = F.lit(True), self.table.select(*self.keys).take(MAX_FILTER_KEYS + 1)
+        if len(few) <= MAX_FILTER_KEYS:
+            for key, values in zip(self.keys, zip(*few)):
                 listed = F.col(key).isin(*set(values) - {None})
                 condition &= listed | F.isnull(key) if None in values else listed
         return condition
@@ -58,12 +60,11 @@ class Lookup:
         return self.join(candidates.where(file.isin(*names)), "semi")
 
 
-def measure(table: DataFrame) -> tuple[int, int]:
-    """The rows, and about the bytes they take in a hash table: their text plus some overhead."""
+def measured_bytes(table: DataFrame) -> int:
+    """About what all rows take in a hash table: their length as text, plus some overhead."""
     text = F.struct(*table.columns).cast("string")
     overhead = 48 + 8 * len(table.columns)
-    rows, size = table.agg(F.count("*"), F.sum(F.octet_length(text) + overhead)).first()
-    return rows, size or 0
+    return table.agg(F.sum(F.octet_length(text) + overhead)).first()[0] or 0
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

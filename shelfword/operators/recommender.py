@@ -11,7 +11,7 @@ from shelfword.functions import seo_copy
 from shelfword.operators.clusters import modal_clusters
 from shelfword.operators.lookup import Lookup
 from shelfword.operators.scoring import CategoryScorer
-from shelfword.operators.title_search import clustered_title_words, in_categories, match_titles
+from shelfword.operators.title_search import clustered_title_words, match_titles
 from shelfword.schemas import PRODUCT_KEY, RECOMMENDATIONS
 
 
@@ -70,9 +70,7 @@ class ClusterFinder:
 
     def add_cluster(self, placed: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``cluster_keywords`` to ``(query_id, phrase, category)``."""
-        placed = materialize(placed)
-        titles = in_categories(self._titles, placed)
-        matched = self._usual.join(match_titles(placed, titles), "left")
+        matched = self._usual.join(match_titles(materialize(placed), self._titles), "left")
         rows = matched.withColumn("cluster_id", F.coalesce("product.cluster_id", "cluster_id"))
         if self._keywords is None:
             return _without_cluster_keywords(rows)

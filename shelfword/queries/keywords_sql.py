@@ -7,6 +7,7 @@ from shelfword.queries.shared_sql import (
     joined,
     keywords,
     stem,
+    words,
 )
 
 
@@ -180,3 +181,62 @@ SELECT category, raw_title, sku_id, {joined("lacking")} AS missing_in_title,
        1 - len(lacking) / len(top_keywords) AS title_coverage
 FROM compared
 """
+
+MERGED_CATEGORY_INDEX = f"""
+WITH {INDEX_STEPS},
+spellings AS (
+    SELECT category, count(*) AS size, replace({joined(words("category"), " ")}, 'ё', 'е') AS plain
+    FROM deduplicated GROUP BY category
+),
+mains AS (
+    SELECT category, first(category) OVER (PARTITION BY plain ORDER BY size DESC, category) AS main
+    FROM spellings
+),
+folded AS (SELECT products.* REPLACE (main AS category) FROM products JOIN mains USING (category)),
+{index_steps("folded", "merged_")}
+SELECT category, (SELECT count(*) FROM mains WHERE main = lists.category) AS spelling_count,
+       {joined("top_keywords")} AS top_keywords, total_keyword_count, product_count
+FROM merged_category_lists AS lists
+"""
+
+STOP_WORD_IMPACT = f"""
+WITH {INDEX_STEPS},
+stopped AS (SELECT DISTINCT lower(word) AS word FROM stop_words),
+tokens AS (
+    SELECT category, raw_title,
+           unnest({keywords("concat_ws(' ', raw_title, description)")}) AS word
+    FROM deduplicated, (SELECT []::VARCHAR[] AS stop_list)
+),
+uses AS (
+    SELECT category, word, count(*) AS occurrences, count(DISTINCT [raw_title]) AS holders
+    FROM tokens SEMI JOIN stopped USING (word) GROUP BY ALL
+),
+placed AS (
+    SELECT *, 1 + (
+        SELECT count(*) FROM word_counts AS other
+        WHERE other.category = uses.category
+          AND (-other.occurrences, other.word) < (-uses.occurrences, uses.word)) AS place
+    FROM uses
+)
+SELECT word, coalesce(sum(occurrences), 0)::BIGINT AS occurrences,
+       coalesce(sum(holders), 0)::BIGINT AS product_count,
+       count(*) FILTER (place <= 10 AND length(word) >= 3) AS top_list_count,
+       (min(place) FILTER (place <= 10 AND length(word) >= 3))::INT AS best_rank
+FROM stopped LEFT JOIN placed USING (word) GROUP BY word
+"""
+
+KEYWORD_PERFORMANCE = f"""
+WITH {INDEX_STEPS},
+titled AS (SELECT *, {keywords("raw_title")} AS title_words FROM keyworded),
+paired AS (
+    SELECT category, word, word_rank, feedbacks, rating, list_contains(title_words, word) AS has
+    FROM word_counts JOIN titled USING (category) WHERE word_rank <= 10
+)
+SELECT category, word, word_rank,
+       count(*) FILTER (has) AS products_with, count(*) FILTER (NOT has) AS products_without,
+       median(feedbacks) FILTER (has AND feedbacks >= 0) AS median_feedbacks_with,
+       median(feedbacks) FILTER (NOT has AND feedbacks >= 0) AS median_feedbacks_without,
+       avg(rating) FILTER (has AND rating BETWEEN 1 AND 5) AS mean_rating_with,
+       avg(rating) FILTER (NOT has AND rating BETWEEN 1 AND 5) AS mean_rating_without
+FROM paired GROUP BY ALL
+"""

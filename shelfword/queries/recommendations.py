@@ -9,6 +9,7 @@ from shelfword.config import ScoreWeights
 from shelfword.execution import concurrently, materialize, scratch_folder, stored
 from shelfword.functions import text
 from shelfword.operators import keywords, placement, title_search, typos
+from shelfword.operators.lookup import Lookup
 from shelfword.operators.recommender import Recommender, catalog_copy
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.plans.evaluation import evaluate_recommender
@@ -28,7 +29,8 @@ def _phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _title_words(placed: DataFrame, sf_dir: str, *details: str) -> DataFrame:
     """The first row with a word is its product's kept one, so nothing has to be deduplicated."""
-    products = title_search.in_categories(tables.products(placed.sparkSession, sf_dir), placed)
+    asked = Lookup(placed.select("category").distinct(), "category")
+    products = title_search.in_categories(tables.products(placed.sparkSession, sf_dir), asked)
     return stored(title_search.title_words(products, details))
 
 

@@ -118,3 +118,39 @@ SELECT query_id, best.category AS old_category, new_best.category AS new_categor
 FROM best JOIN new_best USING (query_id)
 WHERE old_category <> new_category OR old_keywords <> new_keywords
 """
+
+CORRECT_PHRASE_SPELLING = f"""
+WITH {SCORING_STEPS},
+held AS (
+    SELECT word, count(DISTINCT (category, raw_title)) AS holders FROM product_words GROUP BY word
+),
+known_stems AS (SELECT {stem("word")} AS stem FROM held UNION SELECT stem FROM name_words),
+typed AS (FROM phrases, unnest({words("phrase")}) WITH ORDINALITY AS _(word, word_no)),
+unknown AS (
+    SELECT DISTINCT word FROM typed
+    WHERE length(word) >= 4 AND word NOT IN (SELECT lower(word) FROM stop_words)
+      AND {stem("word")} NOT IN (FROM known_stems)
+),
+nearest AS (
+    SELECT one AS word, first(other ORDER BY holders DESC, other) AS correction
+    FROM unknown AS _(one), held AS __(other, holders)
+    WHERE holders >= 5 AND abs(length(one) - length(other)) <= 1 AND list_bool_or([
+        left(one, i) = left(other, i)
+        AND substr(one, i + 1 + (length(one) >= length(other))::INT)
+            = substr(other, i + 1 + (length(other) >= length(one))::INT)
+        FOR i IN range(length(one) + 1)])
+    GROUP BY one
+),
+respelled AS (
+    SELECT query_id, count(correction)::INT AS corrected_words,
+           coalesce(string_agg(coalesce(correction, word), ' ' ORDER BY word_no), '') AS phrase
+    FROM (SELECT query_id FROM phrases)
+    LEFT JOIN typed USING (query_id) LEFT JOIN nearest USING (word)
+    GROUP BY query_id
+),
+new_category_lists AS (FROM category_lists),
+{scoring_steps("respelled", "new_")}
+SELECT query_id, new_best.phrase AS corrected_phrase, corrected_words,
+       best.category AS old_category, new_best.category, new_best.matched_by
+FROM best JOIN new_best USING (query_id)
+"""

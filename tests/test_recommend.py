@@ -2,8 +2,9 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,11 +16,11 @@ from shelfword.operators import title_search
 from shelfword.operators.recommender import Recommender
 from shelfword.operators.scoring import CategoryScorer
 from shelfword.plans.recommend import recommend, recommend_few
-from shelfword.queries import keywords, recommendations, streams
+from shelfword.queries import keywords, recommendations, recommendations_sql, streams
 from shelfword.queries.shared_sql import INDEX_STEPS
 from shelfword.sources.index_folder import TABLES, replace_table
 from tests import by_hand
-from tests.support import assert_same_rows, dicts, frame, tuples
+from tests.support import assert_same_rows, dicts, frame, tuples, write_tables
 
 INDEX = {
     "category_keywords": [
@@ -281,3 +282,37 @@ def test_picks_are_drawn_evenly(spark, catalog_dir):
     full = places.total() / 3
     assert len(places) == 24
     assert all(abs(count - full / 8) <= 2 * math.sqrt(full) for count in places.values())
+
+
+def test_the_evaluation_equals_answering_each_held_out_title_by_hand(spark, short_dir, tmp_path):
+    everything, stop_words = by_hand.catalog(short_dir).products, by_hand.stop_words(short_dir)
+    is_indexed = [product["sku_id"] is None or product["sku_id"] % 5 > 0 for product in everything]
+    folds = by_hand.grouped(is_indexed, everything)
+    folder = write_tables(
+        tmp_path,
+        products=[[product[name] for name in schemas.PRODUCT_COLUMNS] for product in folds[True]],
+        phrases=enumerate(product["raw_title"] for product in folds[False]),
+        stop_words=zip(stop_words),
+    )
+    known, centres = by_hand.catalog(folder), by_hand.centres_from_categories(folder)
+    labels, _ = by_hand.nearest(known.vectors, centres)
+    cluster_of = dict(zip(map(by_hand.key, known.products), labels))
+    labels_in = by_hand.grouped(known.column("category"), labels)
+    texts_in = by_hand.grouped(labels, known.column("keywords"))
+    tallies = defaultdict(lambda: np.zeros(6, int))
+    for match in by_hand.query(recommendations_sql.TITLE_MATCH, folder):
+        product = folds[False][match["query_id"]]
+        entry = by_hand.best_categories(folder)[match["query_id"]]
+        name, listed = entry["category"], entry["top_keywords"]
+        usual = by_hand.most_common(labels_in[name])
+        cluster = cluster_of[by_hand.key(match)] if match["matched_word"] else usual
+        (own,), _ = by_hand.nearest(by_hand.term_counts([product["keywords"]]) * known.idf, centres)
+        merged = list(dict.fromkeys(listed + by_hand.top_words(texts_in[cluster])))
+        pools = [by_hand.candidates(words, name) for words in (merged, listed)]
+        described = set(by_hand.keywords([product["description"]], stop_words))
+        offered = len(pools[0]) if product["description"] else 0
+        hits = [len(described.intersection(pool)) for pool in pools]
+        for group in (product["category"], None):
+            tallies[group] += [1, name == product["category"], cluster == own, offered, *hits]
+    rows = [row[:-1] for row in tuples(recommendations.evaluate_recommendations(spark, short_dir))]
+    assert_same_rows(rows, [(group, *tally.tolist()) for group, tally in tallies.items()])

@@ -45,6 +45,8 @@ WITH_LOOKUPS = [
     "title_match",
     "missing_search_terms",
     "category_mismatch_audit",
+    "keyword_performance",
+    "correct_phrase_spelling",
 ]
 
 
