@@ -66,17 +66,18 @@ def start_deduplication(
     Without a trigger interval ``every``, the stream takes in what has arrived and stops; its next
     start goes on from there. Files must stay where they are, since the state points into them.
     """
-    arrivals = runner.read_stream(spark, _as_pattern(source), DOCUMENTS).select(
-        digest(normalised("text")).alias("digest"),
-        "doc_id",
-        F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
-        _locator(),
-        F.current_timestamp().alias("seen_at"),
+    n_chars = F.coalesce(F.length("text"), F.lit(0)).alias("n_chars")
+    sighting = F.struct(F.current_timestamp().alias("seen_at"), "doc_id", _locator(), n_chars)
+    # The arrivals and the state both read this one shuffle, so each text is hashed once.
+    sightings = (
+        runner.read_stream(spark, _as_pattern(source), DOCUMENTS)
+        .select(digest(normalised("text")).alias("digest"), sighting.alias("sighting"))
+        .repartition("digest", "sighting")
+    )
+    arrivals = sightings.select("digest", "sighting.*")
+    state = sightings.groupBy("digest").agg(
+        F.min("sighting").alias("first"), F.count("*").alias("seen")
     )
-    # Both branches below read this one shuffle, so each text is scanned and hashed once.
-    arrivals = arrivals.repartition("locator")
-    first = F.min(F.struct("seen_at", "doc_id", "locator", "n_chars")).alias("first")
-    state = arrivals.groupBy("digest").agg(first, F.count("*").alias("seen"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
         with workspace(spark) as store:

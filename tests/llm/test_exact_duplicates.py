@@ -36,6 +36,7 @@ def test_state_outlasts_restarts_and_collisions_merge_nothing(spark, tmp_path, d
         stream = start_deduplication(spark, source, folder, digest=digest)
         stream.awaitTermination()
     assert "rocksdbGetCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert stream.lastProgress.numInputRows == len(deliveries[-1])
     # As if the job had been killed after writing the second batch but before noting that.
     for note in Path(folder, "_checkpoint", "commits").glob("*1*"):
         note.unlink()
