@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.errors import UnusableInputError
+from shelfword.execution import materialize
 from shelfword.llm.batches import apply_to_texts, struct_of
 from shelfword.llm.ragged import Ragged, offsets_of
 from shelfword.llm.texts import Texts, map_characters
-from shelfword.llm.training import softmax
+from shelfword.llm.training import may_be_drawn, softmax, ticket
 from shelfword.operators.ranking import in_rank_order, top_k
 
 UNDETERMINED = "und"
@@ -128,10 +129,13 @@ def fit_languages(
     The documents take turns in giving a passage, so no long or repeated one fills the sample.
     """
     labelled = docs.select("doc_id", "lang", "text").dropna(subset=["doc_id", "lang"])
-    if (found := labelled.select("lang").distinct().count()) > settings.max_languages:
-        raise UnusableInputError(f"{found} languages exceed max_languages={settings.max_languages}")
     ids = labelled.select("doc_id", "lang")
-    drawn = top_k(ids, ["lang"], [F.xxhash64("doc_id")], settings.sample_rows, "rank")
+    sizes = materialize(ids.groupBy("lang").count())
+    if (found := sizes.count()) > settings.max_languages:
+        raise UnusableInputError(f"{found} languages exceed max_languages={settings.max_languages}")
+    sized = ids.join(F.broadcast(sizes), "lang")
+    hopeful = sized.where(may_be_drawn(settings.sample_rows, F.col("count")))
+    drawn = top_k(hopeful, ["lang"], [ticket()], settings.sample_rows, "rank")
     sample = labelled.join(F.broadcast(drawn), ["doc_id", "lang"], "semi")
     wanted = max(settings.sample_bytes // PASSAGE_BYTES, 1)
 
