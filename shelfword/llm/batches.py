@@ -3,13 +3,16 @@
 Texts reach Python as bytes, so that one with broken UTF-8 can't fail a job.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
@@ -50,5 +53,20 @@ def apply_to_texts(
     return F.arrow_udf(apply, result_type).asNondeterministic()(*map(text_bytes, texts))
 
 
+@dataclass(frozen=True)
+class _WithItsCode:
+    """Unpickles as ``model``, also where this package isn't installed."""
+
+    model: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model of bounded size to the executors. A worker keeps it from task to task."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

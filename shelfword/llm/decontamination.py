@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import Store, stored, workspace
-from shelfword.llm.batches import apply_to_texts, decoded, slices, struct_of, text_bytes
+from shelfword.llm.batches import apply_to_texts, decoded, share, slices, struct_of, text_bytes
 from shelfword.llm.hashing import buckets, ngrams, occurrence_numbers
 from shelfword.llm.texts import Texts, word_hashes
 from shelfword.llm.tiling import greedy_tiles
@@ -149,7 +149,7 @@ def _may_hold(seed_filter: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 
 def _doc_seeds(docs: DataFrame, seed_filter: np.ndarray, settings: OverlapSettings) -> DataFrame:
     """Each document's distinct seeds that pass the filter."""
-    shared = docs.sparkSession.sparkContext.broadcast(seed_filter)
+    shared = share(docs.sparkSession, seed_filter)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfword.errors import UnusableInputError
 from shelfword.execution import materialize
-from shelfword.llm.batches import apply_to_texts, struct_of
+from shelfword.llm.batches import apply_to_texts, share, struct_of
 from shelfword.llm.ragged import Ragged, offsets_of
 from shelfword.llm.texts import Texts, map_characters
 from shelfword.llm.training import may_be_drawn, softmax, ticket
@@ -158,7 +158,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name. A text that is null or has no letter is ``und`` with score 0, as is every text if the
     model knows no language. Repeated rows are each answered.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     answer = apply_to_texts(
         lambda texts: shared.value.identify(texts), "lang_pred string, score double", "text"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.llm import license_texts
-from shelfword.llm.batches import apply_to_texts, text_bytes
+from shelfword.llm.batches import apply_to_texts, share, text_bytes
 from shelfword.llm.hashing import buckets, ngrams
 from shelfword.llm.license_texts import NO_LICENSE, UNKNOWN
 from shelfword.llm.ragged import Ragged
@@ -143,7 +143,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     A text without findings, as a null or empty one, has the family ``none`` and probability 0.
     Other columns stay, unless they have one of these names. Repeated rows are each scanned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     findings = apply_to_texts(lambda texts: shared.value.findings(texts), FINDINGS, "text")
     confirmed = F.filter("findings", lambda finding: finding.family != UNKNOWN)
     grants = F.filter(confirmed, lambda finding: finding.family != "proprietary")

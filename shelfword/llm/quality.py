@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import workspace
-from shelfword.llm.batches import apply_to_texts
+from shelfword.llm.batches import apply_to_texts, share
 from shelfword.llm.hashing import buckets, mix
 from shelfword.llm.texts import Texts, map_characters
 from shelfword.llm.training import (
@@ -76,7 +76,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     empty one, scores 0. A model of an empty corpus gives all others 0.5. Repeated rows are each
     scored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     score = apply_to_texts(lambda texts: pa.array(shared.value.scores(texts)), "double", "text")
     return docs.withColumn("score", score).withColumn("keep", F.col("score") >= THRESHOLD)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from shelfword.errors import UnusableInputError
-from shelfword.llm.batches import SLICE_BYTES, apply_to_texts
+from shelfword.llm.batches import SLICE_BYTES, apply_to_texts, share
 from shelfword.llm.chunks import Memo, cut_into_chunks
 
 # SentencePiece writes a space as this character, and reads the character itself as a space.
@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     ``<s>`` are ordinary text, and repeated rows are each counted. Only the machine that starts the
     job needs the model file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(PairMerger.from_file(model_path))
+    shared = share(docs.sparkSession, PairMerger.from_file(model_path))
     counts = apply_to_texts(
         lambda texts: pa.array(shared.value.counts(texts)), "bigint", "text", limit=4 * SLICE_BYTES
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfword.llm.batches import SLICE_BYTES, decoded, slices, text_bytes
+from shelfword.llm.batches import SLICE_BYTES, decoded, share, slices, text_bytes
 from shelfword.llm.chunks import Memo, cut_into_chunks
 from shelfword.llm.ragged import Ragged, ranges
 
@@ -69,7 +69,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds ``end_id``.
     Null ids and repeated rows give pieces like any other row; further columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
+    shared = share(docs.sparkSession, Encoder(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

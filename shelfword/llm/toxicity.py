@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import cached
-from shelfword.llm.batches import apply_to_texts, decoded, slices, text_bytes
+from shelfword.llm.batches import apply_to_texts, decoded, share, slices, text_bytes
 from shelfword.llm.hashing import BASE, buckets
 from shelfword.llm.texts import Texts
 from shelfword.llm.training import SparseRows, collect_examples, descend, draw_sample, softmax
@@ -93,7 +93,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return apply_to_texts(lambda texts: pa.array(shared.value.scores(texts)), "double", "text")
 
 
@@ -150,9 +150,9 @@ def _telling_subwords(sample: DataFrame, size: int) -> np.ndarray:
     texts = sample.select(text_bytes("text").alias("text"), "label")
     counts = texts.mapInArrow(_count_holders, "bucket long, clean int, toxic int")
     clean, toxic = F.sum("clean"), F.sum("toxic")
-    share = (toxic + usual) / (toxic + clean + 1)
-    evidence = toxic * F.log(share / usual) + clean * F.log((1 - share) / (1 - usual))
-    tested = counts.groupBy("bucket").agg(F.when(share > usual, evidence).alias("evidence"))
+    rate = (toxic + usual) / (toxic + clean + 1)
+    evidence = toxic * F.log(rate / usual) + clean * F.log((1 - rate) / (1 - usual))
+    tested = counts.groupBy("bucket").agg(F.when(rate > usual, evidence).alias("evidence"))
     best = tested.dropna().orderBy(F.desc("evidence"), "bucket").limit(size)
     return np.array(sorted(row.bucket for row in best.collect()), np.int64)
 
