@@ -39,7 +39,7 @@ class ToxicitySettings:
     sample_cells: int = 4_000_000
     vocabulary_size: int = 4096
     dimensions: int = 16
-    sparsity: float = 1e-3
+    sparsity: float = 0.015
     steps: int = 600
 
 
@@ -161,6 +161,7 @@ def _train(
     vocabulary: np.ndarray, bags: SparseRows, toxic: np.ndarray, settings: ToxicitySettings
 ) -> ToxicityModel:
     """Minimise cross-entropy plus the embeddings' lengths, which zeroes those not needed."""
+    penalty = settings.sparsity / np.sqrt(len(bags) + 1)
     model = ToxicityModel(
         vocabulary,
         embeddings=np.zeros((len(vocabulary), settings.dimensions)),
@@ -173,8 +174,8 @@ def _train(
         by_subword = batch.transposed_times(errors, len(vocabulary))
         lengths = np.linalg.norm(model.embeddings, axis=1, keepdims=True) + 1e-3
         return [
-            by_subword @ model.output.T + settings.sparsity * model.embeddings / lengths,
-            model.embeddings.T @ by_subword + settings.sparsity * model.output,
+            by_subword @ model.output.T + penalty * model.embeddings / lengths,
+            model.embeddings.T @ by_subword + penalty * model.output,
             errors.sum(axis=0),
         ]
 
