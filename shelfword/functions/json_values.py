@@ -7,7 +7,7 @@ refuses or rounds are read again, in the same pass, by Python's parser, which ha
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from decimal import Decimal
 from typing import Any
 
@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructField, StructType, VariantType
 
 from shelfword.functions.arrays import once
 
 # A member: its JSON type, its text, and its elements if it is a list of nothing but strings.
 _MEMBER = pa.struct({"type": pa.string(), "text": pa.string(), "strings": pa.list_(pa.string())})
+_PARSED = pa.struct({"is_json": pa.bool_(), "record": pa.map_(pa.string(), _MEMBER)})
 # How the blank values other than null and "" read as text.
 _BLANK_TEXTS = ("false", "0", "0.0", "[]", "{}")
 # A number with a longer exponent stays as written instead of being spelled out in digits.
@@ -30,39 +30,21 @@ _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])', re.DOT
 _KEPT_DEPTH = 100
 
 
-def with_members(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_json``, and for an object ``record``: a member per key, null where it is absent."""
-    variants = StructType([StructField(key, VariantType()) for key in keys])
-
-    def natively(value: Column) -> Column:
-        def members(record: Column) -> Column:
-            fields = [_member(record[key]).alias(key) for key in keys]
-            return F.when(record.isNotNull(), F.struct(*fields))
-
-        def unless_rounded(record: Column) -> Column:
-            types = F.array(*[record[key]["type"] for key in keys])
-            return _parsed(~F.array_contains(types, "rounded").eqNullSafe(True), value, record)
-
-        return once(once(value.try_cast(variants), members), unless_rounded)
-
-    def in_python(record: dict) -> dict:
-        return {key: _python_member(record[key]) for key in keys if key in record}
-
-    return _with_record(lines, natively, in_python, pa.struct(dict.fromkeys(keys, _MEMBER)))
-
-
-def with_member_types(lines: DataFrame) -> DataFrame:
-    """Add ``is_json``, and for an object ``record``: a map from every key to its value's type."""
-
-    def natively(value: Column) -> Column:
-        record = value.try_cast("map<string, variant>")
-        types = F.transform_values(record, lambda _, member: _type(F.schema_of_variant(member)))
-        return _parsed(F.lit(True), value, types)
+def with_members(lines: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Add ``is_json``, and for an object ``record``: a map of its members, or just of some keys."""
+    natively = once(_single_value(), lambda value: _read_variant(value, keys))
+    # Filters can't be pushed below a generator, so they don't each parse the line again.
+    tried = lines.withColumn("_parsed", F.explode_outer(F.array(natively)))
 
-    def in_python(record: dict) -> dict:
-        return {_encodable(key): _PYTHON_TYPES[type(value)] for key, value in record.items()}
+    @F.arrow_udf(from_arrow_type(_PARSED))
+    def read_again(refused: pa.Array) -> pa.Array:
+        results = [_read_line(line, keys) for line in refused.drop_null().to_pylist()]
+        is_given = refused.is_valid().to_numpy(zero_copy_only=False)
+        return pa.array(results, _PARSED).take(pa.array(is_given.cumsum() - 1, mask=~is_given))
 
-    return _with_record(lines, natively, in_python, pa.map_(pa.string(), pa.string()))
+    refused = F.when(F.isnull("_parsed"), F.coalesce("line", F.lit("")).cast("binary"))
+    parsed = tried.withColumn("_parsed", F.coalesce("_parsed", read_again(refused)))
+    return parsed.select(*lines.columns, F.inline_outer(F.array("_parsed")))
 
 
 def filled_text(member: Column) -> Column:
@@ -71,39 +53,6 @@ def filled_text(member: Column) -> Column:
     return F.when((text != "") & ((member["type"] == "string") | ~text.isin(*_BLANK_TEXTS)), text)
 
 
-def _with_record(
-    lines: DataFrame,
-    natively: Callable[[Column], Column],
-    in_python: Callable[[dict], dict],
-    record_type: pa.DataType,
-) -> DataFrame:
-    result_type = pa.struct({"is_json": pa.bool_(), "record": record_type})
-
-    def read(line: bytes) -> dict:
-        try:
-            value = _load(line.decode(errors="replace"))
-        except ValueError:
-            return {"is_json": False}
-        return {"is_json": True, "record": in_python(value) if isinstance(value, dict) else None}
-
-    def read_again(refused: pa.Array) -> pa.Array:
-        results = pa.array([*map(read, refused.drop_null().to_pylist()), None], result_type)
-        given = refused.is_valid().to_numpy(zero_copy_only=False)
-        return results.take(pa.array(given.cumsum() - 1, mask=~given))
-
-    # Filters can't be pushed below a generator, so they don't each parse the line again.
-    tried = lines.withColumn("_native", F.explode(F.array(once(_single_value(), natively))))
-    refused = F.when(F.isnull("_native"), F.coalesce("line", F.lit("")).cast("binary"))
-    second_try = F.arrow_udf(read_again, from_arrow_type(result_type))(refused)
-    parsed = tried.withColumn("_native", F.coalesce("_native", second_try))
-    return parsed.select(*lines.columns, F.inline(F.array("_native")))
-
-
-def _parsed(is_exact: Column, value: Column, record: Column) -> Column:
-    result = F.struct(F.lit(True).alias("is_json"), record.alias("record"))
-    return F.when(value.isNotNull() & is_exact, result)
-
-
 def _single_value() -> Column:
     """The JSON value of ``line`` as a variant, or null unless it holds exactly one.
 
@@ -120,29 +69,41 @@ def _single_value() -> Column:
     return once(F.try_parse_json(wrapped), unwrap)
 
 
-def _type(schema: Column) -> Column:
-    return (
-        F.when(schema == "STRING", "string")
-        .when(schema.isNull() | (schema == "VOID"), "null")
-        .when(schema == "BOOLEAN", "boolean")
-        .when(schema.startswith("ARRAY"), "array")
-        .when(schema.startswith("OBJECT"), "object")
-        .otherwise("number")
-    )
+def _read_variant(value: Column, keys: Sequence[str] | None) -> Column:
+    """What ``_read_line`` would give, or null if the line has to be left to it."""
+    variants = value.try_cast("map<string, variant>")
+    wanted = F.map_filter(variants, lambda key, _: key.isin(*keys)) if keys else variants
+
+    def unless_rounded(record: Column) -> Column:
+        is_rounded = F.array_contains(F.map_values(record)["type"], "rounded").eqNullSafe(True)
+        return F.when(~is_rounded, F.struct(F.lit(True).alias("is_json"), record.alias("record")))
+
+    members = F.transform_values(wanted, lambda _, member: _member(member))
+    return F.when(value.isNotNull(), once(members, unless_rounded))
 
 
 def _member(value: Column) -> Column:
+    text, elements = value.cast("string"), value.cast("array<string>")
+
+    def member(kind: str, spelled: Column = text, strings: Column | None = None) -> Column:
+        fields = F.lit(kind), spelled, F.lit(strings).cast("array<string>")
+        return F.struct(*[field.alias(name) for field, name in zip(fields, _MEMBER.names)])
+
     def describe(schema: Column) -> Column:
+        has_strings = schema.isin("ARRAY<STRING>", "ARRAY<VOID>") & F.forall(elements, F.isnotnull)
         # Spark prints 12.0 as 12. Only its type tells it from an integer, which would be a BIGINT.
-        fraction = F.when(schema.rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)"), ".0").otherwise("")
-        strings = F.when(schema.isin("ARRAY<STRING>", "ARRAY<VOID>"), value.cast("array<string>"))
-        return F.struct(
-            F.when(schema == "DOUBLE", "rounded").otherwise(_type(schema)).alias("type"),
-            F.concat(value.cast("string"), fraction).alias("text"),
-            F.when(F.forall(strings, F.isnotnull), strings).alias("strings"),
+        lost_fraction = schema.rlike(r"\ADECIMAL\(([0-9]|1[0-8]),0\)")
+        return (
+            F.when(schema == "STRING", member("string"))
+            .when(schema.isNull() | (schema == "VOID"), member("null"))
+            .when(schema == "BOOLEAN", member("boolean"))
+            .when(schema.startswith("ARRAY"), member("array", text, F.when(has_strings, elements)))
+            .when(schema.startswith("OBJECT"), member("object"))
+            .when(schema == "DOUBLE", member("rounded"))
+            .otherwise(member("number", F.concat(text, F.when(lost_fraction, ".0").otherwise(""))))
         )
 
-    return F.when(value.isNotNull(), once(F.schema_of_variant(value), describe))
+    return once(F.schema_of_variant(value), describe)
 
 
 class _Number:
@@ -172,6 +133,17 @@ _PYTHON_TYPES = {
 }
 
 
+def _read_line(line: bytes, keys: Sequence[str] | None) -> dict:
+    try:
+        value = _load(line.decode(errors="replace"))
+    except ValueError:
+        return {"is_json": False}
+    if not isinstance(value, dict):
+        return {"is_json": True}
+    wanted = [key for key in keys or value if key in value]
+    return {"is_json": True, "record": {_encodable(k): _python_member(value[k]) for k in wanted}}
+
+
 def _load(line: str) -> Any:
     """The line's one standard JSON value, or a ``ValueError``."""
     if line.count("[") + line.count("{") <= _KEPT_DEPTH:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfword.execution import materialize, stored
 from shelfword.functions.arrays import with_null
-from shelfword.functions.json_values import filled_text, with_member_types, with_members
+from shelfword.functions.json_values import filled_text, with_members
 from shelfword.functions.numbers import to_double, to_whole_number
 from shelfword.functions.text import clean_text, listed
 from shelfword.operators.lookup import Lookup
@@ -31,7 +31,7 @@ _KEYS = (*ID_KEYS, *chain(*TEXT_KEYS.values()), PRICE_KEY, "rating", "feedbacks"
 
 def _value(key: str) -> Column:
     """A key's member; null only if the key is absent."""
-    return F.col(f"record.{key}")
+    return F.col("record")[key]
 
 
 def _text(key: str) -> Column:
@@ -148,13 +148,13 @@ def key_profile(lines: DataFrame) -> DataFrame:
     """How many of a shard's JSON objects have each top-level key with each type of value."""
     entries = F.explode(with_null(F.map_entries("record"))).alias("entry")
     counts = materialize(
-        with_member_types(lines)
+        with_members(lines)
         .where(F.col("record").isNotNull())
         .select("shard", entries)
         .groupBy(
             "shard",
             F.col("entry.key").alias("key_name"),
-            F.col("entry.value").alias("json_type"),
+            F.col("entry.value.type").alias("json_type"),
         )
         .agg(F.count("*").alias("line_count"))
     )

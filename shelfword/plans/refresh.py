@@ -26,6 +26,7 @@ from shelfword.plans.index_tables import (
     LIST_TABLES,
     in_ranges,
     keyword_rules,
+    laid_out,
     published_lists,
     with_lists,
     with_revision,
@@ -123,12 +124,8 @@ def _recounted(
     touched = Lookup(deltas.where(F.isnull("word")).select(group), group)
     counts = add_counts(touched.fetch(version.read(counts_name)).unionByName(deltas), [group])
     lists = published_lists(keyword_lists(counts, [group], settings), group)
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return in_ranges(add_counts(rows, [group]), group, "word")
-
     return {
-        counts_name: Addition(deltas, merge),
+        counts_name: Addition(deltas, lambda rows: laid_out(add_counts(rows, [group]), group)),
         lists_name: touched.join(version.read(lists_name), "anti").unionByName(lists),
     }
 
