@@ -219,9 +219,17 @@ def _wordings() -> dict[str, list[str]]:
 def _made_up_examples(
     wordings: dict[str, list[str]], prose: list[str], settings: LicenseSettings
 ) -> Iterator[tuple[str, int]]:
-    """Wordings with a tenth of their words lost; half of them stand next to other text."""
+    """Wordings with a tenth of their words lost; half of them stand next to other text.
+
+    Jumbles of the wordings' words are no licence, so that single common words earn no weight.
+    """
     chance = random.Random(0)
     surroundings = [*prose, "Copyright (c) 2020 The Authors.", "Home | About | Contact"]
+    pool = " ".join(text for texts in wordings.values() for text in texts).split()
+    pool = sorted({word for word in pool if word.islower()})
+    for _ in range(3 * settings.examples_per_class):
+        jumble = chance.choices(pool, k=chance.randint(2, 12)) + ["license"] * chance.randrange(2)
+        yield " ".join(chance.sample(jumble, len(jumble))), 0
     for label, texts in enumerate(wordings.values()):
         for _ in range(settings.examples_per_class):
             words = chance.choice(texts).format(f"name{chance.getrandbits(32)}").split()

@@ -22,6 +22,7 @@ NOTICES = {
     "Licensed under the Frobnitz Community License, Version 7.": ("unknown", None),
     "The Apache people lived here, and he works at MIT.": ("none", None),
     "You need a fishing license for this lake.": ("none", None),
+    "Her license was in the glove box.": ("none", None),
 }
 FAMILY_OF_LINE = {
     "MIT License": "mit",
