@@ -66,7 +66,7 @@ def update_centres_stream(
         pull = arrived.sizes / np.maximum(weights, 1)
         steps = pull[:, None] * (arrived.means() - model.centres)
         moves = {
-            "batch_id": np.full(len(weights), version.properties["batch_id"]),
+            "batch_id": np.full(len(weights), version.properties["centres_batch_id"]),
             "cluster_id": np.arange(len(weights), dtype=np.int32),
             "product_count": arrived.sizes.astype(np.int64),
             "weight": weights,
@@ -77,10 +77,10 @@ def update_centres_stream(
         return version.commit({"moves": history}, model=moved.to_json())
 
     version = latest_model_version(lines.sparkSession, model_path)
-    return fold_into(_categorised_records(lines), version, learn, every)
+    return fold_into(_categorised_records(lines), version, learn, every, "centres_")
 
 
 def read_centre_moves(spark: SparkSession, model_path: str) -> DataFrame:
     """Per batch and cluster: the products it got, its weight afterwards and how far it moved."""
     version = Version.latest(spark, model_path)
-    return version.read("moves") if version.tables else spark.createDataFrame([], _MOVES)
+    return version.read("moves") if "moves" in version.tables else spark.createDataFrame([], _MOVES)

@@ -42,16 +42,20 @@ def fold_into(
     version: Version,
     step: Callable[[Version, DataFrame], Version],
     every: str | None,
+    name: str = "",
 ) -> StreamingQuery:
     """Let ``step`` commit the version that follows from each batch.
 
     The batch's number is stored by that same commit, so a batch that Spark delivers again after a
-    stop is recognised and skipped.
+    stop is recognised and skipped. A second kind of job on the same tables needs a ``name``, which
+    keeps its checkpoint and its property ``{name}batch_id`` apart.
     """
+    key = f"{name}batch_id"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal version
-        if batch_id > version.properties.get("batch_id", -1):
-            version = step(version.with_properties(batch_id=batch_id), batch)
+        if batch_id > version.properties.get(key, -1):
+            version = step(version.with_properties(**{key: batch_id}), batch)
 
-    return start(stream.writeStream.foreachBatch(apply), version.root, every)
+    folder = f"{version.root}/{name}stream" if name else version.root
+    return start(stream.writeStream.foreachBatch(apply), folder, every)

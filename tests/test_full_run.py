@@ -153,6 +153,7 @@ def test_commands_for_the_streams(spark, command, shard, work):
     assert "rejected 1 " in command("stream-ingest", lines, f"{out}/records")
     command("stream-upsert", lines, f"{out}/articles", "--files-per-batch", "2")
     command("stream-index", lines, f"{out}/index")
+    command("stream-index", lines, work.index)
     command("stream-label", lines, model, f"{out}/labels")
     command("stream-centres", lines, model, "--decay", "0.5")
     command("stream-recommend", asked, work.index, f"{out}/answers")

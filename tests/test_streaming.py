@@ -43,7 +43,7 @@ def run_roughly(spark, tmp_path, path) -> Callable[[DataFrame, Job], None]:
             job(read_stream(spark, inbox, table.schema, files_per_batch=1)).awaitTermination()
             if half:
                 # As if the job had been killed after writing its output but before noting that.
-                for note in Path(path, "_checkpoint", "commits").glob("*1*"):
+                for note in Path(path).glob("**/_checkpoint/commits/*1*"):
                     note.unlink()
         job(read_stream(spark, inbox, table.schema, files_per_batch=1)).awaitTermination()
 

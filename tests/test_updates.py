@@ -24,7 +24,7 @@ from tests.support import assert_same_rows, feed_frame, frame, tuples
 
 @pytest.fixture
 def path(tmp_path) -> str:
-    return str(tmp_path / "state")
+    return str(tmp_path / "state 100%")
 
 
 def test_additions_are_compacted_and_old_versions_stay_readable(spark, path, monkeypatch):
