@@ -46,6 +46,7 @@ FINDINGS = (
     "probability: double, similarity: double>>"
 )
 FILTER_BITS = 18
+MIN_FAMILY_PROBABILITY = 0.1
 
 
 @dataclass(frozen=True)
@@ -106,10 +107,13 @@ class LicenseModel:
         return pa.array(found, pa.list_(FINDING))
 
     def _judge(self, words: np.ndarray, probabilities: np.ndarray) -> tuple:
-        family, probability = self.classes[probabilities.argmax()], probabilities.max()
-        license_id, similarity = self.matcher.confirm(words, family)
-        if license_id and probability >= self.min_probability:
-            return family, license_id, probability, similarity
+        """Related families share most of their wording, so the runners-up get their turn too."""
+        for probability, family in sorted(zip(probabilities, self.classes), reverse=True):
+            if probability < MIN_FAMILY_PROBABILITY:
+                break
+            license_id, similarity = self.matcher.confirm(words, family)
+            if license_id:
+                return family, license_id, probability, similarity
         return UNKNOWN, None, 1 - probabilities[0], 0.0
 
 
@@ -129,7 +133,7 @@ def fit_licenses(docs: DataFrame, settings: LicenseSettings = LicenseSettings())
     held_out, training = np.split(np.arange(len(labels)), [len(labels) // 5])
     rows = _features(words.take(training), vocabulary)
     targets = np.eye(len(classes))[labels[training]]
-    regression = LogisticRegression.fit(rows, targets, len(vocabulary), ridge=3e-5)
+    regression = LogisticRegression.fit(rows, targets, len(vocabulary), ridge=3e-5, steps=500)
     model = LicenseModel(classes, vocabulary, regression, matcher, settings.min_probability)
     return _calibrated(model, words.take(held_out), labels[held_out])
 
@@ -219,7 +223,7 @@ def _wordings() -> dict[str, list[str]]:
 def _made_up_examples(
     wordings: dict[str, list[str]], prose: list[str], settings: LicenseSettings
 ) -> Iterator[tuple[str, int]]:
-    """Wordings with a tenth of their words lost; half of them stand next to other text.
+    """Wordings that lost some words, but no names; half of them stand next to other text.
 
     Jumbles of the wordings' words are no licence, so that single common words earn no weight.
     """
@@ -233,7 +237,8 @@ def _made_up_examples(
     for label, texts in enumerate(wordings.values()):
         for _ in range(settings.examples_per_class):
             words = chance.choice(texts).format(f"name{chance.getrandbits(32)}").split()
-            parts = [" ".join(word for word in words if len(words) < 6 or chance.random() > 0.1)]
+            kept = (w for w in words if len(words) < 6 or not w.islower() or chance.random() > 0.1)
+            parts = [" ".join(kept)]
             if chance.random() < 0.5:
                 parts.insert(chance.randrange(2), chance.choice(surroundings))
             yield " ".join(parts), label

@@ -51,8 +51,10 @@ def test_a_licence_outranks_reserved_rights_and_spans_point_at_both(spark, model
     assert row["family"] == "mit" and row["probability"] > 0.9
 
 
-def test_every_licence_line_of_the_corpus_is_found_and_nothing_else(spark, medium_dir):
-    texts = {row["doc_id"]: row["text"] for row in stored_rows(medium_dir, "documents")}
-    for row in dicts(queries.license_notices(spark, medium_dir)):
+@pytest.mark.parametrize("corpus", ["small_dir", "medium_dir", "large_dir"])
+def test_every_licence_line_of_the_corpus_is_found_and_nothing_else(spark, request, corpus):
+    folder = request.getfixturevalue(corpus)
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(folder, "documents")}
+    for row in dicts(queries.license_notices(spark, folder)):
         stated = {family for line, family in FAMILY_OF_LINE.items() if line in texts[row["doc_id"]]}
         assert {found["family"] for found in row["findings"]} == stated
