@@ -1,7 +1,8 @@
 """A web page as blocks of text, each under the path of block-level tags that leads to it.
 
 Broken markup is read as browsers do in the common cases: a new block ends an open paragraph, list
-items and cells end their predecessors, and stray or missing end tags are harmless.
+items and cells end their predecessors, the end of a block ends all that was left open in it, and
+stray end tags are harmless.
 """
 
 import re
@@ -17,9 +18,11 @@ BLOCK_TAGS = HEADINGS | set(
     "table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = set(
-    "audio button canvas datalist iframe noframes noscript object script select style svg "
-    "template textarea title video".split()
+RUNNING_TEXT_TAGS = HEADINGS | {"p", "pre"}
+# Only their own end tags end these.
+SEALED_TAGS = set("iframe noframes noscript script style template textarea title".split())
+UNSEEN_TAGS = SEALED_TAGS | set(
+    "audio button canvas datalist label object select svg video".split()
 )
 ENDED_BY = {
     "li": {"li"},
@@ -32,15 +35,28 @@ ENDED_BY = {
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 UNFINISHED_MARKUP = re.compile(r"<[A-Za-z/!?]")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Class names such as "has-sidebar" or "tag-search" don't say what their element is.
+TRAIT = re.compile(r"(?<!\S)(category|has|no|tag|with|without)[-_]\S*")
+HOME_PAGE = re.compile(r"(https?://[^/]+)?/(index\.\w+)?|https?://[^/]+")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element; ``names`` are the words of its class, id and role."""
+    """A block-level element. ``names`` are the words of its class, id, role and item property.
+
+    ``role`` is its ARIA role, or else its tag, and ``label`` is its ARIA label.
+    """
 
     parent: "Element | None"
     tag: str
     names: frozenset[str]
+    role: str = ""
+    label: str = ""
+
+    @property
+    def kind(self) -> tuple:
+        """Equal for siblings that are marked up alike."""
+        return self.parent, self.tag, self.names
 
 
 @dataclass(slots=True)
@@ -51,30 +67,34 @@ class Block:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, box_names: frozenset[str]) -> None:
         super().__init__()
         self.elements, self.blocks = [Element(None, "body", frozenset())], []
-        self._current, self._open = self.elements[0], Counter()
+        self._box_names, self._current = box_names, self.elements[0]
+        # The open elements by tag, and the inline tags that are open inside one of the same tag.
+        self._open, self._nested = Counter(), Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
-        self._unseen_tag, self._unseen_depth = "", 0
+        # The element whose content is being skipped, and the open tags from that one inwards.
+        self._unseen_tag, self._unseen = "", Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+        attributes = {name: value or "" for name, value in attrs}
+        if self._unseen_tag:
+            self._unseen[tag] += 1
         elif tag in BLOCK_TAGS:
-            self._open_element(tag, dict(attrs))
+            self._open_element(tag, attributes)
         elif tag in ("br", "hr"):
             self.end_block()
-        elif tag in UNSEEN_TAGS or tag not in VOID_TAGS and attrs and _is_hidden(dict(attrs)):
-            self._unseen_tag, self._unseen_depth = tag, int(tag not in ("html", "body"))
-        elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+        elif tag not in VOID_TAGS and tag not in ("html", "body"):
+            self._open_inline(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
-        elif tag == "a":
+        if self._unseen_tag and self._is_unseen_end(tag):
+            return
+        if tag == "a":
             self._in_link = False
+        if self._nested[tag]:
+            self._nested[tag] -= 1
         elif self._open[tag]:
             self.end_block()
             while self._close_element() != tag:
@@ -82,7 +102,7 @@ class _BlockParser(HTMLParser):
             self._in_link = False
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag and (self._parts or not data.isspace()):
             self._parts.append(data)
             self._link_chars += len(data) * self._in_link
 
@@ -91,25 +111,53 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(self._current, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
-    def _open_element(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _open_inline(self, tag: str, attributes: dict[str, str]) -> None:
+        stands_alone = not self._parts and self._current.tag not in RUNNING_TEXT_TAGS
+        if tag in UNSEEN_TAGS or _is_hidden(attributes):
+            self._unseen_tag, self._unseen = tag, Counter([tag])
+        elif stands_alone and self._box_names & _names(tag, attributes):
+            self._open_element(tag, attributes)
+        elif self._open[tag]:
+            self._nested[tag] += 1
+        elif tag == "a":
+            self._in_link = "href" in attributes
+            opens_title = self._current.tag == "h1" and not self._parts
+            if opens_title and HOME_PAGE.fullmatch(attributes.get("href", "")):
+                self._current.names |= {"header"}
+
+    def _is_unseen_end(self, tag: str) -> bool:
+        """Whether an end tag is part of the skipped element; notes if that element is over."""
+        if self._unseen[tag]:
+            self._unseen[tag] -= 1
+            if not self._unseen[self._unseen_tag]:
+                self._unseen_tag = ""
+            return True
+        if self._open[tag] and self._unseen_tag not in SEALED_TAGS:
+            self._unseen_tag = ""
+        return bool(self._unseen_tag)
+
+    def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
         self.end_block()
         while self._current.tag == "p" or self._current.tag in ENDED_BY.get(tag, ()):
             self._close_element()
-        labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        names = NAME_PARTS.findall(labels) + ["hidden"] * _is_hidden(attributes)
-        self._current = Element(self._current, tag, frozenset(map(str.lower, names)))
+        role, label = attributes.get("role") or tag, attributes.get("aria-label", "")
+        self._current = Element(self._current, tag, _names(tag, attributes), role, label)
         self.elements.append(self._current)
         self._open[tag] += 1
 
     def _close_element(self) -> str:
         closed, self._current = self._current, self._current.parent
         self._open[closed.tag] -= 1
+        self._nested[closed.tag] = 0
         return closed.tag
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements, parents first, and its blocks with references decoded, in page order."""
-    parser = _BlockParser()
+def read_blocks(html: str, box_names: frozenset[str]) -> tuple[list[Element], list[Block]]:
+    """A page's elements, parents first, and its blocks with references decoded, in page order.
+
+    Outside running text, an inline or custom element with one of ``box_names`` counts as a block.
+    """
+    parser = _BlockParser(box_names)
     # Browsers read "<![" as the start of a comment, where some versions of this parser give up.
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     if not UNFINISHED_MARKUP.match(parser.rawdata):
@@ -118,5 +166,14 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return parser.elements, parser.blocks
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
+def _names(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """A custom tag is a name too. The id of a heading is not, as it is made from its text."""
+    keys = ("class", "itemprop", "role") if tag in HEADINGS else ("class", "id", "itemprop", "role")
+    labels = [attributes[key] for key in keys if key in attributes]
+    labels += [tag] * ("-" in tag) + ["hidden"] * _is_hidden(attributes)
+    return frozenset(map(str.lower, labels and NAME_PARTS.findall(TRAIT.sub("", " ".join(labels)))))
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_marked or "style" in attributes and bool(HIDING_STYLE.search(attributes["style"]))

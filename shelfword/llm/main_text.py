@@ -4,7 +4,7 @@ The blocks of an article hang under a few tag paths, which hold long and well pu
 and teasers spread short text over many blocks. So, for each page:
 
 1. Text length and punctuation are summed per root-to-leaf tag path. Link text doesn't count, and
-   paths through page furniture, as its tags, roles and class names declare it, count for nothing.
+   paths through page furniture, as ``page_regions`` finds it, count for nothing.
 2. Three features of a path, its text and its text and punctuation per block, are each smoothed over
    nearby paths, which lifts the headings, lists and quotations that stand between paragraphs.
 3. The features are fused by their geometric mean, and the paths above a share of the best are kept.
@@ -12,8 +12,6 @@ and teasers spread short text over many blocks. So, for each page:
 
 import math
 import re
-from collections import Counter
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,24 +19,14 @@ from pyspark.sql import DataFrame
 
 from shelfword.llm.batches import apply_to_texts
 from shelfword.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from shelfword.llm.page_regions import FURNITURE_NAMES, region_weights
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
-# Tags, and words of ARIA roles and customary class names, that mark what surrounds an article.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion footer hidden masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply search share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
-)
-CONTENT_TAGS = {"article", "main"}
-PARAGRAPH_CHARS = 80
 # A path passes this share of each feature to everything under its parent, and so much of that
 # again for each further level up.
 SIBLING_WEIGHT, LEVEL_DECAY = 0.9, 0.25
-# Where tags or the title show which part of a page is the article, other paths count this much.
-OUTSIDE_WEIGHT = 0.1
+# Away from the article, more text than this is no further sign of content, but of a long thread.
+TELLING_CHARS = 2000
 THRESHOLD, MAX_LINK_SHARE = 0.4, 0.7
 
 
@@ -63,8 +51,10 @@ class TagPath:
     def features(self) -> tuple[float, float, float]:
         if not self.may_be_content:
             return 0.0, 0.0, 0.0
-        text = self.weight * (self.chars - self.link_chars)
-        return text, text / self.blocks, self.weight * (self.marks + 1) / self.blocks
+        text = self.chars - self.link_chars
+        volume = text if self.weight == 1 else min(text, TELLING_CHARS)
+        per_block = self.weight / self.blocks
+        return self.weight * volume, per_block * text, per_block * (self.marks + 1)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -81,7 +71,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(html: str) -> str:
-    elements, blocks = read_blocks(html)
+    elements, blocks = read_blocks(html, FURNITURE_NAMES)
     path_of = _tag_paths(elements, blocks)
     paths = list(dict.fromkeys(path_of.values()))
     smoothed = [_smooth(paths, feature) for feature in zip(*map(TagPath.features, paths))]
@@ -94,7 +84,7 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Ta
     """Each element's path, with the sums of its blocks. Class names tell equal tags apart."""
     paths: dict[tuple, TagPath] = {}
     path_of: dict[Element, TagPath] = {}
-    for element, weight in _weights(elements, blocks).items():
+    for element, weight in region_weights(elements, blocks).items():
         parent = path_of.get(element.parent)
         if (key := (parent, element.tag, element.names, weight)) not in paths:
             in_article = parent is not None and (parent.in_article or parent.tag == "article")
@@ -109,64 +99,6 @@ def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, Ta
     return path_of
 
 
-def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
-    """0 within furniture, and less than 1 away from the title or outside a marked article."""
-    wrappers = _wrappers(elements, blocks)
-    marked = _within(elements, lambda element: element.tag in CONTENT_TAGS)
-
-    def is_furniture(element: Element) -> bool:
-        is_header = element.tag == "header" or "header" in element.names
-        is_named = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
-        return (is_named or is_header and element not in marked) and element not in wrappers
-
-    furniture = _within(elements, is_furniture)
-    blocks = [block for block in blocks if block.element not in furniture]
-    container = _title_container(elements, blocks)
-    near = _within(elements, lambda element: element is container)
-    if any(block.element in near and block.element in marked for block in blocks):
-        near &= marked
-    return {e: 0.0 if e in furniture else 1.0 if e in near else OUTSIDE_WEIGHT for e in elements}
-
-
-def _within(elements: list[Element], test: Callable[[Element], bool]) -> set[Element]:
-    """The elements that pass a test, and all inside them."""
-    found: set[Element] = set()
-    for element in elements:
-        if element.parent in found or test(element):
-            found.add(element)
-    return found
-
-
-def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> Counter:
-    """The amounts of each element together with those of all inside it."""
-    totals = Counter()
-    for element, amount in amounts:
-        totals[element] += amount
-    for element in reversed(elements):
-        totals[element.parent] += totals[element]
-    return totals
-
-
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements around the title and most of the text, which are no furniture whatever their name.
-
-    Pages are often wrapped whole in a form, or in something like ``class="with-sidebar"``.
-    """
-    chars = _totals(elements, ((b.element, len(b.text)) for b in blocks if b.element.tag != "h1"))
-    titles = _totals(elements, ((element, element.tag in ("h1", "main")) for element in elements))
-    return {e for e in elements if titles[e] and 2 * chars[e] > chars[elements[0]]}
-
-
-def _title_container(elements: list[Element], blocks: list[Block]) -> Element:
-    """The innermost element around all titles that also holds a good part of the paragraphs."""
-    titles = _totals(elements, ((block.element, block.element.tag == "h1") for block in blocks))
-    long_ones = ((b.element, len(b.text) - b.link_chars >= PARAGRAPH_CHARS) for b in blocks)
-    paragraphs, page = _totals(elements, long_ones), elements[0]
-    enough = max(2, paragraphs[page] / 4)
-    around = [e for e in elements if titles[e] == titles[page] > 0 and paragraphs[e] >= enough]
-    return around[-1] if around else page
-
-
 def _smooth(paths: list[TagPath], feature: tuple[float, ...]) -> list[float]:
     """Each path's own value, or what the strongest path near it passes on. Parents come first.
 

@@ -13,6 +13,8 @@ from tests.support import dicts
 ONE, TWO, OTHER = prose(60, 1), prose(40, 2), prose(150, 3)
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title\n{ONE}\n{TWO}"
 LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 12 + "</ul>"
+THREAD = f"<div><div><a href='/u'>reader</a> 3 May 2024</div><p>{OTHER}</p></div>" * 12
+UNTITLED = BODY.replace("h1", "h2")
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{BODY}</article>"
@@ -35,6 +37,25 @@ LAYOUTS = {
     "unseen": f"<title>Tab</title><style>p{{}}</style><script>'</p>'</script>"
     f"<!-- <p>x</p> -->{BODY}<p hidden>{OTHER}</p>"
     "<noscript>Enable scripts.</noscript><form><p>Your name:</p></form>",
+    "unclosed hidden text": f"<div><span style='display:none'>Skip</div>{BODY}",
+    "unclosed button": f"<nav><button><div>Menu</div></nav>{BODY}",
+    "unclosed drawing": f"<header><svg><path d='x'></header>{BODY}",
+    "markup in a template": f"<div>{BODY}<template></div><p>{OTHER}</template></div>",
+    "inline adverts": f"<h1>Title</h1><p>{ONE}</p> <ins class='adsbygoogle'>Buy now.</ins>"
+    f"<span class='sponsored'><span>Paid</span> for by us.</span><p>{TWO}</p>",
+    "custom tags": f"<cookie-banner><p>{OTHER}</p></cookie-banner><my-page>{BODY}</my-page>",
+    "decoration": f"{BODY}<div aria-hidden='true'>Ornament.</div><label>Your name:</label>",
+    "labelled box": f"<article>{BODY}<section aria-label='Reader comments'><p>{OTHER}",
+    "item property": f"<article>{BODY}<div itemprop='comment'><p>{OTHER}",
+    "headed box": f"<main>{BODY}<section><h2>Comments (1)</h2><p>{OTHER}</section></main>",
+    "long thread": f"<div class='a'>{BODY}</div><div class='b'>{THREAD}</div>",
+    "long remarks": f"<main><article>{BODY}</article><div>{f'<p>{OTHER}' * 20}</div></main>",
+    "traits": f"<article class='tag-search has-comments'>{BODY}</article><aside>{OTHER}</aside>",
+    "site name": f"<div><h1><a href='/'>Site</a></h1></div><div class='a'>{UNTITLED}</div>",
+    "main by role": f"<div role='main'>{UNTITLED}</div><div><p>{OTHER}</p></div>",
+    "header of a post": "<div class='post'><div class='post-header'><h1>Title</h1></div>"
+    f"<div><p>{ONE}<p>{TWO}</div></div>",
+    "untitled in a form": f"<form>{LINKS}<div>{UNTITLED}</div></form>",
 }
 
 
@@ -48,6 +69,19 @@ def test_short_blocks_between_paragraphs_belong_to_the_article():
     assert main_text(f"{LINKS}<div>{BODY}{parts}</div>") == f"{TEXT}\nPart\none\ntwo\nQuoted\nYes"
 
 
+def test_an_article_in_several_parts_stays_whole():
+    page = f"<article><div class='a'>{BODY}</div><div class='b'><p>{OTHER}</div></article>"
+    assert main_text(page) == f"{TEXT}\n{OTHER}"
+
+
+def test_content_that_only_resembles_furniture_stays():
+    chapters = f"<section><h2 id='search'>Search</h2><p>{ONE}</section>"
+    chapters += "<section><h2>Comments</h2><pre><span class='comment'># Note</span></pre></section>"
+    rows = "<tr><td>Built by <a href='/x'>us</a> in 1999<td>Still stands" * 2
+    lines = ["Search", ONE, "Comments", "# Note", *["Built by us in 1999", "Still stands"] * 2]
+    assert main_text(f"<article>{BODY}{chapters}<table>{rows}") == "\n".join([TEXT, *lines])
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p> Fish &amp;amp;\n\t<b>chi</b>ps&nbsp;&lt;b&gt; "
     page += "&#x1F525; <a href=x>here</a> 1 < 2 </p>"
