@@ -2,8 +2,10 @@
 
 The longest run of words that two texts share is marked in both, then the longest among the words
 still unmarked, and so on down to a minimum length. Tiles needn't be in the same order in both.
+Hashes only propose a tile: its words are compared before it is marked.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,8 @@ class Tile(NamedTuple):
 
 class _Sequence:
     def __init__(self, words: np.ndarray):
-        self.hashes, self.marked = RollingHash(words), np.zeros(len(words), bool)
+        self.words, self.hashes = words, RollingHash(words)
+        self.marked = np.zeros(len(words), bool)
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The starts and hashes of all runs of ``length`` unmarked words."""
@@ -35,24 +38,46 @@ class _Sequence:
 
 def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_length: int) -> list[Tile]:
     """The tiles, longest first; ties go to the earliest in the item, then in the document."""
-    item, doc = _Sequence(item_words), _Sequence(doc_words)
+    item = _Sequence(item_words)
+    doc, places = _seeded_part(item, _Sequence(doc_words), min_length)
     tiles: list[Tile] = []
-    length = min(len(item_words), len(doc_words)) + 1
+    length = min(len(item_words), len(places)) + 1
     while (length := _longest_match(item, doc, min_length, length - 1)) >= min_length:
-        item_starts, item_hashes = item.windows(length)
-        doc_starts, doc_hashes = doc.windows(length)
-        matching = np.isin(item_hashes, doc_hashes)
-        for item_start, wanted in zip(item_starts[matching].tolist(), item_hashes[matching]):
-            if not item.is_free(item_start, length):
-                continue
-            starts = doc_starts[doc_hashes == wanted].tolist()
-            if (doc_start := next((s for s in starts if doc.is_free(s, length)), None)) is not None:
-                item.marked[item_start : item_start + length] = True
-                doc.marked[doc_start : doc_start + length] = True
-                tiles.append(Tile(item_start, doc_start, length))
+        tiles += [Tile(at, int(places[there]), length) for at, there in _mark(item, doc, length)]
     return tiles
 
 
+def _seeded_part(item: _Sequence, doc: _Sequence, seed: int) -> tuple[_Sequence, np.ndarray]:
+    """The words of ``doc`` in runs of ``seed`` that the item has too, and where each one stood.
+
+    No tile can lie elsewhere. One marked word is left of each gap, so that none reaches across it.
+    """
+    starts, hashes = doc.windows(seed)
+    shared = starts[np.isin(hashes, item.windows(seed)[1])]
+    is_seeded = np.zeros(len(doc.words), bool)
+    is_seeded[shared[:, None] + np.arange(seed)] = True
+    places = np.flatnonzero(is_seeded | np.roll(is_seeded, 1))
+    part = _Sequence(doc.words[places])
+    part.marked = ~is_seeded[places]
+    return part, places
+
+
+def _mark(item: _Sequence, doc: _Sequence, length: int) -> Iterator[tuple[int, int]]:
+    """Mark the matches of this length that overlap no earlier one, and give their two starts."""
+    item_starts, item_hashes = item.windows(length)
+    doc_starts, doc_hashes = doc.windows(length)
+    matching = np.isin(item_hashes, doc_hashes)
+    for at, wanted in zip(item_starts[matching].tolist(), item_hashes[matching]):
+        if not item.is_free(at, length):
+            continue
+        for there in doc_starts[doc_hashes == wanted].tolist():
+            own, other = slice(at, at + length), slice(there, there + length)
+            if doc.is_free(there, length) and np.array_equal(item.words[own], doc.words[other]):
+                item.marked[own] = doc.marked[other] = True
+                yield at, there
+                break
+
+
 def _longest_match(item: _Sequence, doc: _Sequence, least: int, most: int) -> int:
     """The length of the longest unmarked match, or less than ``least``, by halving the search."""
     found, most = least - 1, min(most, np.count_nonzero(~item.marked))

@@ -72,6 +72,13 @@ def test_tiles_equal_marking_the_longest_match_again_and_again(min_length):
         assert tiles == tiles_by_hand(item, doc, min_length)
 
 
+def test_runs_that_differ_but_hash_alike_are_no_tile():
+    # A Thue-Morse sequence and its complement collide under any polynomial hash modulo 2**64.
+    bits = np.bitwise_count(np.arange(1024)) % 2
+    item, doc = mix(1 + bits), mix(2 - bits)
+    assert greedy_tiles(item, doc, 4) == [(0, 512, 512), (512, 0, 512)]
+
+
 def test_reordered_passages_are_found_with_their_spans(spark):
     parts = [" ".join(made_up_words(count, count)) for count in (4, 7, 9)]
     text = f"🔥 {parts[2].upper()}! {LONG_TEXT} {parts[0]}, and {parts[1]}."
