@@ -7,8 +7,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfword import schemas
@@ -97,5 +99,25 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(tuples(actual), tuples(expected))
 
 
+def lose_executors_after_every_step(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Discard all shuffle output and cached blocks whenever a table was saved or collected."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def then_lose_everything(action):
+        def run(*arguments):
+            result = action(*arguments)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(context.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, True)
+            return result
+
+        return run
+
+    steps = {"checkpoint": ClassicFrame, "toArrow": ClassicFrame, "parquet": DataFrameWriter}
+    for name, owner in steps.items():
+        monkeypatch.setattr(owner, name, then_lose_everything(getattr(owner, name)))
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
