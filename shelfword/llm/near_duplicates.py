@@ -79,7 +79,10 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
 ) -> DataFrame:
-    """One row for each class, that of its smallest id, and all rows without an id."""
+    """One row for each class, that of its smallest id, and all rows without an id.
+
+    Of rows that repeat such an id, the one whose text sorts last stays.
+    """
     kept = find_near_duplicates(docs, settings).where("kept").select("doc_id")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
     one_row = F.max_by("row", text_bytes("row.text")).alias("row")
