@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -99,8 +99,13 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(tuples(actual), tuples(expected))
 
 
-def lose_executors_after_every_step(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Discard all shuffle output and cached blocks whenever a table was saved or collected."""
+def lose_executors_after_every_step(
+    spark: SparkSession, monkeypatch: pytest.MonkeyPatch, **other_steps: type
+) -> None:
+    """Discard all shuffle output and cached blocks whenever a table was checkpointed or collected.
+
+    ``other_steps`` names further methods that count as a step, each with its class.
+    """
     context = spark.sparkContext._jsc
     environment = context.sc().env()
 
@@ -114,7 +119,7 @@ def lose_executors_after_every_step(spark: SparkSession, monkeypatch: pytest.Mon
 
         return run
 
-    steps = {"checkpoint": ClassicFrame, "toArrow": ClassicFrame, "parquet": DataFrameWriter}
+    steps = {"checkpoint": ClassicFrame, "toArrow": ClassicFrame, **other_steps}
     for name, owner in steps.items():
         monkeypatch.setattr(owner, name, then_lose_everything(getattr(owner, name)))
 
