@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfword import schemas
+from shelfword import execution, schemas
 from shelfword.config import ClusterSettings, KeywordSettings
 from shelfword.errors import MissingInputError, UnusableInputError
 from shelfword.execution import session_settings
@@ -61,6 +61,18 @@ def test_a_tiny_catalog_builds_a_whole_index(spark, table, path):
     assert load_model(spark, path).stop_words == STOP_WORDS
 
 
+def test_a_build_keeps_no_descriptions_or_word_lists_in_scratch(spark, table, path, monkeypatch):
+    columns, store = set(), execution._write_and_read
+
+    def note_then_store(spark, rows, folder):
+        columns.update(rows.dtypes)
+        return store(spark, rows, folder)
+
+    monkeypatch.setattr(execution, "_write_and_read", note_then_store)
+    build_index(spark, table, path, STOP_WORDS)
+    assert columns and not columns & {("description", "string"), ("keywords", "array<string>")}
+
+
 def test_a_rebuild_replaces_tables_and_model(spark, table, path):
     build_index(spark, table, path, STOP_WORDS)
     other = KeywordSettings(min_length=2, list_size=1), ClusterSettings(64, min_doc_freq=1, k=2)
