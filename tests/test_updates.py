@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shelfword.errors import MissingInputError, UnusableInputError
 from shelfword.execution import session_settings
+from shelfword.operators import kmeans
 from shelfword.operators.keywords import category_index
 from shelfword.plans import upsert
-from shelfword.plans.index import build_category_index, build_index_with_model
+from shelfword.plans.index import build_category_index, build_index_with_model, index_products
 from shelfword.plans.recommend import recommend
 from shelfword.plans.refresh import read_category_index, refresh_category_index, refresh_index
 from shelfword.queries import inputs, keywords
@@ -169,3 +170,14 @@ def test_the_refreshed_clusters_are_those_of_the_old_model(spark, catalog_dir):
         expected.append((*key, *now, status, by_cluster[label], by_category[key[0]]))
     rows = tuples(keywords.refresh_cluster_keywords(spark, catalog_dir))
     assert_same_rows([row[:7] for row in rows], expected)
+
+
+def test_fitting_within_a_build_equals_fitting_before_it(spark, awkward_dir, tmp_path):
+    products, features = tables.products(spark, awkward_dir), inputs.features(spark, awkward_dir)
+    model = kmeans.fit_from_categories(features).to_model(features)
+    before, within = str(tmp_path / "before"), str(tmp_path / "within")
+    build_index_with_model(products, before, model)
+    index_products(products, within, model.stop_words, fit_centres=kmeans.fit_from_categories)
+    assert load_model(spark, within).to_json() == model.to_json()
+    for name in TABLES:
+        assert_same_rows(*[tuples(IndexFolder(spark, one).read(name)) for one in (before, within)])
