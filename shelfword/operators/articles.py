@@ -29,14 +29,13 @@ def merge_versions(versions: DataFrame) -> DataFrame:
 def upsert(products: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace all stored rows of each article in ``latest`` by its one row there.
 
-    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``. The replaced articles
+    are found from the ids alone, so the rows that stay needn't be shuffled. ``products`` is read
+    several times and should be stored.
     """
     articles = Lookup(latest.select("sku_id"), "sku_id")
-    kept = articles.join(products.select(*PRODUCT_COLUMNS), "anti")
-    known = articles.join(products.select("sku_id"), "semi").distinct()
-    incoming = (
-        latest.select(*PRODUCT_COLUMNS)
-        .join(known.withColumn("action", F.lit("updated")), "sku_id", "left")
-        .fillna({"action": "inserted"})
-    )
+    known = articles.matching(products.select("sku_id")).distinct()
+    updated = Lookup(known.withColumn("action", F.lit("updated")), "sku_id")
+    kept = updated.not_matching(products.select(*PRODUCT_COLUMNS))
+    incoming = updated.join(latest.select(*PRODUCT_COLUMNS), "left").fillna({"action": "inserted"})
     return kept.withColumn("action", F.lit("kept")).unionByName(incoming)

@@ -1,6 +1,7 @@
 """Joins in which one key may hold much of the large side, such as a category or a popular word."""
 
 from collections.abc import Sequence
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 PIECES_PER_PARTITION = 16
 # Up to this many keys are spelled out in a filter that a Parquet scan can use to skip rows.
 MAX_FILTER_KEYS = 200
+# The Bloom filter of a large table's keys has at most this many 64-bit words, whatever its size.
+BLOOM_WORDS = 2**19
 
 
 class Lookup:
@@ -39,6 +42,31 @@ class Lookup:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         return _salted_join(rows, self.table, self.keys, how)
 
+    def matching(self, scan: DataFrame) -> DataFrame:
+        """A semi join for rows that are cheap to read again; it shuffles only likely matches."""
+        return self.join(scan if self.is_small else self._screen(scan)[0], "semi")
+
+    def not_matching(self, scan: DataFrame) -> DataFrame:
+        """An anti join for rows that are cheap to read again; it shuffles only likely matches."""
+        if self.is_small:
+            return self.join(scan, "anti")
+        likely, ruled_out = self._screen(scan)
+        return ruled_out.unionByName(self.join(likely, "anti"))
+
+    def _screen(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table, and those whose key certainly isn't."""
+        word, bits = _bloom_place(_key_hash(self.table, self.keys))
+        marked = rows.withColumn("_word", word).join(F.broadcast(self._bloom), "_word", "left")
+        is_likely = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+        likely, ruled_out = marked.where(is_likely), marked.where(~is_likely)
+        return likely.select(*rows.columns), ruled_out.select(*rows.columns)
+
+    @cached_property
+    def _bloom(self) -> DataFrame:
+        word, bits = _bloom_place(_key_hash(self.table, self.keys))
+        words = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return materialize(words)
+
     def scan_filter(self) -> Column:
         """A condition that all matching rows meet. It is selective only if the keys are few."""
         condition, few = F.lit(True), self.table.select(*self.keys).take(MAX_FILTER_KEYS + 1)
@@ -55,9 +83,9 @@ class Lookup:
         which are no more than the scan has listed already.
         """
         file, candidates = F.col("_metadata.file_path"), parquet.where(self.scan_filter())
-        probed = self.join(candidates.select(*self.keys, file.alias("_file")), "semi")
+        probed = self.matching(candidates.select(*self.keys, file.alias("_file")))
         names = [name for (name,) in probed.select("_file").distinct().collect()]
-        return self.join(candidates.where(file.isin(*names)), "semi")
+        return self.matching(candidates.where(file.isin(*names)))
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -74,9 +102,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
+
+
+def _bloom_place(key_hash: Column) -> tuple[Column, Column]:
+    """The number of a key's word in a Bloom filter, and the three bits that it sets there."""
+    one = F.lit(1).cast("bigint")
+    places = [F.shiftrightunsigned(key_hash, start) % 64 for start in (46, 52, 58)]
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    return F.pmod(key_hash, F.lit(BLOOM_WORDS)), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each hot key's rows over several salts, and copy only its table rows to them all."""
-    key_hash = F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
+    key_hash = _key_hash(table, keys)
     hot_keys = F.broadcast(_hot_keys(rows, key_hash))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfword.execution import session_settings
+from shelfword.operators import lookup
+from shelfword.operators.articles import upsert
 from shelfword.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, join_null_safe
 from shelfword.operators.ranking import row_numbers, running_totals, top_k
-from tests.support import physical_plan, tuples
+from tests.support import frame, physical_plan, tuples
 
 ROWS = 30_000
 
@@ -89,3 +91,23 @@ def test_running_totals_span_the_ranges_of_a_hot_group(skewed):
     total = F.sum("id").over(Window.partitionBy("key").orderBy("id"))
     summed = running_totals(skewed, ["key"], ["id"], "id")
     assert as_bag(summed) == as_bag(skewed.withColumn("running_total", total))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("words", [1, lookup.BLOOM_WORDS])
+def test_screened_joins_are_exact_however_full_the_filter(skewed, table, monkeypatch, words):
+    monkeypatch.setattr(lookup, "BLOOM_WORDS", words)
+    keys = Lookup(table, "key")
+    for how, joined in (("semi", keys.matching(skewed)), ("anti", keys.not_matching(skewed))):
+        assert as_bag(joined) == as_bag(join_null_safe(skewed, table, ["key"], how))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_merge_does_not_shuffle_the_products_that_stay(spark, monkeypatch):
+    shuffled, join = [], lookup._salted_join
+    monkeypatch.setattr(lookup, "_salted_join", lambda *a: shuffled.append(a[0]) or join(*a))
+    products = frame(spark, "products", [(n,) for n in (*range(1000), 7, None)])
+    merged = upsert(products, frame(spark, "products", [(7,), (5000,)]))
+    actions = dict(tuples(merged.groupBy("action").count()))
+    assert actions == {"kept": 1000, "updated": 1, "inserted": 1}
+    assert max(rows.count() for rows in shuffled if "description" in rows.columns) == 2
