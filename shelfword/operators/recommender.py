@@ -69,9 +69,13 @@ class ClusterFinder:
         )
 
     def add_cluster(self, placed: DataFrame) -> DataFrame:
-        """Add ``cluster_id`` and ``cluster_keywords`` to ``(query_id, phrase, category)``."""
-        matched = self._usual.join(match_titles(materialize(placed), self._titles), "left")
-        rows = matched.withColumn("cluster_id", F.coalesce("product.cluster_id", "cluster_id"))
+        """Add ``cluster_id`` to ``(phrase, category)``, which holds each phrase once."""
+        matched = match_titles(materialize(placed), self._titles, key="phrase")
+        cluster = F.coalesce("product.cluster_id", "cluster_id").alias("cluster_id")
+        return self._usual.join(matched, "left").select(*placed.columns, cluster)
+
+    def add_keywords(self, rows: DataFrame) -> DataFrame:
+        """Add the ``cluster_keywords`` of each row's ``cluster_id``."""
         if self._keywords is None:
             return _without_cluster_keywords(rows)
         listed = self._keywords.join(rows, "left")
@@ -97,9 +101,9 @@ class Recommender:
 
     def recommend(self, phrases: DataFrame) -> DataFrame:
         """One recommendation for each row of ``phrases``: a unique ``query_id`` and ``phrase``."""
-        placed = self.scorer.best(phrases.select("query_id", "phrase"))
-        placed = placed.select("query_id", "phrase", "category")
-        rows = self.clusters.add_cluster(placed) if self.clusters else _without_cluster(placed)
+        asked = materialize(phrases.select("query_id", "phrase"))
+        rows = self._places(asked).join(asked)
+        rows = self.clusters.add_keywords(rows) if self.clusters else _without_cluster(rows)
         answers = with_copy(self.scorer.categories.join(rows), ["query_id"], self.settings)
         shown = {
             "category_keywords": F.slice("top_keywords", 1, self.settings.shown_keywords),
@@ -107,6 +111,11 @@ class Recommender:
         }
         return answers.withColumns(shown).select(*RECOMMENDATIONS.names)
 
+    def _places(self, asked: DataFrame) -> Lookup:
+        """The category of each distinct phrase, and its cluster if the index has any."""
+        placed = self.scorer.best(asked.select("phrase").distinct()).select("phrase", "category")
+        return Lookup(self.clusters.add_cluster(placed) if self.clusters else placed, "phrase")
+
 
 def catalog_copy(
     catalog: DataFrame, index: DataFrame, settings: CopySettings = CopySettings()

@@ -164,6 +164,16 @@ def test_one_phrase_searches_only_the_titles_of_its_category(spark, tmp_path, mo
     assert tuples(positions(*searched).groupBy("category").count()) == [("Кроссовки", 10)]
 
 
+def test_a_repeated_phrase_is_scored_once_and_answered_each_time(spark, tmp_path, monkeypatch):
+    answers_from(spark, tmp_path, *INDEX)
+    scored, best = [], CategoryScorer.best
+    monkeypatch.setattr(CategoryScorer, "best", lambda s, p: scored.append(p) or best(s, p))
+    phrases = phrase_table(spark, ["кроссовки", None, ""] * 20)
+    answers = recommend(phrases, str(tmp_path))
+    assert_same_rows(tuples(answers.select("query_id")), tuples(phrases.select("query_id")))
+    assert [rows.count() for rows in scored] == [3]
+
+
 def test_very_long_words_are_searched_whole_in_short_windows(spark):
     word = "".join(random.Random(1).choices("абвг", k=15_000)) + "а" * 15_000 + "конец"
     present = [word, word[-9:], word[31:63], word[30:95], "а" * 15_000]
