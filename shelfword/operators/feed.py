@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfword.execution import materialize, stored
-from shelfword.functions.arrays import with_null
+from shelfword.functions.arrays import once, with_null
 from shelfword.functions.json_values import filled_text, with_members
 from shelfword.functions.numbers import to_double, to_whole_number
 from shelfword.functions.text import clean_text, listed
@@ -49,8 +49,9 @@ def _zero_if_absent(key: str) -> Column:
 def _product_columns() -> list[Column]:
     first_id, second_id = ID_KEYS
     price = F.when(_text(PRICE_KEY) == "true", 1.0).otherwise(_text(PRICE_KEY).try_cast("double"))
+    # ``once`` also keeps these columns out of one very long, and thus slow, generated method.
     columns = {
-        "sku_id": to_whole_number(F.coalesce(_filled(first_id), _text(second_id))),
+        "sku_id": once(F.coalesce(_filled(first_id), _text(second_id)), to_whole_number),
         "price": F.coalesce(price / MINOR_UNITS, F.lit(0.0)),
         "rating": to_double(_zero_if_absent("rating")),
         "feedbacks": to_whole_number(_zero_if_absent("feedbacks")),

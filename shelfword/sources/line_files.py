@@ -11,6 +11,8 @@ from shelfword.sources import files
 
 # Line ids are unique, so no more than this many lines are gathered into one piece of a file.
 PIECE_LINES = 2048
+# Files that can't be split load the cores evenly only if each core gets at least this many.
+FILES_PER_CORE = 4
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _COMPRESSED = r"\.(zst|zstd|gz|deflate|lz4|snappy)\z"
 # The header of a zstd "skippable frame" with one byte of content, which decoders pass over.
@@ -33,7 +35,8 @@ def read_lines(spark: SparkSession, path: str, what: str = "text files") -> Data
         without_return.alias("line"),
     )
     cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if _largest_share(spark, path) > 2 / cores else lines
+    is_uneven = cores > 2 and _largest_share(spark, path) > 1 / (FILES_PER_CORE * cores)
+    return lines.repartition(cores, "line_id") if is_uneven else lines
 
 
 def _largest_share(spark: SparkSession, path: str) -> float:

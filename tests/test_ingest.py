@@ -193,6 +193,15 @@ def test_one_large_shard_is_parsed_by_all_cores(spark, shard):
     assert read_shards(spark, shard).rdd.getNumPartitions() == (cores if cores > 2 else 1)
 
 
+def test_a_shard_more_than_there_are_cores_does_not_hold_up_parsing(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(cores + 1):
+        (tmp_path / f"{number}.json.zst").write_bytes(zstandard.compress(b"{}\n" * 2000))
+    sizes = read_shards(spark, str(tmp_path)).rdd.glom().map(len).collect()
+    assert sum(sizes) == 2000 * (cores + 1)
+    assert cores <= 2 or (len(sizes) == cores and max(sizes) < 1.2 * min(sizes))
+
+
 def test_lines_are_parsed_once_and_not_shuffled(spark):
     records = feed.feed_products(feed_frame(spark, ["{}"])).where("category is not null")
     assert physical_plan(records).count("parseJson") == 1
