@@ -21,21 +21,31 @@ def with_copy(rows: DataFrame, row_key: Sequence[str], settings: CopySettings) -
     The rows need ``phrase``, ``category``, ``product_count``, ``top_keywords``, ``cluster_id`` and
     ``cluster_keywords``. The cluster's keywords rank after the category's.
     """
-    category, candidates = F.col("category"), F.col("candidates")
-    base = seo_copy.base_phrase(F.col("phrase"))
-    merged = F.array_union("top_keywords", "cluster_keywords")
-    choices = {
-        "adjective": seo_copy.first_adjective(candidates, settings),
-        "picks": seo_copy.pick_keywords(candidates, F.col("top_keywords"), row_key, settings),
-    }
+    return _with_texts(_with_candidates(rows, settings), row_key, settings)
+
+
+def _with_candidates(rows: DataFrame, settings: CopySettings) -> DataFrame:
+    """The part of the copy that follows from the category and the cluster alone."""
+    candidates = seo_copy.candidate_keywords(F.col("_merged"), F.col("category"), settings)
+    return (
+        rows.withColumn("_merged", F.array_union("top_keywords", "cluster_keywords"))
+        .withColumn("candidates", candidates)
+        .withColumn("adjective", seo_copy.first_adjective(F.col("candidates"), settings))
+    )
+
+
+def _with_texts(rows: DataFrame, row_key: Sequence[str], settings: CopySettings) -> DataFrame:
+    """The part of the copy that is each row's own, from a result of ``_with_candidates``."""
+    category, base = F.col("category"), F.col("_base")
+    picks = seo_copy.pick_keywords(F.col("candidates"), F.col("top_keywords"), row_key, settings)
     title = seo_copy.seo_title(base, F.col("adjective"), F.col("picks"), category, settings)
     description = seo_copy.seo_description(
-        base, category, F.col("product_count"), F.col("cluster_id"), merged, settings
+        base, category, F.col("product_count"), F.col("cluster_id"), F.col("_merged"), settings
     )
     return (
-        rows.withColumn("candidates", seo_copy.candidate_keywords(merged, category, settings))
-        .withColumns(choices)
+        rows.withColumns({"_base": seo_copy.base_phrase(F.col("phrase")), "picks": picks})
         .withColumns({"seo_title": title, "seo_description": description})
+        .drop("_base", "_merged")
     )
 
 
@@ -102,9 +112,9 @@ class Recommender:
     def recommend(self, phrases: DataFrame) -> DataFrame:
         """One recommendation for each row of ``phrases``: a unique ``query_id`` and ``phrase``."""
         asked = materialize(phrases.select("query_id", "phrase"))
-        rows = self._places(asked).join(asked)
-        rows = self.clusters.add_keywords(rows) if self.clusters else _without_cluster(rows)
-        answers = with_copy(self.scorer.categories.join(rows), ["query_id"], self.settings)
+        places = self._places(asked)
+        rows = self._candidates(places).join(places.join(asked))
+        answers = _with_texts(rows, ["query_id"], self.settings)
         shown = {
             "category_keywords": F.slice("top_keywords", 1, self.settings.shown_keywords),
             "cluster_keywords": F.slice("cluster_keywords", 1, self.settings.shown_keywords),
@@ -116,6 +126,13 @@ class Recommender:
         placed = self.scorer.best(asked.select("phrase").distinct()).select("phrase", "category")
         return Lookup(self.clusters.add_cluster(placed) if self.clusters else placed, "phrase")
 
+    def _candidates(self, places: Lookup) -> Lookup:
+        """The keywords to choose from, once for each pair of category and cluster in use."""
+        pairs = places.table.drop("phrase").distinct()
+        listed = self.clusters.add_keywords(pairs) if self.clusters else _without_cluster(pairs)
+        candidates = _with_candidates(self.scorer.categories.join(listed), self.settings)
+        return Lookup(candidates.drop("name_stems"), *pairs.columns)
+
 
 def catalog_copy(
     catalog: DataFrame, index: DataFrame, settings: CopySettings = CopySettings()

@@ -20,7 +20,7 @@ from shelfword.queries import keywords, recommendations, recommendations_sql, st
 from shelfword.queries.shared_sql import INDEX_STEPS
 from shelfword.sources.index_folder import TABLES, replace_table
 from tests import by_hand
-from tests.support import assert_same_rows, dicts, frame, tuples, write_tables
+from tests.support import assert_same_rows, dicts, frame, physical_plan, tuples, write_tables
 
 INDEX = {
     "category_keywords": [
@@ -174,6 +174,14 @@ def test_a_repeated_phrase_is_scored_once_and_answered_each_time(spark, tmp_path
     assert [rows.count() for rows in scored] == [3]
 
 
+def test_candidates_are_not_chosen_again_for_each_answer(spark, tmp_path):
+    answers_from(spark, tmp_path, *INDEX)
+    answers = recommend(phrase_table(spark, ["кроссовки", "Кроссовки 42"]), str(tmp_path))
+    first, second = dicts(answers)
+    assert first["candidates"] == second["candidates"] != []
+    assert "array_union" not in physical_plan(answers)
+
+
 def test_very_long_words_are_searched_whole_in_short_windows(spark):
     word = "".join(random.Random(1).choices("абвг", k=15_000)) + "а" * 15_000 + "конец"
     present = [word, word[-9:], word[31:63], word[30:95], "а" * 15_000]
