@@ -3,7 +3,9 @@
 Texts reach Python as bytes, so that one with broken UTF-8 can't fail a job.
 """
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,11 +31,26 @@ def decoded(texts: pa.Array | pa.ChunkedArray) -> list[str]:
 
 
 def slices(*columns: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole rows that hold at most ``limit`` bytes of text besides their first row."""
+    """Runs of whole rows that hold at most ``limit`` bytes of text besides their first row.
+
+    Before the first run and after the last, the worker gives back the memory that it has freed.
+    """
     sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    _release_freed_memory()
     for start, end in pairwise([0, *cuts.tolist(), len(sizes)]):
         yield slice(start, end)
+    _release_freed_memory()
+
+
+def _release_freed_memory() -> None:
+    """Arrow's allocator and glibc's, which NumPy uses, each keep what they once needed.
+
+    A worker outlives its job, so the peaks of unrelated operators would otherwise add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(ctypes.c_size_t(0))
 
 
 def apply_to_texts(

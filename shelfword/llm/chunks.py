@@ -6,6 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from shelfword.errors import MissingInputError
 from shelfword.llm.ragged import Ragged, offsets_of
@@ -40,21 +41,35 @@ def cut_into_chunks(texts: Sequence[bytes], may_cut: np.ndarray) -> tuple[Ragged
 
 
 class Memo:
-    """Results for recently seen chunks, in two generations of bounded size."""
+    """Results for recently seen chunks, in two generations of bounded size.
+
+    A generation is an Arrow table, so results are all numbers, all strings or all bytes. As Python
+    objects they would take several times the room, and leave the worker larger once they are gone.
+    """
 
     def __init__(self) -> None:
-        self._recent: dict[str, Any] = {}
-        self._older: dict[str, Any] = {}
+        self._recent = self._older = _entries({})
 
     def results(self, chunks: list[str], compute: Callable[[str], Any]) -> list:
         """A result for each chunk; ``compute`` is called for those that aren't remembered."""
         if len(self._recent) > MEMO_ENTRIES:
-            self._recent, self._older = {}, self._recent
-        results = list(map(self._recent.get, chunks))
-        for place in [place for place, result in enumerate(results) if result is None]:
-            chunk = chunks[place]
-            older = self._older.pop(chunk, None)
-            results[place] = compute(chunk) if older is None else older
-            if len(chunk) <= LONGEST_REMEMBERED:
-                self._recent[chunk] = results[place]
-        return results
+            self._recent, self._older = _entries({}), self._recent
+        recent = _look_up(self._recent, chunks)
+        missing = [chunk for chunk in chunks if chunk not in recent]
+        older = _look_up(self._older, missing)
+        added = {chunk: older[chunk] if chunk in older else compute(chunk) for chunk in missing}
+        grown = pa.concat_tables([self._recent, _entries(added)], promote_options="default")
+        self._recent = grown.combine_chunks()
+        return list(map((recent | added).get, chunks))
+
+
+def _entries(results: dict[str, Any]) -> pa.Table:
+    """The chunks that are short enough to remember, with their results."""
+    short = [chunk for chunk in results if len(chunk) <= LONGEST_REMEMBERED]
+    values = [results[chunk] for chunk in short]
+    return pa.table({"chunk": pa.array(short, pa.large_string()), "result": values})
+
+
+def _look_up(entries: pa.Table, chunks: list[str]) -> dict[str, Any]:
+    found = entries.filter(pc.is_in(entries["chunk"], pa.array(chunks, pa.large_string())))
+    return dict(zip(found["chunk"].to_numpy().tolist(), found["result"].to_numpy().tolist()))

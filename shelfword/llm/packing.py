@@ -19,8 +19,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfword.errors import UnusableInputError
@@ -69,8 +69,7 @@ def pack(pieces: DataFrame, capacity: int, groups: int = GROUPS) -> DataFrame:
     histogram = dict(rows.groupBy(in_range).count().collect())
     if None in histogram:
         raise UnusableInputError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = pd.DataFrame(_slots(plan_runs(histogram, capacity, groups)), columns=Slot._fields)
-    plan = pieces.sparkSession.createDataFrame(slots, ", ".join(f"{n} bigint" for n in slots))
+    plan = _slot_table(pieces.sparkSession, plan_runs(histogram, capacity, groups))
     numbered = row_numbers(rows, ["length"], ["row.doc_id", "row.piece"], "number")
     is_mine = F.col("number").between(plan.first_number, plan.last_number)
     placed = numbered.join(F.broadcast(plan), [numbered.length == plan.length, is_mine])
@@ -151,6 +150,13 @@ def _best_fit(runs: list[Run], length: int, count: int, capacity: int) -> None:
         count -= used * copies
 
 
+def _slot_table(spark: SparkSession, runs: list[Run]) -> DataFrame:
+    """Sent as Arrow: Python rows would start a second pool of workers on every executor."""
+    schema = pa.schema(dict.fromkeys(Slot._fields, pa.int64()))
+    slots = [slot._asdict() for slot in _slots(runs)]
+    return spark.createDataFrame(pa.Table.from_pylist(slots, schema))
+
+
 def _slots(runs: list[Run]) -> Iterator[Slot]:
     numbered, first_sequence = Counter(), 0
     for run in runs:
